@@ -172,3 +172,67 @@ def by_external_ids(facts: DataFrame, dim_article: DataFrame, dim_warehouse: Dat
     return facts.join(wh, "warehouse").join(art, "article").select(
         "stock_date", "warehouse_id", "article_id", "volume", "action"
     )
+
+
+def replay_snapshots(
+    snapshots: DataFrame, facts: DataFrame, dim_article: DataFrame, dim_warehouse: DataFrame, zone: str = "UTC"
+) -> DataFrame:
+    """Final fact table after applying every snapshot in time order, as syncs would.
+
+    ``snapshots`` holds one row per (warehouse_id, snapshot_ts, article_id)
+    with its total ``qty``.  Applying snapshots one by one has a closed form,
+    so no loop over time is needed: a snapshot only touches its own
+    (date, warehouse), and within one date the last valid snapshot decides.
+    For each key of a replayed (date, warehouse):
+
+    * a stored null volume stays null (neither updated nor zeroed);
+    * an article of the last snapshot takes that snapshot's volume;
+    * an article of an earlier snapshot only, or a stored non-zero article
+      of the dimension, ends at 0 (inserted or kept, then zeroed);
+    * a stored fact of an article the dimension lacks is left alone.
+
+    A snapshot with a volume outside the INT range is skipped entirely, and
+    warehouses the target lacks are not replayed.  Two grouped shuffles on
+    (warehouse, date) and one on the fact key; no window over a whole warehouse.
+    """
+    from shelfsync.functions import integer_volume, snapshot_date
+
+    wh = dim_warehouse.select(F.col("xid").alias("warehouse_id"), F.col("id").alias("warehouse"))
+    art = dim_article.select(F.col("xid").alias("article_id"), F.col("id").alias("article"))
+    vols = snapshots.select(
+        "warehouse_id", "snapshot_ts", "article_id", integer_volume("qty").alias("volume")
+    ).join(wh, "warehouse_id")
+    valid = vols.groupBy("warehouse", "snapshot_ts").agg(
+        F.max(F.col("volume").isNull().cast("int")).alias("_bad")
+    ).where(F.col("_bad") == 0).drop("_bad")
+    valid = valid.withColumn("stock_date", snapshot_date("snapshot_ts", zone))
+    last = valid.groupBy("warehouse", "stock_date").agg(F.max("snapshot_ts").alias("_last_ts"))
+    resolved = (
+        vols.join(valid, ["warehouse", "snapshot_ts"], "left_semi")
+        .withColumn("stock_date", snapshot_date("snapshot_ts", zone))
+        .join(art, "article_id")
+        .join(last, ["warehouse", "stock_date"])
+    )
+    incoming = resolved.groupBy(*FACT_KEY).agg(
+        F.max((F.col("snapshot_ts") == F.col("_last_ts")).cast("int")).alias("_in_last"),
+        F.max(F.when(F.col("snapshot_ts") == F.col("_last_ts"), F.col("volume"))).alias("_r"),
+    )
+    slices = last.select("stock_date", "warehouse")
+    touched, rest = split_by_dates(facts, slices)
+    in_slice = touched.join(slices, ["stock_date", "warehouse"], "left_semi")
+    other = touched.join(slices, ["stock_date", "warehouse"], "left_anti")
+    known = dim_article.select(F.col("id").alias("article"), F.lit(1).alias("_known"))
+    stored = in_slice.select(*FACT_KEY, F.col("volume").alias("_f"), F.lit(1).alias("_has_f")).join(
+        known, "article", "left"
+    )
+    joined = stored.join(incoming, FACT_KEY, "full_outer")
+    has_f = F.col("_has_f").isNotNull()
+    volume = (
+        F.when(has_f & F.col("_f").isNull(), F.lit(None).cast("int"))
+        .when(F.col("_in_last") == 1, F.col("_r"))
+        .when(F.col("_in_last") == 0, F.lit(0))
+        .when(F.col("_known").isNotNull(), F.lit(0))
+        .otherwise(F.col("_f"))
+    )
+    replayed = joined.select(*FACT_KEY, volume.cast("int").alias("volume"))
+    return replayed.unionByName(other.select(*FACT_KEY, "volume")).unionByName(rest.select(*FACT_KEY, "volume"))

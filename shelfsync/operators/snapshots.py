@@ -66,7 +66,8 @@ def pending_snapshots(stock: DataFrame, checkpoints: DataFrame) -> DataFrame:
 def snapshot_slice(stock: DataFrame, jobs: DataFrame) -> DataFrame:
     """Stock rows of exactly each job's snapshot; older and stale rows drop out."""
     keys = jobs.select("warehouse_id", "snapshot_ts")
-    return stamped(stock).join(keys, ["warehouse_id", "snapshot_ts"], "left_semi")
+    rows = stamped(stock).join(keys, ["warehouse_id", "snapshot_ts"], "left_semi")
+    return rows.select(*stock.columns)
 
 
 def stock_by_article(rows: DataFrame) -> DataFrame:

@@ -77,12 +77,12 @@ def export(
         jobs = sn.pending_snapshots(stock, checkpoints)
     staged = stage(stock, jobs, zone)
 
+    known = dim_warehouse.select(F.col("xid").alias("warehouse_id"))
+    in_source = warehouse.select(F.col("id").alias("warehouse_id"))
+    missing = jobs.join(known, "warehouse_id", "left_anti")
     if insert_warehouses:
-        next_dim, unknown = wh.dimension_insert(dim_warehouse, jobs, warehouse)
-    else:
-        next_dim = dim_warehouse.select("id", "xid", "name", "code", F.lit(wh.UNCHANGED).alias("action"))
-        unknown = wh.missing_warehouses(jobs, dim_warehouse)
-    unknown = unknown.select("warehouse_id", "snapshot_ts", F.lit(UNKNOWN_WAREHOUSE).alias("reason"))
+        missing = missing.join(in_source, "warehouse_id", "left_anti")
+    unknown = missing.select("warehouse_id", "snapshot_ts", F.lit(UNKNOWN_WAREHOUSE).alias("reason"))
 
     bad_ids = staged.where(F.col("volume").isNull()).select("warehouse_id").distinct()
     bad = (
@@ -92,7 +92,12 @@ def export(
     )
     rejected = unknown.unionByName(bad)
 
+    # A rejected warehouse changes nothing, so it is not added to the dimension either.
     accepted = jobs.join(rejected.select("warehouse_id"), "warehouse_id", "left_anti")
+    if insert_warehouses:
+        next_dim, _ = wh.dimension_insert(dim_warehouse, accepted, warehouse)
+    else:
+        next_dim = dim_warehouse.select("id", "xid", "name", "code", F.lit(wh.UNCHANGED).alias("action"))
     exported = accepted.withColumn("stock_date", snapshot_date("snapshot_ts", zone))
     accepted_staged = staged.join(accepted.select("warehouse_id"), "warehouse_id", "left_semi")
 
