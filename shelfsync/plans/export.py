@@ -14,6 +14,7 @@ For all pending warehouses at once:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -72,10 +73,18 @@ def export(
     jobs: DataFrame | None = None,
     insert_warehouses: bool = True,
     zone: str = "UTC",
+    materialize: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> ExportResult:
+    """Plan the export of every job (all pending snapshots by default).
+
+    ``materialize(name, df)``, when given, writes an intermediate result and
+    returns it read back; a run uses it for the staged totals and the next
+    warehouse dimension, which several later steps read.
+    """
+    keep = materialize or (lambda _name, df: df)
     if jobs is None:
         jobs = sn.pending_snapshots(stock, checkpoints)
-    staged = stage(stock, jobs, zone)
+    staged = keep("staged", stage(stock, jobs, zone))
 
     known = dim_warehouse.select(F.col("xid").alias("warehouse_id"))
     in_source = warehouse.select(F.col("id").alias("warehouse_id"))
@@ -98,6 +107,7 @@ def export(
         next_dim, _ = wh.dimension_insert(dim_warehouse, accepted, warehouse)
     else:
         next_dim = dim_warehouse.select("id", "xid", "name", "code", F.lit(wh.UNCHANGED).alias("action"))
+    next_dim = keep("dim_warehouse", next_dim)
     exported = accepted.withColumn("stock_date", snapshot_date("snapshot_ts", zone))
     accepted_staged = staged.join(accepted.select("warehouse_id"), "warehouse_id", "left_semi")
 

@@ -65,6 +65,9 @@ REJECTS = _schema(
 
 RUN_COUNTS = _schema(("step", S), ("action", S), ("row_count", L))
 
+# Upload requests whose body cannot be read as stock items.
+REQUEST_REJECTS = _schema(("request_id", S), ("received_at", TS), ("reason", S))
+
 TABLES = {
     "stock_requests": STOCK_REQUESTS,
     "stock_submissions": STOCK_SUBMISSIONS,
@@ -76,6 +79,9 @@ TABLES = {
     "dim_warehouse": DIM_WAREHOUSE,
     "warehouse_stock": WAREHOUSE_STOCK,
     "changes": CHANGES,
+    "rejects": REJECTS,
+    "run_counts": RUN_COUNTS,
+    "request_rejects": REQUEST_REJECTS,
 }
 
 STOCK_KEY = ["warehouse_id", "article_id", "stock_batch"]

@@ -8,8 +8,9 @@ that is not declared is not returned.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync import schemas
@@ -24,7 +25,9 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema."""
     schema = schemas.TABLES[name]
-    return spark.read.schema(schema).format(fmt).load(table_path(root, name))
+    df = spark.read.schema(schema).format(fmt).load(table_path(root, name))
+    # Partition columns of a partitioned table come last; restore the declared order.
+    return df.select(*schema.fieldNames())
 
 
 def entity_scan(spark: SparkSession, root: str, entity: str = "stock") -> DataFrame:
@@ -34,18 +37,34 @@ def entity_scan(spark: SparkSession, root: str, entity: str = "stock") -> DataFr
     return read_table(spark, root, entity)
 
 
+def read_first(spark: SparkSession, roots: tuple[str, ...], name: str) -> DataFrame:
+    """Read ``name`` from the first folder in ``roots`` that holds it."""
+    for root in roots[:-1]:
+        try:
+            return read_table(spark, root, name)
+        except AnalysisException:
+            continue
+    return read_table(spark, roots[-1], name)
+
+
 @dataclass
 class Tables:
-    """Lazy handles on every table of one inventory, read from one folder."""
+    """Lazy handles on every table of one inventory.
+
+    With several folders, a table is read from the first folder that holds
+    it: a sync writes the tables it changes into its own folder and reads the
+    rest from where they were.
+    """
 
     spark: SparkSession
     root: str
+    fallbacks: tuple[str, ...] = field(default_factory=tuple)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
-            return read_table(self.spark, self.root, name)
+            return read_first(self.spark, (self.root, *self.fallbacks), name)
         raise AttributeError(name)
 
 
-def load(spark: SparkSession, root: str) -> Tables:
-    return Tables(spark, root)
+def load(spark: SparkSession, root: str, *fallbacks: str) -> Tables:
+    return Tables(spark, root, tuple(fallbacks))
