@@ -41,7 +41,7 @@ def start_sync_triggers(spark: SparkSession, root: str, out_dir: str, checkpoint
 
 
 def start_bursts(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str,
-                 gap: str = feeds.DEFAULT_GAP, lateness: str = "10 minutes",
+                 gap: str = feeds.DEFAULT_GAP, lateness: str = "1 day",
                  available_now: bool = True, processing_time: str | None = None):
     """Debounced bursts of sync triggers, each written once it has closed."""
     triggers = feeds.read_stream(spark, root, "changes").withWatermark("event_ts", lateness)

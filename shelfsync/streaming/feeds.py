@@ -91,7 +91,7 @@ def _just_under(gap: str) -> str:
     return f"{gap_micros(gap) - 1} microseconds"
 
 
-def debounced_bursts(triggers: DataFrame, gap: str = DEFAULT_GAP, lateness: str | None = "10 minutes") -> DataFrame:
+def debounced_bursts(triggers: DataFrame, gap: str = DEFAULT_GAP, lateness: str | None = "1 day") -> DataFrame:
     """Group triggers into bursts per watcher; each fires one gap after its last trigger.
 
     A streaming session-window aggregation: ``lateness`` is how far behind
