@@ -10,6 +10,7 @@ from shelfsync.operators import checkpoints as ck
 from shelfsync.operators import facts as fx
 from shelfsync.operators import snapshots as sn
 from shelfsync.plans.export import export, stage
+from shelfsync.session import checkpointer
 from shelfsync.sources.tables import load
 
 
@@ -59,7 +60,8 @@ def zero_vanished_stock(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _export(t, **kw):
-    return export(t.stock, t.checkpoints, t.warehouse, t.dim_warehouse, t.dim_article, t.warehouse_stock, **kw)
+    return export(t.stock, t.checkpoints, t.warehouse, t.dim_warehouse, t.dim_article, t.warehouse_stock,
+                  materialize=checkpointer(t.spark), **kw)
 
 
 def warehouse_stock_export(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +116,9 @@ def fact_stock_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_stock_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Facts rebuilt by replaying every logged snapshot in time order."""
     t = load(spark, root)
-    log = sn.stamped(t.stock_submissions).dropDuplicates(["seq"])
+    # Rows sharing a seq are copies of one write, so the highest-seq pick below
+    # already counts each once; no separate de-duplication shuffle is needed.
+    log = sn.stamped(t.stock_submissions)
     last_write = log.groupBy("warehouse_id", "snapshot_ts", "article_id", "stock_batch").agg(
         F.max(F.struct("seq", "qty")).alias("_w")
     )

@@ -77,13 +77,16 @@ def inserted_articles(delta: DataFrame, dim_article: DataFrame) -> DataFrame:
     return delta.select("id").join(known, "id", "left_anti")
 
 
-def reload_repair(stock: DataFrame, checkpoints: DataFrame, inserted: DataFrame) -> DataFrame:
+def reload_repair(
+    stock: DataFrame, checkpoints: DataFrame, inserted: DataFrame, latest: DataFrame | None = None
+) -> DataFrame:
     """Reset checkpoints of warehouses whose newest snapshot holds a newly inserted article.
 
     Those snapshots were exported before the article existed in the target,
     so its stock was dropped; resetting makes the warehouse pending again.
+    ``latest``, when given, is the newest snapshot per warehouse already computed.
     """
-    latest_rows = snapshot_slice(stock, latest_snapshot(stock))
+    latest_rows = snapshot_slice(stock, latest if latest is not None else latest_snapshot(stock))
     ids = inserted.select(F.col("id").alias("article_id"))
     hit = latest_rows.join(ids, "article_id", "left_semi").select("warehouse_id").distinct()
     return invalidate(checkpoints, hit)

@@ -62,13 +62,15 @@ def touched_dates(slices: DataFrame) -> list:
     return [r["stock_date"] for r in dates]
 
 
-def split_by_dates(facts: DataFrame, slices: DataFrame):
+def split_by_dates(facts: DataFrame, slices: DataFrame, literal: bool = True):
     """Facts of touched dates and the rest.
 
     With few touched dates the split is a literal IN-list, which prunes the
-    date partitions at the scan; beyond that, a semi and an anti join.
+    date partitions at the scan but costs a job to list the dates; beyond
+    that, or with ``literal=False`` (when most dates are touched anyway), a
+    semi and an anti join on the distinct dates.
     """
-    dates = touched_dates(slices)
+    dates = touched_dates(slices) if literal else [None] * (MAX_LITERAL_DATES + 1)
     if len(dates) <= MAX_LITERAL_DATES:
         inside = F.col("stock_date").isin(dates) if dates else F.lit(False)
         return facts.where(inside), facts.where(~inside | F.col("stock_date").isNull())
@@ -218,7 +220,7 @@ def replay_snapshots(
         F.max(F.when(F.col("snapshot_ts") == F.col("_last_ts"), F.col("volume"))).alias("_r"),
     )
     slices = last.select("stock_date", "warehouse")
-    touched, rest = split_by_dates(facts, slices)
+    touched, rest = split_by_dates(facts, slices, literal=False)
     in_slice = touched.join(slices, ["stock_date", "warehouse"], "left_semi")
     other = touched.join(slices, ["stock_date", "warehouse"], "left_anti")
     known = dim_article.select(F.col("id").alias("article"), F.lit(1).alias("_known"))

@@ -54,12 +54,13 @@ def checkpoint_outer_join(latest: DataFrame, checkpoints: DataFrame) -> DataFram
     )
 
 
-def pending_snapshots(stock: DataFrame, checkpoints: DataFrame) -> DataFrame:
+def pending_snapshots(stock: DataFrame, checkpoints: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Warehouses whose newest snapshot is after their checkpoint, or that have none.
 
-    Returns the jobs of a sync: (warehouse_id, snapshot_ts).
+    Returns the jobs of a sync: (warehouse_id, snapshot_ts).  ``latest``, when
+    given, is :func:`latest_snapshot` of ``stock`` already computed.
     """
-    paired = checkpoint_outer_join(latest_snapshot(stock), checkpoints)
+    paired = checkpoint_outer_join(latest if latest is not None else latest_snapshot(stock), checkpoints)
     return paired.where(newer_than("snapshot_ts", "last_ts")).select("warehouse_id", "snapshot_ts")
 
 

@@ -83,7 +83,7 @@ def export(
     """
     keep = materialize or (lambda _name, df: df)
     if jobs is None:
-        jobs = sn.pending_snapshots(stock, checkpoints)
+        jobs = keep("jobs", sn.pending_snapshots(stock, checkpoints))
     staged = keep("staged", stage(stock, jobs, zone))
 
     known = dim_warehouse.select(F.col("xid").alias("warehouse_id"))

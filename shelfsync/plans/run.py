@@ -98,8 +98,10 @@ def run_inventory_sync(
     arts = article_sync(t.article, t.dim_article, t.checkpoints, initial_ts)
     dim_article = keep("dim_article", arts.dim_article)
     inserted = dim_article.where(F.col("action") == ar.INSERT).select(F.col("xid").alias("id"))
-    reset = keep("checkpoints_reset", ck.reload_repair(t.stock, arts.checkpoints, inserted))
-    jobs = keep("jobs", sn.pending_snapshots(t.stock, reset))
+    # One aggregate over the whole stock collection serves both the reload and the job list.
+    latest = keep("latest", sn.latest_snapshot(t.stock))
+    reset = keep("checkpoints_reset", ck.reload_repair(t.stock, arts.checkpoints, inserted, latest))
+    jobs = keep("jobs", sn.pending_snapshots(t.stock, reset, latest))
 
     facts_in_place = has_table(spark, out_root, "warehouse_stock")
     ex = export(
@@ -112,8 +114,9 @@ def run_inventory_sync(
     result = SyncResult(ArticleSyncResult(arts.delta, dim_article, arts.checkpoints), reset, ex, next_cp)
     rejects = keep("rejects", ex.rejects)
     counts = keep("run_counts", run_counts(spark, result))
+    # The report spans the whole fact table, so it stays a lazy plan over the
+    # staged results and the untouched dates rather than another full write.
     report = fx.by_external_ids(fx.whole_table(touched, ex.facts_rest), dim_article, ex.dim_warehouse)
-    report = keep("report", report)
 
     publish(spark, dim_article, out_root, "dim_article")
     publish(spark, ex.dim_warehouse, out_root, "dim_warehouse")

@@ -60,6 +60,21 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointer(spark: SparkSession):
+    """A ``materialize(name, df)`` hook that checkpoints to the shared folder.
+
+    Intermediates that several branches of one plan read (the pending jobs,
+    their staged totals, the next warehouse dimension) are computed once and
+    read back, instead of being recomputed by every branch.
+    """
+    work_root(spark)
+
+    def materialize(_name: str, df):
+        return df.checkpoint(eager=True)
+
+    return materialize
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder that belongs to one run of one job, under :func:`work_root`."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
