@@ -79,6 +79,11 @@ def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     return sn.snapshot_history(load(spark, root).stock_submissions)
 
 
+def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Time since the previous snapshot of the same warehouse, for every logged snapshot."""
+    return sn.snapshot_gaps(load(spark, root).stock_submissions)
+
+
 def superseded_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Audit: logged snapshots that a newer one hides from every sync."""
     t = load(spark, root)

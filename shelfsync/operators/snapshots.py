@@ -14,7 +14,7 @@ splits a hot warehouse's partition otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.functions import integer_volume, newer_than, snapshot_date
@@ -136,6 +136,22 @@ def snapshot_history(submissions: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_gaps(submissions: DataFrame) -> DataFrame:
+    """Each logged snapshot with the previous snapshot of its warehouse and the gap between them.
+
+    Monitoring: a warehouse whose gaps grow has stopped sending on time.  The
+    log is first reduced to one row per snapshot (a partial aggregate before
+    the shuffle), so the per-warehouse window only orders snapshot times.
+    """
+    snaps = stamped(submissions).groupBy("warehouse_id", "snapshot_ts").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("warehouse_id").orderBy("snapshot_ts")
+    previous = F.lag("snapshot_ts").over(w)
+    gap = (F.unix_micros(F.col("snapshot_ts")) - F.unix_micros(F.col("previous_ts"))) / F.lit(1_000_000.0)
+    return snaps.select("warehouse_id", "snapshot_ts", previous.alias("previous_ts")).withColumn(
+        "gap_seconds", gap
+    )
+
+
 def superseded_snapshots(submissions: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Snapshots after the checkpoint that a newer snapshot hides from every sync."""
     rows = stamped(_distinct_log_rows(submissions))

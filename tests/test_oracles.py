@@ -27,6 +27,7 @@ JOBS = {
     "stale_batches": snapshots.stale_batches,
     "snapshot_history": snapshots.snapshot_history,
     "superseded_snapshots": snapshots.superseded_snapshots,
+    "snapshot_gaps": snapshots.snapshot_gaps,
     "checkpoint_lag": snapshots.checkpoint_lag,
     "newer_than_flags": snapshots.newer_than_flags,
     "article_incremental_scan": dimensions.article_delta,

@@ -101,3 +101,29 @@ def test_stream_upsert_equals_batch_ingest_over_micro_batches(spark, scratch):
     # r2 and r4 were received at the same time; r4's item at position 0 and r2's
     # lone item tie on time and position, and the request id breaks the tie.
     assert ("w1", "a1", "b1", 9.0, at(5)) in got
+
+
+def test_replayed_micro_batch_does_not_duplicate_items(spark, scratch, monkeypatch):
+    src, out, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    _append(spark, src, FIRST)
+    real_write = rs._write_batch
+    calls = {"n": 0}
+
+    def write_then_fail(df, folder, batch_id):
+        real_write(df, folder, batch_id)
+        calls["n"] += 1
+        if folder.endswith("request_items") and calls["n"] == 2:
+            raise RuntimeError("injected failure after the data write")
+
+    monkeypatch.setattr(rs, "_write_batch", write_then_fail)
+    q = rs.start_request_ingest(spark, src, out, cp)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    monkeypatch.setattr(rs, "_write_batch", real_write)
+    rs.start_request_ingest(spark, src, out, cp).awaitTermination()
+    got = Counter(tuple(r) for r in rs.read_batches(spark, f"{out}/request_items").select(*rs.ITEM_COLUMNS).collect())
+    want = Counter(tuple(r) for r in rq.stamped_items(
+        spark.createDataFrame(FIRST, schemas.STOCK_REQUESTS)).select(*rs.ITEM_COLUMNS).collect())
+    assert got == want

@@ -99,3 +99,22 @@ def test_request_to_fact_sync_ingests_before_syncing(spark, data_dir):
     report = sync.request_to_fact_sync(spark, str(data_dir / "sf0.001"))
     assert set(report.columns) == {"stock_date", "warehouse_id", "article_id", "volume", "action"}
     assert report.count() == report.dropDuplicates(["stock_date", "warehouse_id", "article_id"]).count()
+
+
+def test_failed_run_leaves_tables_as_before(spark, data_dir, scratch, monkeypatch):
+    import shelfsync.plans.run as run
+
+    src = str(data_dir / "sf0.001")
+    run_inventory_sync(spark, scratch, src)
+    before = _files(Path(scratch))
+    real_stage = run.stage
+
+    def failing_stage(spark_, df, run_dir, name):
+        if name == "facts_touched":
+            raise RuntimeError("injected failure")
+        return real_stage(spark_, df, run_dir, name)
+
+    monkeypatch.setattr(run, "stage", failing_stage)
+    with pytest.raises(RuntimeError, match="injected"):
+        run_inventory_sync(spark, scratch, src)
+    assert _files(Path(scratch)) == before
