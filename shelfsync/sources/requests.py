@@ -32,8 +32,15 @@ _QTY_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMA
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; retried copies are identical rows."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id; retried copies are identical rows.
+
+    Because copies are whole-row equal, a plain ``distinct`` keeps one of
+    each.  It groups on the columns themselves, which Spark runs as a hash
+    aggregate; de-duplicating on the id alone would carry the body as an
+    aggregation buffer and fall back to sorting the (possibly very large)
+    bodies.
+    """
+    return requests.select("request_id", "received_at", "body").distinct()
 
 
 def _classify(requests: DataFrame) -> DataFrame:

@@ -30,8 +30,11 @@ STOCK_COLUMNS = ["warehouse_id", "article_id", "stock_batch", "qty", "snapshot_t
 
 
 def request_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upload requests as a stream, each request id once."""
-    return rq.distinct_requests(read_stream(spark, root, "stock_requests", max_files_per_trigger))
+    """Upload requests as a stream, each request id once.
+
+    The state store keeps only the request ids seen, never the bodies.
+    """
+    return read_stream(spark, root, "stock_requests", max_files_per_trigger).dropDuplicates(["request_id"])
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
