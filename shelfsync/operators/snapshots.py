@@ -119,10 +119,14 @@ def stale_batches(stock: DataFrame) -> DataFrame:
 
 
 def _distinct_log_rows(submissions: DataFrame) -> DataFrame:
-    """The submission log with redelivered rows (same seq) counted once."""
-    return submissions.groupBy("seq").agg(
-        *[F.first(c).alias(c) for c in ("warehouse_id", "article_id", "stock_batch", "qty", "snapshot_ts")]
-    )
+    """The submission log with redelivered rows (same seq) counted once.
+
+    A redelivered row is a whole-row copy, so ``distinct`` over the columns
+    keeps one; grouping on the columns themselves runs as a hash aggregate.
+    """
+    return submissions.select(
+        "seq", "warehouse_id", "article_id", "stock_batch", "qty", "snapshot_ts"
+    ).distinct()
 
 
 def snapshot_history(submissions: DataFrame) -> DataFrame:

@@ -127,3 +127,25 @@ def test_replayed_micro_batch_does_not_duplicate_items(spark, scratch, monkeypat
     want = Counter(tuple(r) for r in rq.stamped_items(
         spark.createDataFrame(FIRST, schemas.STOCK_REQUESTS)).select(*rs.ITEM_COLUMNS).collect())
     assert got == want
+
+
+def test_continuous_sync_ingests_requests_and_restarts_cleanly(spark, data_dir, scratch):
+    from pathlib import Path
+
+    from shelfsync.jobs import ingest
+    from shelfsync.sources.tables import load
+    from shelfsync.streaming.sync import start_continuous_sync
+
+    src = str(data_dir / "sf0.001")
+    tables, cp = f"{scratch}/tables", f"{scratch}/cp"
+    start_continuous_sync(spark, src, tables, cp, available_now=True).awaitTermination()
+    t = load(spark, tables)
+    want = {tuple(r) for r in ingest.stock_ingest(spark, src).collect()}
+    assert {tuple(r) for r in t.stock.collect()} == want
+    facts = t.warehouse_stock
+    assert facts.count() == facts.dropDuplicates(["stock_date", "warehouse", "article"]).count()
+
+    before = sorted(r for r in t.warehouse_stock.collect())
+    start_continuous_sync(spark, src, tables, cp, available_now=True).awaitTermination()
+    assert sorted(r for r in load(spark, tables).warehouse_stock.collect()) == before
+    assert Path(tables, "checkpoints.parquet").exists()
