@@ -1,15 +1,18 @@
 """Surrogate keys for rows new to a dimension.
 
-New ids must differ from every existing one and from each other.  Numbering
-them with ``row_number()`` over one global order would pull all new rows into
-one task, so each new row is hashed by its external key into one of
-``ID_BUCKETS`` buckets and numbered inside its bucket:
-
-    id = base + (rank in bucket - 1) * ID_BUCKETS + bucket + 1
-
-where base is the largest existing id.  The window runs per bucket, in
-parallel; ids are stable for the same input, never collide, and for a large
-load stay close to dense (the largest new id is about base + new rows).
+New ids continue the existing ones densely in the order of the external key:
+
+    id = base + row_number() over (order by key)
+
+where base is the largest id in use.  A window over one global order would
+pull every new row into one task, so the same numbers are computed in
+parallel: the new rows are range-partitioned on the key, each range is
+numbered on its own, and each range's offset is the number of rows in the
+ranges before it.  Only one count per range passes through a broadcast, a
+table whose size is bounded by the number of shuffle partitions.  The
+ranged rows are checkpointed to the shared folder first, so that both uses
+see the same ranges even if an executor is lost.  Ids are stable for the
+same input and never collide.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-ID_BUCKETS = 256
+from shelfsync.session import work_root
 
 
 def max_id(dim: DataFrame, column: str = "id") -> int:
@@ -28,14 +31,14 @@ def max_id(dim: DataFrame, column: str = "id") -> int:
 
 
 def assign_ids(rows: DataFrame, key: str, base: int, column: str = "id") -> DataFrame:
-    """Add ``column`` holding a new id above ``base`` to each row, by ``key``."""
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(ID_BUCKETS))
-    with_bucket = rows.withColumn("_bucket", bucket)
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
-    new_id = (
-        F.lit(base)
-        + (rank - 1) * F.lit(ID_BUCKETS)
-        + F.col("_bucket")
-        + F.lit(1)
-    ).cast("bigint")
-    return with_bucket.withColumn(column, new_id).drop("_bucket")
+    """Add ``column`` holding ``base`` plus the rank of each row's ``key``."""
+    # Materialized once, so the counts and the numbering see the same ranges.
+    work_root(rows.sparkSession)
+    ranged = rows.repartitionByRange(key).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(key))
+    numbered = ranged.withColumn("_local", local).join(F.broadcast(offsets), "_range")
+    new_id = (F.lit(base) + F.col("_offset") + F.col("_local")).cast("bigint")
+    return numbered.withColumn(column, new_id).drop("_range", "_local", "_offset")

@@ -82,13 +82,12 @@ def has_table(spark: SparkSession, root: str, name: str) -> bool:
 def adopt_facts(spark: SparkSession, facts: DataFrame, root: str) -> DataFrame:
     """Lay out a whole fact table as the date-partitioned table under ``root``.
 
-    Rows that repeat a key are copies of one fact and are written once; the
-    publishes that follow keep one row per key.
+    The fact table holds one row per key, and the publishes that follow keep
+    it so; the layout is a plain rewrite with no shuffle.
     """
     cols = [c.name for c in schemas.WAREHOUSE_STOCK.fields]
     (
         facts.select(*cols)
-        .dropDuplicates(schemas.FACT_KEY)
         .write.mode("overwrite")
         .partitionBy(FACT_PARTITION)
         .parquet(table_path(root, "warehouse_stock"))

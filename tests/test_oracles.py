@@ -34,6 +34,8 @@ JOBS = {
     "article_high_water_mark": dimensions.article_high_water_mark,
     "article_checkpoint_advance": dimensions.article_checkpoint_advance,
     "article_changed": dimensions.article_changed,
+    "article_dimension_merge": dimensions.article_dimension_merge,
+    "warehouse_dimension_insert": dimensions.warehouse_dimension_insert,
     "barcodes_json": dimensions.article_barcodes_json,
     "measure_defaults": dimensions.article_measure_defaults,
     "piece_volume_decimal": dimensions.article_piece_volume_decimal,
@@ -57,6 +59,7 @@ JOBS = {
     "stock_checkpoint_advance": facts.stock_checkpoint_advance,
     "daily_warehouse_totals": facts.daily_warehouse_totals,
     "fact_stock_mismatch": facts.fact_stock_mismatch,
+    "warehouse_stock_backfill": facts.warehouse_stock_backfill,
     "stock_request_rejects": ingest.request_rejects,
     "stock_payload_ingest": ingest.payload_items,
     "snapshot_stamp": ingest.stamped_payload,
@@ -76,6 +79,7 @@ JOBS = {
 SAME_AS = {
     "stock_request_stream_ingest": (streams.stock_request_stream_ingest, "stock_request_ingest"),
     "stock_stream_upsert": (streams.stock_stream_upsert, "stock_ingest"),
+    "article_sync": (sync.article_sync, "article_dimension_merge"),
 }
 
 CASES = [(name, fn, name) for name, fn in JOBS.items()] + [
