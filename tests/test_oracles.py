@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it gives the rows of that SQL.
+"""Every job that has SQL beside it gives the rows of that SQL.
 
 The SQL in ``shelfsync/jobs/sql`` is written independently of the Spark
 plans, over the same Parquet tables in DuckDB.  Each job runs on the
