@@ -8,6 +8,7 @@ returns what it wrote, read back.  The given folder is never changed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfsync.operators import stock as st
 from shelfsync.plans.run import publish_daily_stock, run_article_sync, run_inventory_sync
@@ -27,6 +28,20 @@ def sync_run_counts(spark: SparkSession, root: str) -> DataFrame:
     return run_inventory_sync(spark, new_run_dir(spark, "inventory-sync-tables"), root).counts
 
 
+def sync_run_history(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
+    """Run counts of successive syncs, each on the tables the one before wrote.
+
+    Monitoring for a scheduled sync: after the first run only warehouses that
+    stay rejected are pending again, and nothing else changes.
+    """
+    out = new_run_dir(spark, "sync-history-tables")
+    history = None
+    for run in range(1, runs + 1):
+        counts = run_inventory_sync(spark, out, root).counts.select(F.lit(run).alias("run"), "*")
+        history = counts if history is None else history.unionByName(counts)
+    return history
+
+
 def article_sync(spark: SparkSession, root: str) -> DataFrame:
     """Incremental article load: the next article dimension with each row's action."""
     return run_article_sync(spark, new_run_dir(spark, "article-sync-tables"), root)

@@ -118,3 +118,13 @@ def test_failed_run_leaves_tables_as_before(spark, data_dir, scratch, monkeypatc
     with pytest.raises(RuntimeError, match="injected"):
         run_inventory_sync(spark, scratch, src)
     assert _files(Path(scratch)) == before
+
+
+def test_run_history_second_run_only_retries_rejected(spark, data_dir):
+    history = {(r["run"], r["step"], r["action"]): r["row_count"]
+               for r in sync.sync_run_history(spark, str(data_dir / "sf0.001")).collect()}
+    assert history[(1, "articles", "read")] > 0
+    assert history[(2, "articles", "read")] == 0
+    assert history[(2, "jobs", "pending")] == history[(1, "jobs", "rejected")]
+    assert history[(2, "jobs", "exported")] == 0
+    assert sum(v for (run, step, _), v in history.items() if run == 2 and step == "facts") == 0
