@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.functions import integer_volume, snapshot_date
+from shelfsync.operators import articles as ar
 from shelfsync.operators import checkpoints as ck
 from shelfsync.operators import facts as fx
 from shelfsync.operators import snapshots as sn
@@ -76,6 +77,12 @@ def export_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _export(load(spark, root)).rejects
 
 
+def late_article_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Stock rows an export rejected for an unknown article, with the article once it has arrived."""
+    t = load(spark, root)
+    return ar.rejected_article_arrivals(_export(t).rejects, t.article)
+
+
 def stock_checkpoint_advance(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Checkpoints after an export: each exported warehouse marked at its snapshot."""
     t = load(spark, root)

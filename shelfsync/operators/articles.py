@@ -158,3 +158,35 @@ def orphan_dimension_articles(dim_article: DataFrame, article: DataFrame) -> Dat
     """Dimension rows whose source article no longer exists."""
     ids = article.select(F.col("id").alias("xid"))
     return dim_article.join(ids, "xid", "left_anti").select("id", "xid", "name")
+
+
+def rejected_article_arrivals(rejects: DataFrame, article: DataFrame) -> DataFrame:
+    """Rows an export rejected for an unknown article, paired with that article if it has arrived.
+
+    The source articles are first reduced to one row per id (first creation,
+    last write, number of versions) so that repeated ids never multiply a
+    reject; the reduction and the join both key on the article id, so the
+    aggregate's partitioning is reused by the join.  ``arrived`` says the
+    source now holds the article, so the next article sync brings it into the
+    dimension; ``created_after_snapshot`` says the stock was counted before the
+    article existed at the source.
+    """
+    unknown = rejects.where(F.col("reason") == F.lit("unknown_article")).select(
+        "warehouse_id", "snapshot_ts", "article_id"
+    )
+    versions = article.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_aid")).agg(
+        F.min("cts").alias("article_cts"),
+        F.max("ts").alias("article_ts"),
+        F.count(F.lit(1)).alias("article_versions"),
+    )
+    joined = unknown.join(versions, unknown["article_id"] == versions["_aid"], "left")
+    return joined.select(
+        "warehouse_id",
+        "snapshot_ts",
+        "article_id",
+        "article_cts",
+        "article_ts",
+        F.coalesce(F.col("article_versions"), F.lit(0)).alias("article_versions"),
+        F.col("_aid").isNotNull().alias("arrived"),
+        newer_than("article_cts", "snapshot_ts").alias("created_after_snapshot"),
+    )

@@ -56,6 +56,7 @@ JOBS = {
     "zero_vanished_stock": facts.zero_vanished_stock,
     "warehouse_stock_export": facts.warehouse_stock_export,
     "export_rejects": facts.export_rejects,
+    "late_article_rejects": facts.late_article_rejects,
     "stock_checkpoint_advance": facts.stock_checkpoint_advance,
     "daily_warehouse_totals": facts.daily_warehouse_totals,
     "fact_stock_mismatch": facts.fact_stock_mismatch,
