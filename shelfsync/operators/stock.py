@@ -6,9 +6,11 @@ null snapshot_ts ranks lowest; at equal times a request item beats a log row,
 which beats a stored row; between log rows the higher seq wins, between
 request items the later receive time, then the higher position.
 
-``max(struct)`` is a hash aggregate with a map-side partial step, so even a
+``max(struct)`` is an aggregate with a map-side partial step, so even a
 key written millions of times is combined before the shuffle; no row_number
-window and no sort are needed.  Because ``max`` is idempotent, associative
+window over the whole log is needed.  Spark runs it as a sort-based
+aggregate, because a struct buffer is not fixed-width; the sorts spill to
+disk, so a hot key never has to fit in memory.  Because ``max`` is idempotent, associative
 and commutative, applying the same items twice or in other micro-batches
 gives the same collection.
 """
