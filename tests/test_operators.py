@@ -186,3 +186,34 @@ def test_checkpoint_advance_and_invalidate(spark):
     assert ck.article_advance(cps, empty_delta).count() == 3
     names = spark.createDataFrame([("w1",), (None,)], "warehouse_id string")
     assert {r["name"] for r in ck.invalidate(cps, names).collect()} == {"Article", "w2"}
+
+
+def test_rejected_article_arrivals_pairs_each_reject_once(spark):
+    rejects = spark.createDataFrame(
+        [
+            ("unknown_article", None, "w1", "a1", ts(10)),
+            ("unknown_article", None, "w1", "a2", ts(10)),
+            ("unknown_article", None, "w2", "a1", ts(3)),
+            ("null_article", None, "w1", None, ts(10)),          # other reasons are left out
+            ("unknown_warehouse", None, "w9", None, ts(4)),
+        ],
+        schemas.REJECTS,
+    )
+    article = spark.createDataFrame(
+        [
+            ("a1", "First", None, None, None, None, ts(5), ts(6)),
+            ("a1", "Second", None, None, None, None, ts(7), ts(20)),  # a repeated id: two versions
+            (None, "No id", None, None, None, None, ts(0), ts(0)),
+        ],
+        schemas.ARTICLE,
+    )
+    got = {
+        (r["warehouse_id"], r["article_id"]): (r["arrived"], r["article_versions"], r["article_cts"],
+                                               r["article_ts"], r["created_after_snapshot"])
+        for r in ar.rejected_article_arrivals(rejects, article).collect()
+    }
+    assert got == {
+        ("w1", "a1"): (True, 2, ts(5), ts(20), False),
+        ("w2", "a1"): (True, 2, ts(5), ts(20), True),
+        ("w1", "a2"): (False, 0, None, None, False),
+    }
