@@ -95,6 +95,11 @@ def daily_warehouse_totals(spark: SparkSession, root: str) -> DataFrame:
     return fx.daily_totals(t.warehouse_stock, t.dim_warehouse)
 
 
+def daily_stock_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Per warehouse and article, each fact date's volume against the previous recorded date."""
+    return fx.daily_movement(load(spark, root).warehouse_stock)
+
+
 def fact_stock_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Audit: facts of each warehouse's newest snapshot date that disagree with its stock."""
     t = load(spark, root)

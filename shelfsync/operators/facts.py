@@ -14,7 +14,7 @@ and non-zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.schemas import FACT_KEY
@@ -238,3 +238,36 @@ def replay_snapshots(
     )
     replayed = joined.select(*FACT_KEY, volume.cast("int").alias("volume"))
     return replayed.unionByName(other.select(*FACT_KEY, "volume")).unionByName(rest.select(*FACT_KEY, "volume"))
+
+
+def daily_movement(facts: DataFrame) -> DataFrame:
+    """Day-over-day stock movement per warehouse and article.
+
+    Each (warehouse, article, date) of the fact table gets its volume (the sum
+    over its rows, null when every row is null), the previous date recorded
+    for the same warehouse and article with that date's volume, and the
+    change between the two (null when either volume is unknown).
+
+    The facts are shuffled once, on (warehouse, article): that partitioning
+    satisfies both the per-date aggregate and the window, so neither adds an
+    exchange of its own.  A hot warehouse is spread over its articles, and one
+    window group holds at most one row per date.
+    """
+    days = (
+        facts.repartition("warehouse", "article")
+        .groupBy("warehouse", "article", "stock_date")
+        .agg(
+            F.sum(F.col("volume").cast("bigint")).alias("volume"),
+            F.count(F.lit(1)).alias("fact_rows"),
+        )
+    )
+    series = Window.partitionBy("warehouse", "article").orderBy(F.col("stock_date").asc_nulls_first())
+    return days.select(
+        "warehouse",
+        "article",
+        "stock_date",
+        "volume",
+        "fact_rows",
+        F.lag("stock_date").over(series).alias("previous_date"),
+        F.lag("volume").over(series).alias("previous_volume"),
+    ).withColumn("change", F.col("volume") - F.col("previous_volume"))

@@ -59,6 +59,7 @@ JOBS = {
     "late_article_rejects": facts.late_article_rejects,
     "stock_checkpoint_advance": facts.stock_checkpoint_advance,
     "daily_warehouse_totals": facts.daily_warehouse_totals,
+    "daily_stock_movement": facts.daily_stock_movement,
     "fact_stock_mismatch": facts.fact_stock_mismatch,
     "warehouse_stock_backfill": facts.warehouse_stock_backfill,
     "stock_request_rejects": ingest.request_rejects,
