@@ -217,3 +217,34 @@ def test_rejected_article_arrivals_pairs_each_reject_once(spark):
         ("w2", "a1"): (True, 2, ts(5), ts(20), True),
         ("w1", "a2"): (False, 0, None, None, False),
     }
+
+
+def test_daily_movement_follows_each_series(spark):
+    d = dt.date(2024, 3, 1)
+    facts = spark.createDataFrame(
+        [
+            (d, 1, 10, 5),
+            (d + dt.timedelta(days=2), 1, 10, 3),
+            (d + dt.timedelta(days=2), 1, 10, 4),    # a repeated fact key is summed
+            (d + dt.timedelta(days=3), 1, 10, None),  # unknown volume
+            (d + dt.timedelta(days=4), 1, 10, 0),
+            (d, 1, 11, 2),                            # another article of the same warehouse
+            (None, 2, 10, 1),                         # no date: first in its series
+            (d, 2, 10, 6),
+        ],
+        schemas.WAREHOUSE_STOCK,
+    )
+    got = {
+        (r["warehouse"], r["article"], r["stock_date"]): (r["volume"], r["fact_rows"], r["previous_date"],
+                                                         r["previous_volume"], r["change"])
+        for r in fx.daily_movement(facts).collect()
+    }
+    assert got == {
+        (1, 10, d): (5, 1, None, None, None),
+        (1, 10, d + dt.timedelta(days=2)): (7, 2, d, 5, 2),
+        (1, 10, d + dt.timedelta(days=3)): (None, 1, d + dt.timedelta(days=2), 7, None),
+        (1, 10, d + dt.timedelta(days=4)): (0, 1, d + dt.timedelta(days=3), None, None),
+        (1, 11, d): (2, 1, None, None, None),
+        (2, 10, None): (1, 1, None, None, None),
+        (2, 10, d): (6, 1, None, 1, 5),
+    }
