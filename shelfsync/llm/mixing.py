@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Size bands for each doubling of the size, and cells of one source and band.
-_BANDS, _CELLS = 16, 16
+_BANDS, _CELLS = 16, 128
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0) -> DataFrame:

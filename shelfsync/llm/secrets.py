@@ -47,14 +47,14 @@ def random_stretch(text: str, length: int, bits: float) -> tuple[int, int] | Non
     total, first, last = 0.0, -1, -1
     most = (log2(length) - bits) * length + 1e-9  # the sum of n * log2(n) over characters, at that entropy
     for at, char in enumerate(text):
-        n = count.get(char, 0)
-        total += part[n + 1] - part[n]
-        count[char] = n + 1
         if at >= length:
             gone = text[at - length]
             n = count[gone]
             total += part[n - 1] - part[n]
             count[gone] = n - 1
+        n = count.get(char, 0)
+        total += part[n + 1] - part[n]
+        count[char] = n + 1
         if at >= length - 1 and total <= most:
             first = at - length + 1 if first < 0 else first
             last = at + 1
