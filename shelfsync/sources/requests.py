@@ -1,9 +1,9 @@
 """Parsing of raw stock upload requests.
 
 A request body is JSON text: one item object, or an array of item objects.
-Parsing happens in the JVM with ``try_parse_json`` (VARIANT), so a body of
-several megabytes never passes through Python.  Rows sharing a request_id are
-retries of one request and are taken once.
+Parsing happens in the JVM with ``from_json``, so a body of many megabytes
+never passes through Python, and no body is too long.  Rows sharing a
+request_id are retries of one request and are taken once.
 
 A body that is not JSON is rejected as ``invalid_json``; JSON of any other
 shape (null, a number, a string, an array holding a non-object) as
@@ -27,8 +27,11 @@ ITEM_FIELDS = {
 QTY_FIELD = "qty"
 CLIENT_TS_FIELD = "timestamp"
 
-# Variant kinds that qty may hold: JSON numbers and numeric strings.
-_QTY_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL", "STRING")
+# A quantity, as a JSON number or inside a string.
+_NUMBER = r"^[ \t\r\n]*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t\r\n]*$"
+
+_ITEMS = "array<struct<warehouseId:string,articleId:string,stockBatch:string,qty:string,timestamp:string>>"
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -43,20 +46,27 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "received_at", "body").distinct()
 
 
+def _is_json(body: F.Column) -> F.Column:
+    """Whether the whole text is one JSON value.
+
+    A parser stops after the first value and ignores what follows.  So the text
+    becomes the first element of an array whose second is its own digest, which
+    the text can't contain: only one whole value leaves the digest in its place.
+    """
+    digest = F.sha2(body, 256)
+    sealed = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(sealed) == 2) & (F.get(sealed, F.lit(1)) == digest), F.lit(False))
+
+
 def _classify(requests: DataFrame) -> DataFrame:
-    parsed = requests.withColumn("_v", F.expr("try_parse_json(body)"))
-    items = F.expr(
-        "CASE WHEN _v IS NULL THEN NULL "
-        "WHEN try_variant_get(_v, '$', 'array<variant>') IS NOT NULL "
-        "THEN try_variant_get(_v, '$', 'array<variant>') "
-        "WHEN schema_of_variant(_v) LIKE 'OBJECT%' THEN array(_v) END"
-    )
-    parsed = parsed.withColumn("_items", items)
-    all_objects = F.expr("forall(_items, e -> coalesce(schema_of_variant(e) LIKE 'OBJECT%', false))")
-    reason = (
-        F.when(F.col("_v").isNull(), F.lit(INVALID_JSON))
-        .when(F.col("_items").isNull() | ~all_objects, F.lit(WRONG_SHAPE))
-    )
+    """Add ``_items`` and the ``reason`` to reject the body, null for a valid one.
+
+    An element that is no object makes the items, or itself, null.  Of a key
+    that an object repeats, the last value counts.
+    """
+    parsed = requests.withColumn("_items", F.from_json("body", _ITEMS, _STRICT))
+    objects = F.coalesce(F.forall("_items", lambda item: item.isNotNull()), F.lit(False))
+    reason = F.when(~_is_json(F.col("body")), F.lit(INVALID_JSON)).when(~objects, F.lit(WRONG_SHAPE))
     return parsed.withColumn("reason", reason)
 
 
@@ -69,13 +79,10 @@ def request_rejects(requests: DataFrame) -> DataFrame:
     )
 
 
-def _qty(item: str) -> F.Column:
-    kind = F.expr(f"schema_of_variant(variant_get({item}, '$.{QTY_FIELD}'))")
-    numeric = F.lit(False)
-    for prefix in _QTY_KINDS:
-        numeric = numeric | kind.startswith(prefix)
-    value = F.expr(f"try_variant_get({item}, '$.{QTY_FIELD}', 'double')")
-    return F.when(numeric, value)
+def _qty(text: F.Column) -> F.Column:
+    """The number that a quantity reads as, or null; one too large for a double is null."""
+    number = F.when(text.rlike(_NUMBER), F.trim(text).try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def payload_items(requests: DataFrame) -> DataFrame:
@@ -90,15 +97,15 @@ def payload_items(requests: DataFrame) -> DataFrame:
         "request_id", "received_at", F.posexplode("_items").alias("seq", "_item")
     )
     fields = [
-        F.expr(f"try_variant_get(_item, '$.{src}', 'string')").alias(dst)
+        F.col(f"_item.{src}").alias(dst)
         for dst, src in ITEM_FIELDS.items()
     ]
     return exploded.select(
         "request_id",
         F.col("seq").cast("bigint").alias("seq"),
         *fields,
-        _qty("_item").alias("qty"),
-        F.expr(f"try_variant_get(_item, '$.{CLIENT_TS_FIELD}', 'string')").alias("client_ts"),
+        _qty(F.col(f"_item.{QTY_FIELD}")).alias("qty"),
+        F.col(f"_item.{CLIENT_TS_FIELD}").alias("client_ts"),
         "received_at",
     )
 

@@ -248,3 +248,35 @@ def test_daily_movement_follows_each_series(spark):
         (2, 10, None): (1, 1, None, None, None),
         (2, 10, d): (6, 1, None, 1, 5),
     }
+
+
+def test_request_bodies_are_judged_whole(spark):
+    from shelfsync.sources import requests as rq
+
+    # Bodies made up for the test.
+    item = '{"warehouseId":"w","articleId":"a","qty":%s}'
+    bodies = {
+        "one": item % "2", "list": f"[{item % 1}, {item % 2}]", "empty": "[]",
+        "repeated key": '{"warehouseId":"w","qty":1,"qty":2}',
+        "long": f"[{item % 7}{' ' * 20_000_000}]",
+        "text after": item % "1" + " x", "two": item % "1" + item % "2", "two with comma": item % "1" + "," + item % "2",
+        "closes early": "1],[2", "not a number": f"[{item % 'NaN'}]", "cut": "[" + item % "1", "blank": " ", "none": None,
+        "null": "null", "number": "5", "quoted": '"{}"', "null inside": "[null]", "text inside": f'[{item % 1}, "{{}}"]',
+    }
+    rows = spark.createDataFrame(list(bodies.items()), "request_id string, body string").selectExpr("*", "timestamp'2024-01-01' AS received_at")
+    reasons = {r["request_id"]: r["reason"] for r in rq.request_rejects(rows).collect()}
+    assert {k for k, v in reasons.items() if v == rq.WRONG_SHAPE} == {"null", "number", "quoted", "null inside", "text inside"}
+    assert set(bodies) - set(reasons) == {"one", "list", "empty", "repeated key", "long"}
+    items = sorted((r["request_id"], r["seq"], r["qty"]) for r in rq.payload_items(rows).collect())
+    assert items == [("list", 0, 1.0), ("list", 1, 2.0), ("long", 0, 7.0), ("one", 0, 2.0), ("repeated key", 0, 2.0)]
+
+
+def test_quantities_are_numbers_or_read_as_numbers(spark):
+    from shelfsync.sources import requests as rq
+
+    # Quantities made up for the test, as they stand in JSON.
+    given = ["3", "-1.5", '"3"', '" 2.50 "', '"1e2"', '"3d"', '"NaN"', '"Infinity"', '"1e999"', '""', "null", "true", "[1]"]
+    body = "[" + ",".join(f'{{"qty":{q}}}' for q in given) + "]"
+    rows = spark.createDataFrame([("r", body)], "request_id string, body string").selectExpr("*", "timestamp'2024-01-01' AS received_at")
+    found = [r["qty"] for r in rq.payload_items(rows).orderBy("seq").collect()]
+    assert found == [3.0, -1.5, 3.0, 2.5, 100.0] + [None] * 8
