@@ -21,10 +21,6 @@ from shelfsync.schemas import FACT_KEY
 
 INSERT, UPDATE, ZERO, UNCHANGED = "insert", "update", "zero", "unchanged"
 
-# Above this many distinct touched dates, facts are split by a join instead of
-# an IN-list of literals.
-MAX_LITERAL_DATES = 4096
-
 
 def resolve_keys(staged: DataFrame, dim_article: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
     """Map staged rows from external ids to surrogate ids; unknown ids drop out."""
@@ -56,26 +52,15 @@ def vanished(facts: DataFrame, slices: DataFrame, incoming: DataFrame, dim_artic
     )
 
 
-def touched_dates(slices: DataFrame) -> list:
-    """Distinct dates of the exported slices, as a small driver-side list."""
-    dates = slices.select("stock_date").distinct().limit(MAX_LITERAL_DATES + 1).collect()
-    return [r["stock_date"] for r in dates]
-
-
-def split_by_dates(facts: DataFrame, slices: DataFrame, literal: bool = True):
+def split_by_dates(facts: DataFrame, slices: DataFrame):
     """Facts of touched dates and the rest.
 
-    With few touched dates the split is a literal IN-list, which prunes the
-    date partitions at the scan but costs a job to list the dates; beyond
-    that, or with ``literal=False`` (when most dates are touched anyway), a
-    semi and an anti join on the distinct dates.
+    The dates become constants of the plan, so that the scan skips the other
+    dates' folders.  There is one per calendar day, whatever the number of facts.
     """
-    dates = touched_dates(slices) if literal else [None] * (MAX_LITERAL_DATES + 1)
-    if len(dates) <= MAX_LITERAL_DATES:
-        inside = F.col("stock_date").isin(dates) if dates else F.lit(False)
-        return facts.where(inside), facts.where(~inside | F.col("stock_date").isNull())
-    keys = slices.select("stock_date").distinct()
-    return facts.join(keys, "stock_date", "left_semi"), facts.join(keys, "stock_date", "left_anti")
+    dates = [r["stock_date"] for r in slices.select("stock_date").distinct().collect()]
+    inside = F.col("stock_date").isin(dates) if dates else F.lit(False)
+    return facts.where(inside), facts.where(~inside | F.col("stock_date").isNull())
 
 
 def reconcile(facts: DataFrame, incoming: DataFrame, zero_keys: DataFrame | None) -> DataFrame:
@@ -220,9 +205,8 @@ def replay_snapshots(
         F.max(F.when(F.col("snapshot_ts") == F.col("_last_ts"), F.col("volume"))).alias("_r"),
     )
     slices = last.select("stock_date", "warehouse")
-    touched, rest = split_by_dates(facts, slices, literal=False)
-    in_slice = touched.join(slices, ["stock_date", "warehouse"], "left_semi")
-    other = touched.join(slices, ["stock_date", "warehouse"], "left_anti")
+    in_slice = facts.join(slices, ["stock_date", "warehouse"], "left_semi")
+    other = facts.join(slices, ["stock_date", "warehouse"], "left_anti")
     known = dim_article.select(F.col("id").alias("article"), F.lit(1).alias("_known"))
     stored = in_slice.select(*FACT_KEY, F.col("volume").alias("_f"), F.lit(1).alias("_has_f")).join(
         known, "article", "left"
@@ -237,7 +221,7 @@ def replay_snapshots(
         .otherwise(F.col("_f"))
     )
     replayed = joined.select(*FACT_KEY, volume.cast("int").alias("volume"))
-    return replayed.unionByName(other.select(*FACT_KEY, "volume")).unionByName(rest.select(*FACT_KEY, "volume"))
+    return replayed.unionByName(other.select(*FACT_KEY, "volume"))
 
 
 def daily_movement(facts: DataFrame) -> DataFrame:
