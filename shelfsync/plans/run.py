@@ -12,8 +12,9 @@ is first written to the run's staging folder under the shared work folder and
 read back.  That makes each step see one fixed result, cuts the lineage, and
 leaves everything needed to publish again after a failure.  Nothing is
 published until every table has been staged, so a run that fails while
-computing leaves all tables as they were; checkpoints are published last, so
-a run that fails while publishing is simply exported again by the next run.
+computing leaves all tables as they were.  A run that fails while publishing
+is finished from its staged tables by the next run, before that one reads
+anything; until then, some tables may be newer than others.
 """
 
 from __future__ import annotations
@@ -28,11 +29,11 @@ from shelfsync.operators import articles as ar
 from shelfsync.operators import checkpoints as ck
 from shelfsync.operators import facts as fx
 from shelfsync.operators import snapshots as sn
-from shelfsync.plans.export import export
+from shelfsync.plans.export import ExportResult, export
 from shelfsync.plans.sync import ArticleSyncResult, SyncResult, article_sync, run_counts
 from shelfsync.session import new_run_dir
-from shelfsync.sources.store import has_table, publish, publish_facts, stage
-from shelfsync.sources.tables import load
+from shelfsync.sources.store import FACTS, TOUCHED_FACTS, finish_publishing, has_dates, publish_run, stage
+from shelfsync.sources.tables import has_table, load, read_table
 
 
 @dataclass
@@ -61,20 +62,37 @@ def run_article_sync(
 ) -> DataFrame:
     """Write the next article dimension, then the advanced Article checkpoint.
 
-    Returns the next dimension with each row's action.  An empty delta leaves
-    the checkpoints as they were (they are still written to ``out_root`` when
-    it is a new folder, so that it holds complete tables).
+    Returns the next dimension with each row's action.  Without new articles
+    neither table is written, unless ``out_root`` lacks it.
     """
+    finish_publishing(spark, out_root)
     t = load(spark, out_root, *read_roots)
-    keep = _stager(spark, new_run_dir(spark, "article-sync"))
+    staging = new_run_dir(spark, "article-sync")
+    keep = _stager(spark, staging)
     arts = article_sync(t.article, t.dim_article, t.checkpoints, initial_ts)
     dim_article = keep("dim_article", arts.dim_article)
-    checkpoints = keep("checkpoints", arts.checkpoints)
-    publish(spark, dim_article, out_root, "dim_article")
-    publish(spark, checkpoints, out_root, "checkpoints")
+    keep("checkpoints", arts.checkpoints)
+    moved = not arts.delta.isEmpty()
+    changed = [name for name in ("dim_article", "checkpoints") if moved or not has_table(spark, out_root, name)]
+    if changed:
+        publish_run(spark, out_root, staging, changed)
     return dim_article
 
 
+def _stage_facts(spark: SparkSession, keep, ex: ExportResult, out_root: str) -> tuple[str, DataFrame, DataFrame]:
+    """The staged table to publish as facts, the facts of touched dates, and all facts.
+
+    Where ``out_root`` has facts in a folder for each date, only touched dates are staged and all
+    facts stay a lazy plan over them and the files of other dates.  Otherwise the table is written
+    anew in that layout, so all facts are staged.
+    """
+    touched = keep(TOUCHED_FACTS, ex.facts_touched)
+    whole = fx.whole_table(touched, ex.facts_rest)
+    if has_dates(spark, out_root):
+        return TOUCHED_FACTS, touched, whole
+    return FACTS, touched, keep(FACTS, whole)
+
+
 def run_inventory_sync(
     spark: SparkSession,
     out_root: str,
@@ -91,6 +109,7 @@ def run_inventory_sync(
     snapshot times (or ``run_ts``).  Publishes, in order: article and
     warehouse dimensions, facts, rejects, run counts and, last, checkpoints.
     """
+    finish_publishing(spark, out_root)
     t = load(spark, out_root, *read_roots)
     staging = new_run_dir(spark, "inventory-sync")
     keep = _stager(spark, staging)
@@ -103,27 +122,19 @@ def run_inventory_sync(
     reset = keep("checkpoints_reset", ck.reload_repair(t.stock, arts.checkpoints, inserted, latest))
     jobs = keep("jobs", sn.pending_snapshots(t.stock, reset, latest))
 
-    facts_in_place = has_table(spark, out_root, "warehouse_stock")
     ex = export(
         t.stock, reset, t.warehouse, t.dim_warehouse, dim_article.drop("action"), t.warehouse_stock, jobs,
         zone=zone, materialize=keep,
     )
-    touched = keep("facts_touched", ex.facts_touched)
+    facts, touched, whole = _stage_facts(spark, keep, ex, out_root)
     ex = replace(ex, facts_touched=touched)
     next_cp = keep("checkpoints", ck.stock_advance(reset, ex.exported, run_ts))
     result = SyncResult(ArticleSyncResult(arts.delta, dim_article, arts.checkpoints), reset, ex, next_cp)
     rejects = keep("rejects", ex.rejects)
     counts = keep("run_counts", run_counts(spark, result))
-    # The report spans the whole fact table, so it stays a lazy plan over the
-    # staged results and the untouched dates rather than another full write.
-    report = fx.by_external_ids(fx.whole_table(touched, ex.facts_rest), dim_article, ex.dim_warehouse)
-
-    publish(spark, dim_article, out_root, "dim_article")
-    publish(spark, ex.dim_warehouse, out_root, "dim_warehouse")
-    publish_facts(spark, touched, out_root, rest=None if facts_in_place else ex.facts_rest)
-    publish(spark, rejects, out_root, "rejects")
-    publish(spark, counts, out_root, "run_counts")
-    publish(spark, next_cp, out_root, "checkpoints")
+    report = fx.by_external_ids(whole, dim_article, ex.dim_warehouse)
+
+    publish_run(spark, out_root, staging, ["dim_article", "dim_warehouse", facts, "rejects", "run_counts", "checkpoints"])
     return SyncRun(out_root, staging, report, dim_article, rejects, counts, next_cp)
 
 
@@ -135,13 +146,14 @@ def publish_daily_stock(spark: SparkSession, out_root: str, *read_roots: str, zo
     insert, update or zero are rewritten when the fact table lives under
     ``out_root``; returns the published table read back.
     """
+    finish_publishing(spark, out_root)
     t = load(spark, out_root, *read_roots)
-    keep = _stager(spark, new_run_dir(spark, "daily-stock-publish"))
-    in_place = has_table(spark, out_root, "warehouse_stock")
+    staging = new_run_dir(spark, "daily-stock-publish")
+    keep = _stager(spark, staging)
     jobs = keep("jobs", sn.pending_snapshots(t.stock, t.checkpoints))
     ex = export(
         t.stock, t.checkpoints, t.warehouse, t.dim_warehouse, t.dim_article, t.warehouse_stock, jobs,
         insert_warehouses=False, zone=zone, materialize=keep,
     )
-    touched = keep("facts_touched", ex.facts_touched)
-    return publish_facts(spark, touched, out_root, rest=None if in_place else ex.facts_rest)
+    publish_run(spark, out_root, staging, [_stage_facts(spark, keep, ex, out_root)[0]])
+    return read_table(spark, out_root, FACTS)

@@ -7,6 +7,10 @@ the table: the plan of the next state often reads the very table it
 replaces, and a staged copy is also a lineage cut, so a lost executor
 recomputes from the staged files rather than from the sources.
 
+A run that replaces several tables records them in ``publish_log`` before it
+touches the first and after it has written the last.  If it fails in between,
+the next run publishes the same staged tables again before it reads anything.
+
 The daily fact table is partitioned by ``stock_date``.  Only the dates that a
 run inserts, updates or zeroes are rewritten, with dynamic partition
 overwrite; the files of every other date are left alone.  Rows are written as the reconciling join left them,
@@ -21,9 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync import schemas
-from shelfsync.sources.tables import read_table, table_path
+from shelfsync.sources.tables import has_table, read_table, table_path
 
+FACTS = "warehouse_stock"
 FACT_PARTITION = "stock_date"
+#: Staged facts of some dates only, which replace those dates in the fact table.
+TOUCHED_FACTS = "facts_touched"
+PUBLISH_LOG = "publish_log"
+_LOG_SCHEMA = "run string, tables array<string>, done boolean"
 
 
 def stage(spark: SparkSession, df: DataFrame, run_dir: str, name: str) -> DataFrame:
@@ -39,44 +48,67 @@ def publish(spark: SparkSession, staged: DataFrame, root: str, name: str) -> Dat
     return read_table(spark, root, name)
 
 
-def publish_facts(
-    spark: SparkSession,
-    staged_touched: DataFrame,
-    root: str,
-    rest: DataFrame | None = None,
-) -> DataFrame:
-    """Write the reconciled facts of the touched dates into the fact table.
+def publish_dates(spark: SparkSession, staged_touched: DataFrame, root: str) -> DataFrame:
+    """Replace the dates of the fact table that hold an insert, update or zero.
 
     ``staged_touched`` holds every fact row of each touched date (other
     warehouses' rows included, because a date partition is replaced whole)
-    with an ``action`` column.  Without ``rest`` the table under ``root`` is
-    updated in place: only the dates that hold an insert, update or zero are
-    rewritten.  With ``rest`` (the facts of all other dates, read from
-    elsewhere) the whole table is written under ``root``.  The ``action``
-    column is kept in the files as a record of what the last write did; reads
-    under the declared schema leave it out.
+    with an ``action`` column, which is kept in the files as a record of what
+    the last write did; reads under the declared schema leave it out.
     """
-    cols = [c.name for c in schemas.WAREHOUSE_STOCK.fields] + ["action"]
-    writer_rows = staged_touched.select(*cols)
-    if rest is None:
-        changed = staged_touched.where(F.col("action") != "unchanged").select(FACT_PARTITION).distinct()
-        writer = writer_rows.join(changed, FACT_PARTITION, "left_semi").write.option(
-            "partitionOverwriteMode", "dynamic"
-        )
-    else:
-        whole = writer_rows.unionByName(rest.select(*cols[:-1], F.lit("unchanged").alias("action")))
-        writer = whole.write.option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").partitionBy(FACT_PARTITION).parquet(table_path(root, "warehouse_stock"))
-    return read_table(spark, root, "warehouse_stock")
+    changed = staged_touched.where(F.col("action") != "unchanged").select(FACT_PARTITION).distinct()
+    rows = staged_touched.join(changed, FACT_PARTITION, "left_semi")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+    writer.partitionBy(FACT_PARTITION).parquet(table_path(root, FACTS))
+    return read_table(spark, root, FACTS)
 
 
-def has_table(spark: SparkSession, root: str, name: str) -> bool:
-    """Whether ``root`` holds table ``name``."""
-    try:
-        read_table(spark, root, name)
-        return True
-    except AnalysisException:
+def has_dates(spark: SparkSession, root: str) -> bool:
+    """Whether the fact table under ``root`` has a folder for each date, so that dates can be replaced."""
+    if not has_table(spark, root, FACTS):
         return False
+    files = spark.read.schema(schemas.TABLES[FACTS]).parquet(table_path(root, FACTS)).select("_metadata.file_path")
+    first = files.first()
+    return first is not None and f"/{FACT_PARTITION}=" in first["file_path"]
+
+
+def _log(spark: SparkSession, root: str, run_dir: str, tables: list[str], done: bool) -> None:
+    entry = spark.createDataFrame([(run_dir, tables, done)], _LOG_SCHEMA).coalesce(1)
+    entry.write.mode("append").parquet(table_path(root, PUBLISH_LOG))
+
+
+def _publish_staged(spark: SparkSession, root: str, run_dir: str, tables: list[str]) -> None:
+    for name in tables:
+        staged = spark.read.parquet(f"{run_dir}/{name}")
+        if name == TOUCHED_FACTS:
+            publish_dates(spark, staged, root)
+        elif name == FACTS:
+            adopt_facts(spark, staged, root)
+        else:
+            publish(spark, staged, root, name)
+    _log(spark, root, run_dir, tables, done=True)
+
+
+def publish_run(spark: SparkSession, root: str, run_dir: str, tables: list[str]) -> None:
+    """Publish staged tables in the given order, so that a failure on the way can be made good."""
+    _log(spark, root, run_dir, tables, done=False)
+    _publish_staged(spark, root, run_dir, tables)
+
+
+def finish_publishing(spark: SparkSession, root: str) -> None:
+    """Publish again what an earlier run staged but didn't finish publishing.
+
+    Call it before reading the tables under ``root``.  One run at a time may write there.
+    """
+    try:
+        log = spark.read.schema(_LOG_SCHEMA).parquet(table_path(root, PUBLISH_LOG))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return
+    runs = log.groupBy("run").agg(F.first("tables").alias("tables"), F.max("done").alias("done"))
+    for run in runs.where("not done").collect():
+        _publish_staged(spark, root, run["run"], run["tables"])
 
 
 def adopt_facts(spark: SparkSession, facts: DataFrame, root: str) -> DataFrame:
@@ -89,6 +121,7 @@ def adopt_facts(spark: SparkSession, facts: DataFrame, root: str) -> DataFrame:
     (
         facts.select(*cols)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(FACT_PARTITION)
         .parquet(table_path(root, "warehouse_stock"))
     )

@@ -30,6 +30,17 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return df.select(*schema.fieldNames())
 
 
+def has_table(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether ``root`` holds table ``name``.  A table that can't be read is an error, not a missing one."""
+    try:
+        read_table(spark, root, name)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def entity_scan(spark: SparkSession, root: str, entity: str = "stock") -> DataFrame:
     """Read one source collection: stock, article, warehouse or checkpoints."""
     if entity not in ENTITIES:
@@ -40,10 +51,8 @@ def entity_scan(spark: SparkSession, root: str, entity: str = "stock") -> DataFr
 def read_first(spark: SparkSession, roots: tuple[str, ...], name: str) -> DataFrame:
     """Read ``name`` from the first folder in ``roots`` that holds it."""
     for root in roots[:-1]:
-        try:
+        if has_table(spark, root, name):
             return read_table(spark, root, name)
-        except AnalysisException:
-            continue
     return read_table(spark, roots[-1], name)
 
 

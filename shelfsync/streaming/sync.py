@@ -19,8 +19,8 @@ from shelfsync.operators import stock as st
 from shelfsync.plans.run import run_inventory_sync
 from shelfsync.session import new_run_dir
 from shelfsync.sources import requests as rq
-from shelfsync.sources.store import has_table, publish, stage
-from shelfsync.sources.tables import load, table_path
+from shelfsync.sources.store import publish, stage
+from shelfsync.sources.tables import has_table, load, table_path
 from shelfsync.streaming import feeds
 from shelfsync.streaming.requests import request_stream
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -128,3 +129,50 @@ def test_run_history_second_run_only_retries_rejected(spark, data_dir):
     assert history[(2, "jobs", "pending")] == history[(1, "jobs", "rejected")]
     assert history[(2, "jobs", "exported")] == 0
     assert sum(v for (run, step, _), v in history.items() if run == 2 and step == "facts") == 0
+
+
+def test_publish_interrupted_after_each_table_is_finished_later(spark, data_dir, tmp_path, monkeypatch):
+    from shelfsync.sources import store
+
+    src, clean, broken = str(data_dir / "sf0.001"), str(tmp_path / "clean"), str(tmp_path / "broken")
+    run_inventory_sync(spark, clean, src)
+    real_publish, stops = store.publish, iter(range(1, 6))
+
+    def stop_after(count: int):
+        done = []
+
+        def publish(*args):
+            real_publish(*args)
+            done.append(args)
+            if len(done) == count:
+                raise RuntimeError("injected failure")
+
+        monkeypatch.setattr(store, "publish", publish)
+
+    stop_after(next(stops))
+    with pytest.raises(RuntimeError, match="injected"):
+        run_inventory_sync(spark, broken, src)
+    for count in stops:
+        stop_after(count)
+        with pytest.raises(RuntimeError, match="injected"):
+            store.finish_publishing(spark, broken)
+    monkeypatch.setattr(store, "publish", real_publish)
+    store.finish_publishing(spark, broken)
+    for name in ("dim_article", "dim_warehouse", "warehouse_stock", "checkpoints"):
+        want, got = (Counter(map(str, read_table(spark, root, name).collect())) for root in (clean, broken))
+        assert got == want, name
+    files = _files(Path(broken))
+    store.finish_publishing(spark, broken)
+    assert _files(Path(broken)) == files
+
+
+def test_sync_in_place_keeps_facts_of_a_table_without_date_folders(spark, data_dir, scratch):
+    src = data_dir / "sf0.001"
+    for name in ("article", "stock", "warehouse", "checkpoints", "dim_article", "dim_warehouse", "warehouse_stock"):
+        shutil.copyfile(src / f"{name}.parquet", f"{scratch}/{name}.parquet")
+    before = read_table(spark, str(src), "warehouse_stock")
+    run = run_inventory_sync(spark, scratch, scratch)
+    after = read_table(spark, scratch, "warehouse_stock")
+    assert before.join(after, schemas.FACT_KEY, "left_anti").count() == 0
+    assert after.count() > before.count()
+    assert run.report.count() > 0
