@@ -49,9 +49,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their ``shard`` and ``slot``."""
+    """Documents with their ``shard`` and ``slot``, which replace columns of these names."""
     placed = shard_documents(docs, SHARDS, byte_size(), F.xxhash64(F.coalesce("text", F.lit(""))))
-    return placed.select("row.*", "shard", "slot")
+    own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
+    return placed.select(*own, "shard", "slot")
 
 
 STAGES = [
