@@ -14,10 +14,12 @@ def upsert(table: DataFrame, incoming: DataFrame, now: dt.datetime, key: str = "
     Incoming rows replace stored ones.  Where the table has ``cts`` and
     ``ts``, a stored creation time is kept (an incoming row new to the table
     keeps its own or gets ``now``), and ``ts`` becomes ``now``.  Stored rows
-    not in ``incoming`` stay as they are.
+    not in ``incoming`` stay as they are.  Of several incoming rows with one
+    key, the greatest counts, compared column by column.
     """
     columns = table.columns
-    inc = incoming.dropDuplicates([key]).select(*[F.col(c).alias(f"n_{c}") for c in columns], F.lit(True).alias("_new"))
+    one = incoming.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select("row.*")
+    inc = one.select(*[F.col(c).alias(f"n_{c}") for c in columns], F.lit(True).alias("_new"))
     old = table.select(*columns, F.lit(True).alias("_old"))
     joined = old.join(inc, old[key] == inc[f"n_{key}"], "full_outer")
     is_new = F.col("_new").isNotNull()

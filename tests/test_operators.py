@@ -280,3 +280,20 @@ def test_quantities_are_numbers_or_read_as_numbers(spark):
     rows = spark.createDataFrame([("r", body)], "request_id string, body string").selectExpr("*", "timestamp'2024-01-01' AS received_at")
     found = [r["qty"] for r in rq.payload_items(rows).orderBy("seq").collect()]
     assert found == [3.0, -1.5, 3.0, 2.5, 100.0] + [None] * 8
+
+
+def test_article_upsert_keeps_creation_and_advances_last_write(spark):
+    import datetime as dt
+
+    from shelfsync.operators import entities
+
+    day = lambda n: dt.datetime(2024, 3, n)
+    kind = "id string, name string, cts timestamp, ts timestamp"
+    stored = spark.createDataFrame([("a", "old", day(1), day(2)), ("b", "kept", day(1), day(2))], kind)
+    incoming = spark.createDataFrame([("a", "new", None, None), ("a", "later", None, None), ("c", "added", None, None)], kind)
+    got = sorted(tuple(r) for r in entities.upsert(stored, incoming, day(9)).collect())
+    assert got == [
+        ("a", "new", day(1), day(9), "update"),
+        ("b", "kept", day(1), day(2), "unchanged"),
+        ("c", "added", day(9), day(9), "insert"),
+    ]
