@@ -133,6 +133,12 @@ def barcode_lookup(spark: SparkSession, root: str) -> DataFrame:
     return en.barcode_lookup(load(spark, root).article)
 
 
+def duplicate_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Articles that are probably one product, as they share barcodes: groups to be merged."""
+    t = load(spark, root)
+    return en.duplicate_articles(t.article, t.article_submissions)
+
+
 def _entity(spark: SparkSession, root: str, table: str) -> DataFrame:
     if table not in ENTITY_TABLES:
         raise ValueError(f"unknown table {table!r}; expected one of {ENTITY_TABLES}")

@@ -10,6 +10,7 @@ from shelfsync.operators import articles as ar
 from shelfsync.operators import checkpoints as ck
 from shelfsync.operators import facts as fx
 from shelfsync.operators import snapshots as sn
+from shelfsync.operators.history import snapshot_items
 from shelfsync.plans.export import export, stage
 from shelfsync.session import checkpointer
 from shelfsync.sources.tables import load
@@ -128,13 +129,7 @@ def fact_stock_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_stock_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Facts rebuilt by replaying every logged snapshot in time order."""
     t = load(spark, root)
-    # Rows sharing a seq are copies of one write, so the highest-seq pick below
-    # already counts each once; no separate de-duplication shuffle is needed.
-    log = sn.stamped(t.stock_submissions)
-    last_write = log.groupBy("warehouse_id", "snapshot_ts", "article_id", "stock_batch").agg(
-        F.max(F.struct("seq", "qty")).alias("_w")
-    )
-    rows = last_write.select("warehouse_id", "snapshot_ts", "article_id", F.col("_w.qty").alias("qty"))
+    rows = snapshot_items(t.stock_submissions)
     snapshots = rows.groupBy("warehouse_id", "snapshot_ts", "article_id").agg(
         F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty")
     )

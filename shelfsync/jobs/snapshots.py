@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions import snapshot_date
 from shelfsync.operators import articles as ar
+from shelfsync.operators import history as hs
 from shelfsync.operators import snapshots as sn
 from shelfsync.sources.tables import entity_scan, load
 
@@ -84,6 +85,21 @@ def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
     return sn.snapshot_gaps(load(spark, root).stock_submissions)
 
 
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each logged snapshot added, removed and changed; a sudden loss hints at an incomplete upload."""
+    return hs.snapshot_changes(load(spark, root).stock_submissions)
+
+
+def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each warehouse had run out of an article it stocked before, and when stock returned."""
+    return hs.stockout_periods(load(spark, root).stock_submissions)
+
+
+def batch_trace(spark: SparkSession, root: str) -> DataFrame:
+    """For a recall: where each article batch is or was, from when to when, and how much is left."""
+    return hs.batch_trace(load(spark, root).stock_submissions)
+
+
 def superseded_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Audit: logged snapshots that a newer one hides from every sync."""
     t = load(spark, root)

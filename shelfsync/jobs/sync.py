@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.operators import stock as st
-from shelfsync.plans.run import publish_daily_stock, run_article_sync, run_inventory_sync
+from shelfsync.plans.run import publish_daily_stock, run_article_intake, run_article_sync, run_inventory_sync
 from shelfsync.session import new_run_dir
 from shelfsync.sources import requests as rq
 from shelfsync.sources.store import adopt_facts, publish, stage
@@ -47,6 +47,11 @@ def article_sync(spark: SparkSession, root: str) -> DataFrame:
     return run_article_sync(spark, new_run_dir(spark, "article-sync-tables"), root)
 
 
+def article_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Apply uploaded articles; the next article collection with each row's action."""
+    return run_article_intake(spark, new_run_dir(spark, "article-intake-tables"), root)
+
+
 def daily_stock_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the reconciled facts, rewriting only the dates that changed.
 

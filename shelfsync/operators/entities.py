@@ -1,4 +1,4 @@
-"""Source entity operations: upsert, filter, delete and barcode lookup."""
+"""Source entity operations: upsert, intake of uploads, filter, delete, barcode lookup and duplicates."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.operators.components import connected_components
+
 
 def upsert(table: DataFrame, incoming: DataFrame, now: dt.datetime, key: str = "id") -> DataFrame:
     """Upsert ``incoming`` rows by ``key``.
@@ -38,6 +40,31 @@ def upsert(table: DataFrame, incoming: DataFrame, now: dt.datetime, key: str = "
     return joined.select(*out, action.alias("action"))
 
 
+def article_intake(article: DataFrame, submissions: DataFrame) -> DataFrame:
+    """The next article collection after uploaded articles, with each row's action.
+
+    Of an article's uploads, the one with the highest ``seq`` gives all its fields, nulls included.
+    A known article keeps its creation time; a new one was created when its first upload was
+    received.  The write time becomes the latest of all, so it never goes back and applying the same
+    uploads again changes nothing.
+    """
+    fields = ["name", "code", "barcodes", "piece_volume", "package_rel"]
+    uploads = submissions.groupBy("id").agg(
+        F.max_by(F.struct(*fields), "seq").alias("_row"),
+        F.min_by("received_at", "seq").alias("_first"),
+        F.max("received_at").alias("_last"),
+    )
+    joined = article.withColumn("_old", F.lit(True)).join(uploads, "id", "full_outer")
+    known, sent = F.col("_old").isNotNull(), F.col("_last").isNotNull()
+    return joined.select(
+        "id",
+        *(F.when(sent, F.col(f"_row.{c}")).otherwise(F.col(c)).alias(c) for c in fields),
+        F.when(known, F.col("cts")).otherwise(F.col("_first")).alias("cts"),
+        F.greatest("ts", "_last").alias("ts"),
+        F.when(~known, F.lit("insert")).when(sent, F.lit("update")).otherwise(F.lit("unchanged")).alias("action"),
+    )
+
+
 def filter_equals(table: DataFrame, equals: dict | None = None) -> DataFrame:
     """Rows whose named columns equal the given values; None matches only null."""
     cond = F.lit(True)
@@ -71,3 +98,23 @@ def find_barcodes(article: DataFrame, barcodes: DataFrame) -> DataFrame:
     """Articles holding any of the given barcodes (a one-column DataFrame)."""
     wanted = barcodes.select(F.col(barcodes.columns[0]).alias("barcode")).distinct()
     return barcode_lookup(article).join(wanted, "barcode", "left_semi")
+
+
+def duplicate_articles(article: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Groups of articles that share barcodes, directly or through other articles.
+
+    An article's barcodes are those of its last upload, or the stored ones if it has none.  Each
+    carrier of a barcode is linked to the barcode's smallest carrier alone, so a barcode that very
+    many articles carry gives as many links as carriers, not all their pairs.
+    """
+    uploads = submissions.groupBy("id").agg(F.max_by("barcodes", "seq").alias("barcodes"))
+    stored = article.select("id", "barcodes").join(uploads, "id", "left_anti")
+    carriers = barcode_lookup(stored.unionByName(uploads)).where("barcode <> ''")
+    shared = carriers.groupBy("barcode").agg(F.min("article_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = carriers.join(shared, "barcode").groupBy("article_id", "first").agg(F.count(F.lit(1)).alias("n"))
+    roots = connected_components(links.select(F.col("article_id").alias("a"), F.col("first").alias("b")))
+    members = links.groupBy("article_id").agg(F.sum("n").alias("shared_barcodes"))
+    members = members.join(roots, F.col("article_id") == F.col("node"), "left")
+    members = members.select("article_id", F.coalesce("root", "article_id").alias("group_id"), "shared_barcodes")
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return members.join(sizes, "group_id").select("article_id", "group_id", "group_size", "shared_barcodes")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.operators import articles as ar
 from shelfsync.operators import checkpoints as ck
+from shelfsync.operators import entities as en
 from shelfsync.operators import facts as fx
 from shelfsync.operators import snapshots as sn
 from shelfsync.plans.export import ExportResult, export
@@ -54,6 +55,16 @@ def _stager(spark: SparkSession, run_dir: str):
     return keep
 
 
+def run_article_intake(spark: SparkSession, out_root: str, *read_roots: str) -> DataFrame:
+    """Write the next article collection from uploaded articles; returns it with each row's action."""
+    finish_publishing(spark, out_root)
+    t = load(spark, out_root, *read_roots)
+    staging = new_run_dir(spark, "article-intake")
+    article = stage(spark, en.article_intake(t.article, t.article_submissions), staging, "article")
+    publish_run(spark, out_root, staging, ["article"])
+    return article
+
+
 def run_article_sync(
     spark: SparkSession,
     out_root: str,

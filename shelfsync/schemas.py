@@ -36,6 +36,12 @@ ARTICLE = _schema(
     ("piece_volume", D), ("package_rel", D), ("cts", TS), ("ts", TS),
 )
 
+# Uploaded articles; seq is the write order.
+ARTICLE_SUBMISSIONS = _schema(
+    ("seq", L), ("id", S), ("name", S), ("code", S), ("barcodes", T.ArrayType(S)),
+    ("piece_volume", D), ("package_rel", D), ("received_at", TS),
+)
+
 WAREHOUSE = _schema(("id", S), ("name", S), ("code", S))
 
 # Processing marks: one row per warehouse id, plus the row named 'Article'.
@@ -73,6 +79,7 @@ TABLES = {
     "stock_submissions": STOCK_SUBMISSIONS,
     "stock": STOCK,
     "article": ARTICLE,
+    "article_submissions": ARTICLE_SUBMISSIONS,
     "warehouse": WAREHOUSE,
     "checkpoints": CHECKPOINTS,
     "dim_article": DIM_ARTICLE,

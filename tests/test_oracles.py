@@ -28,6 +28,9 @@ JOBS = {
     "snapshot_history": snapshots.snapshot_history,
     "superseded_snapshots": snapshots.superseded_snapshots,
     "snapshot_gaps": snapshots.snapshot_gaps,
+    "snapshot_changes": snapshots.snapshot_changes,
+    "stockout_periods": snapshots.stockout_periods,
+    "batch_trace": snapshots.batch_trace,
     "checkpoint_lag": snapshots.checkpoint_lag,
     "newer_than_flags": snapshots.newer_than_flags,
     "article_incremental_scan": dimensions.article_delta,
@@ -46,6 +49,8 @@ JOBS = {
     "late_article_reload_literal": dimensions.late_article_reload_literal,
     "late_article_reload_repair": dimensions.late_article_reload_repair,
     "orphan_dimension_articles": dimensions.orphan_dimension_articles,
+    "duplicate_articles": dimensions.duplicate_articles,
+    "article_intake": sync.article_intake,
     "barcode_lookup": dimensions.barcode_lookup,
     "warehouse_key_lookup": dimensions.warehouse_key_lookup,
     "missing_warehouse_anti_join": dimensions.missing_warehouses,
