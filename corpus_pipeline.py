@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.llm.contamination import benchmark_overlap
 from shelfsync.llm.mixing import mix_sources, repeat_rows
-from shelfsync.llm.queries import byte_size, is_contaminated, word_count
+from shelfsync.llm.queries import byte_size, is_contaminated, is_held_out, word_count
 from shelfsync.llm.sharding import shard_documents
 from shelfsync.llm.simhash import near_duplicate_groups
 from shelfsync.llm.toxicity import learn_weights, toxicity_scorer
@@ -23,8 +23,8 @@ SHARDS = 16
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below one half."""
-    labels = spark.read.parquet(table_path(sf_dir, "labels"))
+    """Documents whose toxicity score is below one half; held-out labels stay unseen here too."""
+    labels = spark.read.parquet(table_path(sf_dir, "labels")).where(~is_held_out())
     score = toxicity_scorer(learn_weights(docs, labels))
     return docs.where(score("text") < 0.5)
 
