@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions import integer_volume, snapshot_date
 from shelfsync.operators import articles as ar
-from shelfsync.operators import checkpoints as ck
 from shelfsync.operators import facts as fx
 from shelfsync.operators import snapshots as sn
 from shelfsync.operators.history import snapshot_items
 from shelfsync.plans.export import export, stage
-from shelfsync.session import checkpointer
+from shelfsync.plans.run import run_stock_export
+from shelfsync.session import checkpointer, new_run_dir
 from shelfsync.sources.tables import load
 
 
@@ -67,10 +67,8 @@ def _export(t, **kw):
 
 
 def warehouse_stock_export(spark: SparkSession, root: str) -> DataFrame:
-    """Next fact table by external ids after exporting every pending snapshot."""
-    t = load(spark, root)
-    ex = _export(t)
-    return fx.by_external_ids(ex.facts, t.dim_article, ex.dim_warehouse)
+    """Export every pending snapshot into a fresh folder; the next fact table by external ids."""
+    return run_stock_export(spark, new_run_dir(spark, "stock-export-tables"), root)[0]
 
 
 def export_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -85,9 +83,8 @@ def late_article_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_checkpoint_advance(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    """Checkpoints after an export: each exported warehouse marked at its snapshot."""
-    t = load(spark, root)
-    return ck.stock_advance(t.checkpoints, _export(t).exported, run_ts)
+    """Checkpoints written after an export: each exported warehouse marked at its snapshot."""
+    return run_stock_export(spark, new_run_dir(spark, "stock-export-tables"), root, run_ts=run_ts)[1]
 
 
 def daily_warehouse_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Jobs that turn raw upload requests into stock items and the stock collection."""
+"""Jobs that turn raw upload requests into stock items, log rows and the stock collection.
+
+Jobs that write do so in a fresh folder of their own; the given folder is never changed.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsync.operators import stock as st
+from shelfsync.plans.intake import run_intake, run_stock_upsert
+from shelfsync.session import new_run_dir
 from shelfsync.sources import requests as rq
-from shelfsync.sources.tables import load
+from shelfsync.sources.tables import load, read_table
 
 
 def request_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -28,17 +32,22 @@ def stamped_payload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_items(spark: SparkSession, root: str) -> DataFrame:
-    """Stamped stock items of every valid request."""
-    return rq.stamped_items(load(spark, root).stock_requests)
+    """Log the stamped items of every valid request, set rejects aside, and return the items."""
+    return run_intake(spark, new_run_dir(spark, "request-tables"), root, upsert=False).items
+
+
+def submission_log(spark: SparkSession, root: str) -> DataFrame:
+    """The submission log after the items of upload requests were added to it."""
+    out = new_run_dir(spark, "request-tables")
+    run_intake(spark, out, root, upsert=False)
+    return read_table(spark, out, "stock_submissions")
 
 
 def stock_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Stock collection with the submission log merged in, last write per key."""
-    t = load(spark, root)
-    return st.stock_upsert(t.stock, t.stock_submissions)
+    """Write the stock collection with the submission log merged in, last write per key."""
+    return run_stock_upsert(spark, new_run_dir(spark, "stock-tables"), root)
 
 
 def stock_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stock collection after merging the log and freshly parsed requests."""
-    t = load(spark, root)
-    return st.stock_ingest(t.stock, t.stock_submissions, rq.stamped_items(t.stock_requests))
+    """The whole intake: rejects, log and the next stock collection, which is returned."""
+    return run_intake(spark, new_run_dir(spark, "stock-tables"), root).stock

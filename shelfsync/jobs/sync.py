@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync.operators import stock as st
+from shelfsync.plans.intake import run_intake
 from shelfsync.plans.run import publish_daily_stock, run_article_intake, run_article_sync, run_inventory_sync
 from shelfsync.session import new_run_dir
-from shelfsync.sources import requests as rq
-from shelfsync.sources.store import adopt_facts, publish, stage
-from shelfsync.sources.tables import load, read_table
+from shelfsync.sources.store import adopt_facts
+from shelfsync.sources.tables import read_table
 
 
 def inventory_sync(spark: SparkSession, root: str) -> DataFrame:
@@ -63,24 +62,8 @@ def daily_stock_publish(spark: SparkSession, root: str) -> DataFrame:
     return publish_daily_stock(spark, out, root)
 
 
-def ingest_requests(spark: SparkSession, out_root: str, *read_roots: str) -> DataFrame:
-    """Write the next stock collection from the raw requests and the log.
-
-    Requests whose body cannot be read are written to ``request_rejects``;
-    the stock collection becomes the last write per key of stored rows, the
-    submission log and the parsed requests.
-    """
-    t = load(spark, out_root, *read_roots)
-    run_dir = new_run_dir(spark, "stock-ingest")
-    rejects = stage(spark, rq.request_rejects(t.stock_requests), run_dir, "request_rejects")
-    stock = stage(spark, st.stock_ingest(t.stock, t.stock_submissions, rq.stamped_items(t.stock_requests)),
-                  run_dir, "stock")
-    publish(spark, rejects, out_root, "request_rejects")
-    return publish(spark, stock, out_root, "stock")
-
-
 def request_to_fact_sync(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the raw requests into stock, then run one whole sync on it."""
     out = new_run_dir(spark, "request-sync-tables")
-    ingest_requests(spark, out, root)
+    run_intake(spark, out, root)
     return run_inventory_sync(spark, out, root).report

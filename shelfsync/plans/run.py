@@ -149,6 +149,28 @@ def run_inventory_sync(
     return SyncRun(out_root, staging, report, dim_article, rejects, counts, next_cp)
 
 
+def run_stock_export(
+    spark: SparkSession, out_root: str, *read_roots: str, run_ts: dt.datetime | None = None, zone: str = "UTC"
+) -> tuple[DataFrame, DataFrame]:
+    """Export every pending snapshot with the article dimension as it is.
+
+    Writes the warehouse dimension, the facts, ``rejects`` and, last, the checkpoints.  Returns the
+    next facts by external ids with each row's action, and the next checkpoints.
+    """
+    finish_publishing(spark, out_root)
+    t = load(spark, out_root, *read_roots)
+    staging = new_run_dir(spark, "stock-export")
+    keep = _stager(spark, staging)
+    ex = export(t.stock, t.checkpoints, t.warehouse, t.dim_warehouse, t.dim_article, t.warehouse_stock,
+                zone=zone, materialize=keep)
+    facts, _, whole = _stage_facts(spark, keep, ex, out_root)
+    keep("rejects", ex.rejects)
+    checkpoints = keep("checkpoints", ck.stock_advance(t.checkpoints, ex.exported, run_ts))
+    report = fx.by_external_ids(whole, t.dim_article, ex.dim_warehouse)
+    publish_run(spark, out_root, staging, ["dim_warehouse", facts, "rejects", "checkpoints"])
+    return report, checkpoints
+
+
 def publish_daily_stock(spark: SparkSession, out_root: str, *read_roots: str, zone: str = "UTC") -> DataFrame:
     """Merge and zero the facts of every pending snapshot and publish them.
 

@@ -25,6 +25,9 @@ STOCK_SUBMISSIONS = _schema(
     ("qty", D), ("snapshot_ts", TS), ("seq", L),
 )
 
+# The log as stored: items of upload requests also name their request.
+LOGGED_ITEMS = T.StructType([*STOCK_SUBMISSIONS.fields, T.StructField("request_id", S, True)])
+
 # Current stock collection, keyed by (warehouse_id, article_id, stock_batch).
 STOCK = _schema(
     ("warehouse_id", S), ("article_id", S), ("stock_batch", S),

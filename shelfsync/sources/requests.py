@@ -58,25 +58,26 @@ def _is_json(body: F.Column) -> F.Column:
     return F.coalesce((F.size(sealed) == 2) & (F.get(sealed, F.lit(1)) == digest), F.lit(False))
 
 
-def _classify(requests: DataFrame) -> DataFrame:
-    """Add ``_items`` and the ``reason`` to reject the body, null for a valid one.
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """Each request once, with its ``_items`` and the ``reason`` to reject it, null for a valid body.
 
     An element that is no object makes the items, or itself, null.  Of a key
     that an object repeats, the last value counts.
     """
-    parsed = requests.withColumn("_items", F.from_json("body", _ITEMS, _STRICT))
+    parsed = distinct_requests(requests).withColumn("_items", F.from_json("body", _ITEMS, _STRICT))
     objects = F.coalesce(F.forall("_items", lambda item: item.isNotNull()), F.lit(False))
     reason = F.when(~_is_json(F.col("body")), F.lit(INVALID_JSON)).when(~objects, F.lit(WRONG_SHAPE))
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop("body")
 
 
 def request_rejects(requests: DataFrame) -> DataFrame:
     """Requests whose body cannot be read as stock items, with the reason."""
-    return (
-        _classify(distinct_requests(requests))
-        .where(F.col("reason").isNotNull())
-        .select("request_id", "received_at", "reason")
-    )
+    return rejected(parse_requests(requests))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """:func:`request_rejects` of requests that are parsed already."""
+    return parsed.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
 
 
 def _qty(text: F.Column) -> F.Column:
@@ -92,7 +93,11 @@ def payload_items(requests: DataFrame) -> DataFrame:
     string as a double, else null; ``client_ts`` is the item's own timestamp
     as text.  The request's ``received_at`` is carried along unchanged.
     """
-    valid = _classify(distinct_requests(requests)).where(F.col("reason").isNull())
+    return _items_of(parse_requests(requests))
+
+
+def _items_of(parsed: DataFrame) -> DataFrame:
+    valid = parsed.where(F.col("reason").isNull())
     exploded = valid.select(
         "request_id", "received_at", F.posexplode("_items").alias("seq", "_item")
     )
@@ -121,6 +126,11 @@ def stamp(items: DataFrame) -> DataFrame:
 
 def stamped_items(requests: DataFrame) -> DataFrame:
     """Items of valid requests, stamped, in the columns of the submission log."""
-    return stamp(payload_items(requests)).select(
+    return accepted(parse_requests(requests))
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """:func:`stamped_items` of requests that are parsed already."""
+    return stamp(_items_of(parsed)).select(
         "request_id", "seq", "warehouse_id", "article_id", "stock_batch", "qty", "snapshot_ts"
     )

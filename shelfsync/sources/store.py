@@ -31,6 +31,9 @@ FACTS = "warehouse_stock"
 FACT_PARTITION = "stock_date"
 #: Staged facts of some dates only, which replace those dates in the fact table.
 TOUCHED_FACTS = "facts_touched"
+#: The submission log, and staged rows to be added to it.
+SUBMISSIONS = "stock_submissions"
+NEW_SUBMISSIONS = "submissions_added"
 PUBLISH_LOG = "publish_log"
 _LOG_SCHEMA = "run string, tables array<string>, done boolean"
 
@@ -63,6 +66,24 @@ def publish_dates(spark: SparkSession, staged_touched: DataFrame, root: str) ->
     return read_table(spark, root, FACTS)
 
 
+def append_submissions(spark: SparkSession, staged: DataFrame, root: str) -> None:
+    """Add staged rows to the submission log.  Rows are known by ``seq``, so doing it again adds none."""
+    least = staged.agg(F.min("seq")).first()[0]
+    if least is None:
+        return
+    stored = read_table(spark, root, SUBMISSIONS).where(F.col("seq") >= least).select("seq")
+    staged.join(stored, "seq", "left_anti").write.mode("append").parquet(table_path(root, SUBMISSIONS))
+
+
+def can_append(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether table ``name`` under ``root`` is a folder with rows, to which files can be added."""
+    if not has_table(spark, root, name):
+        return False
+    files = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    first = files.select("_metadata.file_path").first()
+    return first is not None and not first["file_path"].endswith(f"/{name}.parquet")
+
+
 def has_dates(spark: SparkSession, root: str) -> bool:
     """Whether the fact table under ``root`` has a folder for each date, so that dates can be replaced."""
     if not has_table(spark, root, FACTS):
@@ -82,6 +103,8 @@ def _publish_staged(spark: SparkSession, root: str, run_dir: str, tables: list[s
         staged = spark.read.parquet(f"{run_dir}/{name}")
         if name == TOUCHED_FACTS:
             publish_dates(spark, staged, root)
+        elif name == NEW_SUBMISSIONS:
+            append_submissions(spark, staged, root)
         elif name == FACTS:
             adopt_facts(spark, staged, root)
         else:
