@@ -73,8 +73,12 @@ def _short_windows(length: int, min_words: int, passed: list):
     return run
 
 
-def _settle(docs: np.ndarray, starts: np.ndarray, keys: np.ndarray, checks: np.ndarray) -> np.ndarray:
-    """Which windows have an equal one earlier in the batch; the rows are in order of their place."""
+def _settle(docs: np.ndarray, starts: np.ndarray, keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows are the first of their kind in the batch, and which have an equal one earlier.
+
+    The rows are in order of their place.  Windows at the same place, in copies of one text, are not
+    earlier than each other; one stands for all.
+    """
     order = np.argsort(keys, kind="stable")
     k, c = keys[order], checks[order]
     new = np.ones(len(k), dtype=bool)
@@ -82,7 +86,9 @@ def _settle(docs: np.ndarray, starts: np.ndarray, keys: np.ndarray, checks: np.n
     head = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
     later = np.empty(len(k), dtype=bool)
     later[order] = (docs[order] != docs[head]) | (starts[order] != starts[head])
-    return later
+    first = np.zeros(len(k), dtype=bool)
+    first[order[new]] = True
+    return first, later
 
 
 def _long_windows(min_words: int, passed: list):
@@ -90,10 +96,12 @@ def _long_windows(min_words: int, passed: list):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).fill_null(_NO_ID)
-            order = pa.array(np.argsort(ids.to_numpy(zero_copy_only=False), kind="stable"))
-            ids, found = ids.take(order).to_numpy(zero_copy_only=False), []
-            for words in words_of(batch.column(1).take(order)):
+            ids, digests = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            order = np.lexsort((digests, ids))
+            ids, digests, found = ids[order], digests[order], []
+            # Rows with the same id and text are one document.
+            docs = np.cumsum(np.append(True, (ids[1:] != ids[:-1]) | (digests[1:] != digests[:-1])))
+            for words in words_of(batch.column(2).take(pa.array(order))):
                 hashes = words.hashes()
                 at = np.flatnonzero(_candidates(words, hashes, min_words, passed))
                 if len(at):
@@ -103,38 +111,46 @@ def _long_windows(min_words: int, passed: list):
             if not found:
                 continue
             row, start, key, check = map(np.concatenate, zip(*found, strict=True))
-            later = _settle(ids[row], start, key, check)
+            first, later = _settle(docs[row], start, key, check)
             # Neighbouring later windows of one text become one span.
             r, s = row[later], start[later]
             opens = np.ones(len(r), dtype=bool)
             opens[1:] = (r[1:] != r[:-1]) | (s[1:] != s[:-1] + 1)
             begin = np.flatnonzero(opens)
             end = np.append(begin[1:], len(r)) - 1 if len(r) else begin
-            first = ~later
+            spread = (ids[r[begin]] ^ digests[r[begin]]).view(np.uint64) + s[begin].astype(np.uint64)
             yield pa.record_batch(
                 [
-                    pa.array(np.concatenate([key[first], mixed(ids[r[begin]].view(np.uint64) + s[begin].astype(np.uint64))]).view(np.int64)),
+                    pa.array(np.concatenate([key[first], mixed(spread)]).view(np.int64)),
                     pa.array(np.concatenate([check[first], np.zeros(len(begin), np.uint32)]).view(np.int32)),
                     pa.array(np.concatenate([ids[row[first]], ids[r[begin]]])),
+                    pa.array(np.concatenate([digests[row[first]], digests[r[begin]]])),
                     pa.array(np.concatenate([start[first], s[begin]]).astype(np.int32)),
                     pa.array(np.concatenate([np.zeros(first.sum(), np.int32), (s[end] - s[begin] + 1).astype(np.int32)])),
                 ],
-                names=["key", "check", "doc", "start", "known"],
+                names=["key", "check", "doc", "digest", "start", "known"],
             )
 
     return run
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc`` and ``digest``, which name a text together and are never null, and ``text``."""
+    doc = F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID))
+    return docs.select(doc.alias("doc"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
+
+
 def repeated_spans(docs: DataFrame, min_words: int = 20, levels: int = 2, id_col: str = "doc_id",
                    text_col: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame | None:
     """Windows of ``min_words`` words that also start earlier, as one row per document.
 
-    Returns ``doc`` and ``spans``: an array of ``start * 2**32 + windows``, the first word and the
-    number of neighbouring windows.  None if nothing repeats.  Earlier means a smaller id, or the
-    same id and an earlier start; a null id comes before all others.
+    Returns ``doc``, ``digest`` and ``spans``: the id, a hash of the text, and an array of
+    ``start * 2**32 + windows``, the first word and the number of neighbouring windows.  None if
+    nothing repeats.  Earlier means a smaller id; among texts with the same id, a smaller digest; and
+    an earlier start in the same text.  A null id comes before all others.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
+    texts = _texts(docs, id_col, text_col)
     passed: list = []
     for length in level_lengths(min_words, levels)[:-1]:
         keys = texts.select("text").mapInArrow(_short_windows(length, min_words, passed), "key bigint")
@@ -142,11 +158,11 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, levels: int = 2, id_col
         if bitmap is None:
             return None
         passed.append((length, spark.sparkContext.broadcast(bitmap)))
-    places = texts.mapInArrow(_long_windows(min_words, passed), "key bigint, check int, doc bigint, start int, known int")
-    rank = F.rank().over(Window.partitionBy("key", "check").orderBy("doc", "start"))
+    places = texts.mapInArrow(_long_windows(min_words, passed), "key bigint, check int, doc bigint, digest bigint, start int, known int")
+    rank = F.rank().over(Window.partitionBy("key", "check").orderBy("doc", "digest", "start"))
     repeats = places.withColumn("rank", rank).where("known > 0 or rank > 1")
     span = F.shiftleft(F.col("start").cast("bigint"), 32) + F.greatest("known", F.lit(1))
-    return repeats.groupBy("doc").agg(F.collect_list(span).alias("spans"))
+    return repeats.groupBy("doc", "digest").agg(F.collect_set(span).alias("spans"))
 
 
 def _keep_words(min_words: int):
@@ -183,15 +199,14 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20, levels: int = 2
 
     Returns the id column, ``n_words``, ``n_removed`` and ``kept_text`` (kept words joined by one
     space).  A null text has no words; a text shorter than a window stays; rows that repeat both id
-    and text get equal results, as neither is earlier.  Ids are expected to name one text: where
-    several texts share an id, a span found in one of them is removed from each.
+    and text get equal results, as neither is earlier.  Different texts that share an id, or have
+    none, are documents of their own.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    texts = _texts(docs, id_col, text_col).withColumn("id", F.nullif("doc", F.lit(_NO_ID)))
     spans = repeated_spans(docs, min_words, levels, id_col, text_col)
     if spans is None:
-        both = texts.withColumn("spans", F.lit(None).cast("array<bigint>"))
+        both = texts.select("id", "text", F.lit(None).cast("array<bigint>").alias("spans"))
     else:
-        key = F.coalesce("id", F.lit(_NO_ID))
-        both = texts.join(spans, key == F.col("doc"), "left").select("id", "text", "spans")
+        both = texts.join(spans, ["doc", "digest"], "left").select("id", "text", "spans")
     out = both.mapInArrow(_keep_words(min_words), "id bigint, n_words bigint, n_removed bigint, kept_text string")
     return out.withColumnRenamed("id", id_col)

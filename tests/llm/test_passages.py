@@ -59,6 +59,15 @@ def test_null_id_is_earliest(spark):
     assert got == {1: 4, None: 0}
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    rows = [(0, "a b c d")] + [(i, t) for i in (None, 7) for t in (f"a b c d x{i}", f"p{i} q{i} r{i} s{i} t{i}", f"u{i} a b c d")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = sorted(r["kept_text"] for r in drop_repeated_passages(docs, 4).collect())
+    # One text without an id is the earliest and keeps the passage; texts without it lose nothing.
+    assert kept in (sorted(["", "a b c d xNone", "pNone qNone rNone sNone tNone", "uNone", "x7", "p7 q7 r7 s7 t7", "u7"]),
+                    sorted(["", "xNone", "pNone qNone rNone sNone tNone", "uNone a b c d", "x7", "p7 q7 r7 s7 t7", "u7"]))
+
+
 def test_levels_double_up_to_the_window():
     assert level_lengths(20, 3) == [5, 10, 20]
     assert level_lengths(5, 9) == [1, 2, 3, 5]
