@@ -1,8 +1,8 @@
 """A training corpus from raw documents: filter, de-duplicate, decontaminate, mix and shard.
 
 Each stage takes what the one before it kept, with the columns of ``documents``, and its result is
-written before the next one starts, so a lost executor costs a part of one stage.  Rows without a
-``doc_id`` can't be told apart; stages that drop documents by id keep them.
+written before the next one starts, so a lost executor costs a part of one stage.  Stages that drop
+single documents number the rows first, so ids may be missing or shared.
 """
 
 from __future__ import annotations
@@ -29,18 +29,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(score("text") < 0.5)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``_row``, written so that it stays the same in every read."""
+    path = new_run_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, once if its row is repeated."""
-    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return docs.join(copies, "doc_id", "left_anti").withColumn("_alone", alone).dropDuplicates(["doc_id", "_alone"]).select(docs.columns)
+    """One document of each group of near copies: that with the smallest id, or any if none has an id."""
+    rows = numbered(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicate_groups(rows.select(place.alias("place"), "text"), shingle_words=3, max_distance=2, id_col="place")
+    copies = groups.where("place._row <> component_id._row").select("place._row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with less than a twentieth of their words in benchmark passages."""
-    overlap = benchmark_overlap(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(overlap.where(is_contaminated()).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(spark, docs)
+    overlap = benchmark_overlap(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), id_col="_row")
+    return rows.join(overlap.where(is_contaminated()).select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,13 +38,22 @@ def test_each_stage_takes_effect(spark, folder):
     assert ids(docs) - ids(clean) == Counter(range(4, 401, 4))
     single = corpus_pipeline.drop_near_duplicates(spark, clean, folder)
     assert single.columns == docs.columns
-    # Texts without words are copies of each other; rows without an id stay.
-    assert ids(clean) - ids(single) == Counter([1001, 1002, 1003, 1005])
+    # Texts without words are copies of each other; so are equal texts without an id.
+    assert ids(clean) - ids(single) == Counter([1001, 1002, 1003, 1005, None])
     fresh = corpus_pipeline.drop_contaminated(spark, single, folder)
     assert fresh.columns == docs.columns
     assert ids(single) - ids(fresh) == Counter([1003])
 
 
+def test_rows_are_dropped_one_by_one_where_ids_are_missing_or_shared(spark, folder):
+    leak = f"{prose(999, 20)} {ITEM}"
+    rows = [(None, prose(1)), (None, prose(1)), (7, prose(1)), (7, prose(2)), (None, leak), (7, leak), (None, prose(3))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = lambda df: Counter(map(tuple, df.collect()))
+    assert kept(corpus_pipeline.drop_near_duplicates(spark, docs, folder)) == Counter([(7, prose(1)), (7, prose(2)), (7, leak), (None, prose(3))])
+    assert kept(corpus_pipeline.drop_contaminated(spark, docs, folder)) == Counter(r for r in rows if r[1] != leak)
+
+
 def test_whole_run(spark, folder):
     out = corpus_pipeline.run(spark, folder)
     assert sorted(out.columns) == sorted(spark.read.parquet(f"{folder}/documents.parquet").columns)
