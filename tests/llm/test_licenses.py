@@ -34,3 +34,15 @@ def test_root_folder(spark):
     files = spark.createDataFrame([("LICENSE", "All rights reserved."), ("a/b.py", "x")], "path string, text string")
     assert {tuple(r) for r in scan_licenses(files).select("path", "license", "folder").collect()} == {
         ("LICENSE", "LicenseRef-proprietary", None), ("a/b.py", "LicenseRef-proprietary", "")}
+
+
+def test_notices_inside_lines_and_across_them(spark):
+    texts = {
+        "Copyright 2020 Acme. Licensed under the Apache License, Version 2.0. See the file for details.": "Apache-2.0",
+        "# Licensed under the Apache\n# License, Version 2.0.\nimport os": "Apache-2.0",
+        "/* This work is licensed under the GNU\n * General Public License, version 3. */ int x;": "GPL-3.0-only",
+        "some words before it " * 50 + "released under the MIT License and more words after it" * 50: "MIT",
+        "the apache helicopter needs a license, and this is the second version of 2.0 texts under review": None,
+    }
+    files = spark.createDataFrame([(f"{i}.c", t) for i, t in enumerate(texts)], "path string, text string")
+    assert [r["license"] for r in scan_licenses(files).orderBy("path").collect()] == list(texts.values())
