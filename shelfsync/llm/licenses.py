@@ -15,18 +15,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.llm.license_texts import TEMPLATES
 from shelfsync.session import work_root
 
-#: Wordings by SPDX identifier, in groups: one that is found outranks those of later groups.
-TEMPLATES = (
-    {
-        "MIT": ["Released under the MIT License."],
-        "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-        "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
-        "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    },
-    {"LicenseRef-proprietary": ["All rights reserved."]},
-)
 #: Names of files whose licence holds for their folder and those below.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
@@ -51,7 +42,7 @@ def scan_licenses(files: DataFrame, templates: Sequence[Mapping[str, Sequence[st
                   path_col: str = "path", text_col: str = "text") -> DataFrame:
     """``path``, ``license``, ``origin`` (notice or folder), ``score`` and ``folder`` of each file.
 
-    ``license`` is that of the template with the highest cosine of at least ``threshold`` in the first
+    ``templates`` are wordings by licence, in groups.  ``license`` is that of the template with the highest cosine of at least ``threshold`` in the first
     group that has one, ties to the longer template.  Paths are separated by slashes; ``folder`` is the
     one whose licence a file inherits.  All but the path are null if nothing is found.  A null text has
     no notice; a null path lies in no folder.  Every input row gives a row.

@@ -46,3 +46,25 @@ def test_notices_inside_lines_and_across_them(spark):
     }
     files = spark.createDataFrame([(f"{i}.c", t) for i, t in enumerate(texts)], "path string, text string")
     assert [r["license"] for r in scan_licenses(files).orderBy("path").collect()] == list(texts.values())
+
+
+def test_common_licences_and_their_relatives(spark):
+    gnu = "This program is free software{} you can redistribute it and/or\n# modify it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.\n"
+    bsd = """Copyright (c) 2019, Some Owner\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n
+* Redistributions of source code must retain the above copyright notice, this\n  list of conditions and the following disclaimer.\n
+* Redistributions in binary form must reproduce the above copyright notice,\n  this list of conditions and the following disclaimer in the documentation\n  and/or other materials provided with the distribution.\n
+{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"\nAND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE\nIMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE\nDISCLAIMED."""
+    third = "* Neither the name of the copyright holder nor the names of its\n  contributors may be used to endorse or promote products derived from\n  this software without specific prior written permission.\n\n"
+    want = [
+        ("MIT License\n\nCopyright (c) 2021 Some Owner\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software.", "MIT"),
+        (bsd.format(""), "BSD-2-Clause"), (bsd.format(third), "BSD-3-Clause"),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc. <http://fsf.org/>\n Everyone is permitted to copy and distribute verbatim copies\n of this license document, but changing it is not allowed.\n\n Preamble\n" + gnu.format(":", "", ",", "3"), "GPL-3.0-only"),
+        ("                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n\n   1. Definitions.", "Apache-2.0"),
+        ("Licensed under the MIT License.", "MIT"), ("Licensed under CC BY 4.0.", "CC-BY-4.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        (gnu.format(";", "", ";", "2"), "GPL-2.0-or-later"), (gnu.format(":", "", ",", "3"), "GPL-3.0-or-later"),
+        (gnu.format(":", "Lesser ", ",", "3"), "LGPL-3.0-or-later"), (gnu.format(":", "Affero ", ",", "3"), "AGPL-3.0-or-later"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy", "MPL-2.0"),
+        ("// SPDX-License-Identifier: GPL-2.0-only\nint x;", "GPL-2.0-only"), ("Copyright Some Owner. All rights reserved.", "LicenseRef-proprietary"),
+    ]
+    files = spark.createDataFrame([(f"{i:02}/LICENSE", t) for i, (t, _) in enumerate(want)], "path string, text string")
+    assert [r["license"] for r in scan_licenses(files).orderBy("path").collect()] == [name for _, name in want]
