@@ -8,6 +8,7 @@ change with every step.  How random a stretch has to be depends on the character
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from math import log2
 
@@ -35,7 +36,8 @@ ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
     re.compile(r"sha(?:1|256|384|512)-.*"),  # integrity digests of web pages
 )
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
+_SHORTEST = min(length for _, _, length, _ in CLASSES)
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{_SHORTEST},}}")
 
 
 def random_stretch(text: str, length: int, bits: float) -> tuple[int, int] | None:
@@ -61,10 +63,32 @@ def random_stretch(text: str, length: int, bits: float) -> tuple[int, int] | Non
     return None if first < 0 else (first, last)
 
 
+def _random_string(text: str, start: int, end: int) -> tuple[int, int, str, int] | None:
+    """Start, rank, kind and end of the random stretch between two places, if there is one."""
+    word = text[start:end]
+    if any(p.fullmatch(word) for p in ALLOWED):
+        return None
+    for rank, (kind, characters, length, bits) in enumerate(CLASSES, len(KNOWN)):
+        if characters.fullmatch(word) and (stretch := random_stretch(word, length, bits)):
+            return start + stretch[0], rank, kind, start + stretch[1]
+    return None
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of every secret, in code points, by start and then kind.
 
-    Known shapes are all kept.  A random string is left out if it lies in one of them or is allowed.
+    Known shapes are all kept.  Of a string that they cover in part, the rest is searched by itself; if
+    that finds nothing, the whole stretch counts if a window's length of it lies outside them.
     """
     found = []
     low = text.lower()
@@ -72,17 +96,22 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         if kind == "assign" and not any(name in low for name in _NAMES):
             continue
         found += [(m.start(), rank, kind, m.end()) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    known = [(start, end) for start, _, _, end in found]
+    known, at = _merged([(start, end) for start, _, _, end in found]), 0
     for match in _CANDIDATE.finditer(text):
-        word = match[0]
-        if any(p.fullmatch(word) for p in ALLOWED):
+        start, end = match.span()
+        while at < len(known) and known[at][1] <= start:
+            at += 1
+        inside = known[at : bisect_left(known, (end,))]
+        whole = _random_string(text, start, end)
+        if not inside:
+            found += [whole] if whole else []
             continue
-        for rank, (kind, characters, length, bits) in enumerate(CLASSES, len(KNOWN)):
-            if characters.fullmatch(word) and (stretch := random_stretch(word, length, bits)):
-                start, end = match.start() + stretch[0], match.start() + stretch[1]
-                if not any(a < end and start < b for a, b in known):
-                    found.append((start, rank, kind, end))
-                break
+        edges = [start, *(x for span in inside for x in span), end]
+        rest = [x for a, b in zip(edges[::2], edges[1::2], strict=True) if b - a >= _SHORTEST and (x := _random_string(text, a, b))]
+        if not rest and whole:
+            covered = sum(max(0, min(b, whole[3]) - max(a, whole[0])) for a, b in inside)
+            rest = [whole] if whole[3] - whole[0] - covered >= _SHORTEST else []
+        found += rest
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 

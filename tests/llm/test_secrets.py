@@ -35,6 +35,17 @@ def test_random_strings_and_allowed_ones():
         assert find_secrets(text) == []
 
 
+def test_random_string_beside_a_known_shape():
+    rng = random.Random(5)
+    key = "".join(rng.sample("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", 40))
+    text = f"AKIA{'Q7' * 8}/{key}"
+    assert [k for k, *_ in find_secrets(text)] == ["access", "random_text"]
+    assert key in text[find_secrets(text)[1][1] : find_secrets(text)[1][2]]
+    assert [k for k, *_ in find_secrets(f"my_token={key}")] == ["assign"]
+    around = key[:20] + "G" + "0f" * 8 + "H" + key[20:]
+    assert sorted(k for k, *_ in find_secrets(around)) == ["hex", "random_text"]
+
+
 def test_odd_rows(spark):
     docs = [(1, None), (2, ""), (None, "secret: 0123456789ab"), (3, "word " * 50_000 + "token=abcdefabcdef"), (3, "x")]
     table = spark.createDataFrame([(*d, 1) for d in docs], "doc_id bigint, text string, spans int")
