@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsync.llm.alignment import align_tokens
 from shelfsync.llm.contamination import benchmark_overlap
 from shelfsync.llm.mixing import mix_sources
 from shelfsync.llm.nearest import top_k
+from shelfsync.llm.pages import main_text
 from shelfsync.llm.passages import drop_repeated_passages
 from shelfsync.llm.secrets import KNOWN, scan_secrets
 from shelfsync.llm.sharding import shard_documents
@@ -116,3 +118,17 @@ def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None,
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     out = count_tokens(_table(spark, folder, "documents"), tokenizer, cache or new_run_dir(spark, "token-counts"))
     return out.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: how the tokens of a byte-level and a sentencepiece tokenizer line up.
+
+    ``tokenizers`` is the folder of their files, by default TOKENIZER_DIR.
+    """
+    files = (os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(_table(spark, folder, "documents"), *files)
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its main text and how many characters that has."""
+    return main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
