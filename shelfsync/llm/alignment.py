@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,12 +24,10 @@ from shelfsync.session import new_run_dir
 #: How byte-level tokenizers split a text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Alignments that a worker remembers; it starts anew when there are more.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 #: Characters that are encoded at a time; a longer text is encoded alone.
 CHARACTERS = 1 << 18
 
-Encode = Callable[[list[str]], list[list[int]]]
-
 
 def _byte_values() -> dict[str, int]:
     """The byte for which each character of a byte-level vocabulary stands.
@@ -41,12 +39,15 @@ def _byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def byte_level(content: bytes) -> tuple[Encode, list[bytes]]:
+def byte_level(content: bytes) -> tuple[Callable[[list[str]], list[np.ndarray]], list[bytes]]:
     """Encoder and token bytes of a byte-level BPE tokenizer (.json); special tokens are plain text.
 
     Where ids follow the order of merges, as is usual, tiktoken gives the same ids several times faster.
     """
     model = json.loads(content)
+    splitter = model["pre_tokenizer"]
+    if splitter["type"] != "ByteLevel" or model["normalizer"]:
+        raise ValueError("not a byte-level tokenizer, or one that changes texts")
     special = {t["content"] for t in model["added_tokens"]}
     value = _byte_values()
     vocab = {bytes(value[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
@@ -55,23 +56,22 @@ def byte_level(content: bytes) -> tuple[Encode, list[bytes]]:
         tokens[i] = token
     pairs = [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
     merged = [model["model"]["vocab"]["".join(pair)] for pair in pairs]
-    splitter = model["pre_tokenizer"]
-    usual = splitter["type"] == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    if usual and not model["normalizer"] and merged == sorted(merged) and len(vocab) == len(merged) + 256:
+    usual = splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    if usual and merged == sorted(merged) and len(vocab) == len(merged) + 256:
         import tiktoken
 
         fast = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=vocab, special_tokens={})
-        return lambda texts: [fast.encode_ordinary(t) for t in texts], tokens
+        return lambda texts: [fast.encode_to_numpy(t, disallowed_special=()).astype(np.int32) for t in texts], tokens
     from tokenizers import Tokenizer
 
     slow = Tokenizer.from_buffer(content)
     slow.encode_special_tokens = True
     slow.no_truncation()
     slow.no_padding()
-    return lambda texts: [e.ids for e in slow.encode_batch(texts, add_special_tokens=False)], tokens
+    return lambda texts: [np.array(e.ids, np.int32) for e in slow.encode_batch(texts, add_special_tokens=False)], tokens
 
 
-def pieces(content: bytes) -> tuple[Encode, list[bytes]]:
+def pieces(content: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
     """Encoder and token bytes of a sentencepiece model."""
     import sentencepiece
 
@@ -82,16 +82,23 @@ def pieces(content: bytes) -> tuple[Encode, list[bytes]]:
 
 
 class Aligner(dict):
-    """Windows of token ids, mapped to their groups as text, number of groups and links."""
+    """Windows of token ids, mapped to their groups as text and their links.
+
+    A window's left ids and, above them, its right ids are packed as bytes, which are quicker to cut out
+    and look up than tuples; links are packed too.
+    """
 
     def __init__(self, left: list[bytes], right: list[bytes]):
-        self.tokens = left, right
-        self.lengths = [[len(t) for t in side] for side in self.tokens]
+        self.right = right
+        self.lengths = [[len(t) for t in side] for side in (left, right)]
         self.sizes = [np.array(side) for side in self.lengths]
-        self.spaced = [np.array([t[:1] == b" " for t in side]) for side in self.tokens]
+        self.spaced = [np.array([t[:1] == b" " for t in side]) for side in (left, right)]
 
-    def __missing__(self, window: tuple[tuple[int, ...], tuple[int, ...]]):
-        (a, b), (size_a, size_b) = window, self.lengths
+    def __missing__(self, window: bytes) -> tuple[str, bytes]:
+        size_a, size_b = self.lengths
+        ids = memoryview(window).cast("i").tolist()
+        n = len(size_a)
+        a, b = [x for x in ids if x < n], [x - n for x in ids if x >= n]
         groups, links, i, j, y, end_a, end_b = [], [], 0, 0, 0, 0, 0
         for x, token in enumerate(a, 1):
             end_a += size_a[token]
@@ -99,31 +106,35 @@ class Aligner(dict):
                 end_b += size_b[b[y]]
                 y += 1
             if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[i:x]))}|{','.join(map(str, b[j:y]))}" if x - i > 1 or y - j > 1 else f"{token}|{b[j]}")
+                one = x - i == y - j == 1
+                groups.append(f"{token}|{b[j]}" if one else f"{','.join(map(str, a[i:x]))}|{','.join(map(str, b[j:y]))}")
                 links.append(token * len(size_b) + b[y - 1])
                 i, j = x, y
         if len(self) >= REMEMBERED:
             self.clear()
-        self[window] = found = ";".join(groups), len(groups), links
+        self[window] = found = ";".join(groups), array("q", links).tobytes()
         return found
 
-    def align(self, text: bytes, a: list[int], b: list[int]) -> list | None:
-        """The windows of a text, or None if its tokens don't spell it."""
-        if any(b"".join(map(t.__getitem__, ids)) != text for t, ids in zip(self.tokens, (a, b))):
+    def align(self, text: bytes, a: np.ndarray, b: list[int]) -> list[tuple[str, bytes]] | None:
+        """The windows of a text that the ids in ``a`` spell, or None if those in ``b`` don't."""
+        if b"".join(map(self.right.__getitem__, b)) != text:
             return None
-        starts, at = [], []
-        for ids, size, spaced in zip((a, b), self.sizes, self.spaced):
-            ids = np.array(ids)
-            offsets = np.cumsum(size[ids]) - size[ids]
-            at.append(np.flatnonzero(spaced[ids]))
-            starts.append(offsets[at[-1]])
+        starts, at, ids = [], [], (a, np.array(b, np.int32))
+        for side, size, spaced in zip(ids, self.sizes, self.spaced):
+            sizes = size[side]
+            at.append(np.flatnonzero(spaced[side]))
+            starts.append((np.cumsum(sizes) - sizes)[at[-1]])
         _, i, j = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        i, j, a, b = at[0][i].tolist(), at[1][j].tolist(), tuple(a), tuple(b)
-        return [self[a[p:q], b[r:s]] for p, q, r, s in zip(i, [*i[1:], len(a)], j, [*j[1:], len(b)])]
+        i, j = np.append(at[0][i], len(a)), np.append(at[1][j], len(b))
+        windows = np.empty(len(a) + len(b), np.int32)
+        windows[np.arange(len(a)) + np.repeat(j[:-1], np.diff(i))] = ids[0]
+        windows[np.arange(len(b)) + np.repeat(i[1:], np.diff(j))] = ids[1] + len(self.sizes[0])
+        packed, cuts = windows.tobytes(), (4 * (i + j)).tolist()
+        return [self[packed[p:q]] for p, q in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
-def _loaded(left: bytes, right: bytes) -> tuple[Encode, Encode, Aligner]:
+def _loaded(left: bytes, right: bytes) -> tuple[Callable, Callable, Aligner]:
     """Both encoders and what is remembered of their alignment, once per worker."""
     (encode_a, tokens_a), (encode_b, tokens_b) = byte_level(left), pieces(right)
     return encode_a, encode_b, Aligner(tokens_a, tokens_b)
@@ -141,9 +152,10 @@ def _align(left, right):
             if windows is None:
                 yield _NONE
                 continue
-            links, times = np.unique(np.fromiter(chain.from_iterable(w[2] for w in windows), np.int64), return_counts=True)
+            every = np.frombuffer(b"".join([w[1] for w in windows]), np.int64)
+            links, times = np.unique(every, return_counts=True)
             digest = hashlib.sha256(";".join([w[0] for w in windows]).encode()).hexdigest()
-            yield len(a), len(b), sum(w[1] for w in windows), digest, links, times
+            yield len(a), len(b), len(every), digest, links, times
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -28,7 +28,7 @@ def expected(rows, files):
     (encode_a, bytes_a), (encode_b, bytes_b) = byte_level(Path(files[0]).read_bytes()), pieces(Path(files[1]).read_bytes())
     found, count = [], Counter()
     for i, text in rows:
-        a, b = (encode_a([" " + text])[0], encode_b([text])[0]) if text else ([], [])
+        a, b = (encode_a([" " + text])[0].tolist(), encode_b([text])[0]) if text else ([], [])
         if not text or any(b"".join(t[i] for i in ids) != b" " + text.encode() for t, ids in ((bytes_a, a), (bytes_b, b))):
             found.append((i, 0, 0, [], ""))
             continue
@@ -62,4 +62,4 @@ def test_fast_encoder_equals_the_tokenizer_file(files):
     plain = Tokenizer.from_file(files[0])
     plain.encode_special_tokens = True
     texts = [t for t in TEXTS if t] + [chr(c) + "x " + chr(c + 7) * 3 for c in range(1, 0xD000, 97)]
-    assert byte_level(Path(files[0]).read_bytes())[0](texts) == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in byte_level(Path(files[0]).read_bytes())[0](texts)] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
