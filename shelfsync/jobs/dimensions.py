@@ -17,6 +17,8 @@ from shelfsync.operators import checkpoints as ck
 from shelfsync.operators import entities as en
 from shelfsync.operators import snapshots as sn
 from shelfsync.operators import warehouses as wh
+from shelfsync.plans.run import run_warehouse_insert
+from shelfsync.session import new_run_dir
 from shelfsync.sources.tables import load, read_table
 
 ENTITY_TABLES = ("article", "warehouse")
@@ -175,15 +177,8 @@ def missing_warehouses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_dimension_insert(spark: SparkSession, root: str) -> DataFrame:
-    """Next warehouse dimension with the pending warehouses it lacked."""
-    return warehouse_dimension_insert_with_rejects(spark, root)[0]
-
-
-def warehouse_dimension_insert_with_rejects(spark: SparkSession, root: str):
-    """:func:`warehouse_dimension_insert` and the pending warehouses unknown everywhere."""
-    t = load(spark, root)
-    jobs = sn.pending_snapshots(t.stock, t.checkpoints)
-    return wh.dimension_insert(t.dim_warehouse, jobs, t.warehouse)
+    """Write the warehouse dimension with the pending warehouses it lacked, and rejects; returns the dimension."""
+    return run_warehouse_insert(spark, new_run_dir(spark, "warehouse-insert-tables"), root)[0]
 
 
 def warehouse_name_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shelfsync import schemas
 from shelfsync.operators import facts as fx
-from shelfsync.operators import stock as st
 from shelfsync.session import new_run_dir
 from shelfsync.sources.tables import load, read_table
 from shelfsync.streaming import changes as ch
@@ -42,29 +41,25 @@ def sync_trigger_union(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select(*feeds.TRIGGER_COLUMNS)
 
 
-def debounced_change_bursts(spark: SparkSession, root: str, gap: str = feeds.DEFAULT_GAP) -> DataFrame:
-    """Bursts of sync triggers per watcher, closed ones from the stream and the rest fired at the end."""
+def debounced_change_bursts(spark: SparkSession, root: str, gap: str = ch.DEFAULT_GAP) -> DataFrame:
+    """Bursts of sync triggers per watcher that have fired."""
     out, cp = _folders(spark, "bursts")
     ch.start_bursts(spark, root, out, cp, gap=gap).awaitTermination()
-    closed = spark.read.schema("watcher string, first_ts timestamp, fire_ts timestamp, change_count bigint").parquet(out)
-    triggers = feeds.sync_triggers(read_table(spark, root, "changes"))
-    return closed.unionByName(feeds.open_bursts(triggers, closed, gap))
+    return ch.read_bursts(spark, out, gap)
 
 
 def stock_request_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stamped items of every valid request, ingested as a stream."""
     out, cp = _folders(spark, "request-stream")
     rs.start_request_ingest(spark, root, out, cp).awaitTermination()
-    return spark.read.parquet(f"{out}/request_items").select(*rs.ITEM_COLUMNS)
+    return read_table(spark, out, "request_items")
 
 
 def stock_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stock collection after upserting the request stream into the stored state."""
     out, cp = _folders(spark, "stock-stream")
-    t = load(spark, root)
-    rs.start_stock_upsert(spark, root, out, cp, t.stock, t.stock_submissions).awaitTermination()
-    current = rs.current_stock(spark, out)
-    return current if current is not None else st.stock_upsert(t.stock, t.stock_submissions)
+    rs.start_stock_upsert(spark, root, out, cp).awaitTermination()
+    return read_table(spark, out, "stock")
 
 
 def continuous_stock_sync(spark: SparkSession, root: str) -> DataFrame:

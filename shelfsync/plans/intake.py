@@ -1,11 +1,10 @@
 """Taking in upload requests: rejects, the submission log and the stock collection.
 
-Bodies are parsed once, into a staged table from which both items and rejects are read.  Nothing is
-published before all is staged, and a publish that fails on the way is finished by the next run.
+Bodies are parsed once, into a staged table from which both items and rejects are read.  All results are
+published together, so a run that fails leaves all tables as they were.
 
-An item in the log names its request, so a request that was logged before adds nothing.  Where the
-log is a folder, only new files are added to it; a log that is a single file, or lies in another
-folder than the one written to, is written anew once.
+An item in the log names its request, so a request that was logged before adds nothing.  The log only
+gets new files; one that lies in another folder than the one written to is copied there once.
 """
 
 from __future__ import annotations
@@ -18,10 +17,11 @@ from pyspark.sql import functions as F
 from shelfsync import schemas
 from shelfsync.operators import stock as st
 from shelfsync.operators.keys import assign_ids, max_id
-from shelfsync.session import new_run_dir
 from shelfsync.sources import requests as rq
-from shelfsync.sources.store import NEW_SUBMISSIONS, SUBMISSIONS, can_append, finish_publishing, publish_run, stage
-from shelfsync.sources.tables import has_table, load, table_path
+from shelfsync.sources.store import Draft
+from shelfsync.sources.tables import Tables, has_table, load
+
+SUBMISSIONS = "stock_submissions"
 
 
 @dataclass
@@ -38,42 +38,46 @@ def log_rows(log: DataFrame, items: DataFrame) -> DataFrame:
     """
     # A request's items carry its receive time, so older parts of the log can't hold them.
     oldest = items.agg(F.unix_micros(F.min("snapshot_ts"))).first()[0]
-    logged = log.where((F.col("snapshot_ts") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))) & F.col("request_id").isNotNull())
+    recent = F.col("snapshot_ts").isNull() | (F.col("snapshot_ts") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+    logged = log.where(recent & F.col("request_id").isNotNull())
     new = items.join(logged.select("request_id").distinct(), "request_id", "left_anti")
     ordered = new.withColumn("_order", F.struct("snapshot_ts", "request_id", "seq"))
     return assign_ids(ordered, "_order", max_id(log, "seq"), "seq").select(*schemas.LOGGED_ITEMS.fieldNames())
 
 
+def add_to_log(out: Draft, t: Tables, items: DataFrame) -> None:
+    """Add the items of requests that the submission log lacks to it."""
+    at = t.root_of(SUBMISSIONS)
+    if not has_table(t.spark, t.roots[at], SUBMISSIONS, t.records[at]):
+        out.append(SUBMISSIONS, log_rows(t.spark.createDataFrame([], schemas.LOGGED_ITEMS), items))
+        return
+    log = t.read(SUBMISSIONS, schemas.LOGGED_ITEMS)
+    new = log_rows(log, items)
+    if t.roots[at].rstrip("/") == out.root:
+        out.append(SUBMISSIONS, new)
+    else:
+        out.write(SUBMISSIONS, log.unionByName(new))
+
+
 def run_intake(spark: SparkSession, out_root: str, *read_roots: str, upsert: bool = True) -> Intake:
     """Write ``request_rejects``, the submission log and, with ``upsert``, the stock collection."""
-    finish_publishing(spark, out_root)
-    t = load(spark, out_root, *read_roots)
-    staging = new_run_dir(spark, "intake")
-    parsed = stage(spark, rq.parse_requests(t.stock_requests), staging, "parsed")
-    rejects = stage(spark, rq.rejected(parsed), staging, "request_rejects")
-    items = stage(spark, rq.accepted(parsed), staging, "items")
-
-    roots = (out_root, *read_roots)
-    source = next((root for root in roots if has_table(spark, root, SUBMISSIONS)), roots[-1])
-    log = spark.read.schema(schemas.LOGGED_ITEMS).parquet(table_path(source, SUBMISSIONS))
-    new = stage(spark, log_rows(log, items), staging, NEW_SUBMISSIONS)
-    tables = ["request_rejects", NEW_SUBMISSIONS]
-    if not can_append(spark, out_root, SUBMISSIONS):
-        stage(spark, log.unionByName(new), staging, SUBMISSIONS)
-        tables = ["request_rejects", SUBMISSIONS]
-    stock = None
-    if upsert:
-        stock = stage(spark, st.stock_ingest(t.stock, t.stock_submissions, items), staging, "stock")
-        tables.append("stock")
-    publish_run(spark, out_root, staging, tables)
+    with Draft(spark, out_root, "intake") as out:
+        t = load(spark, out_root, *read_roots)
+        parsed = out.stage("parsed", rq.parse_requests(t.stock_requests))
+        rejects = out.write("request_rejects", rq.rejected(parsed))
+        items = out.stage("items", rq.accepted(parsed))
+        add_to_log(out, t, items)
+        stock = None
+        if upsert:
+            stock = out.write_stock(st.upsert(t.ranked_stock(), st.ranked_log(t.stock_submissions), st.ranked_requests(items), keep_rank=True))
+        out.publish()
     return Intake(items, rejects, stock)
 
 
 def run_stock_upsert(spark: SparkSession, out_root: str, *read_roots: str) -> DataFrame:
     """Write the stock collection with the submission log merged in, and return it."""
-    finish_publishing(spark, out_root)
-    t = load(spark, out_root, *read_roots)
-    staging = new_run_dir(spark, "stock-upsert")
-    stock = stage(spark, st.stock_upsert(t.stock, t.stock_submissions), staging, "stock")
-    publish_run(spark, out_root, staging, ["stock"])
+    with Draft(spark, out_root, "stock-upsert") as out:
+        t = load(spark, out_root, *read_roots)
+        stock = out.write_stock(st.upsert(t.ranked_stock(), st.ranked_log(t.stock_submissions), keep_rank=True))
+        out.publish()
     return stock

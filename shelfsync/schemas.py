@@ -77,6 +77,12 @@ RUN_COUNTS = _schema(("step", S), ("action", S), ("row_count", L))
 # Upload requests whose body cannot be read as stock items.
 REQUEST_REJECTS = _schema(("request_id", S), ("received_at", TS), ("reason", S))
 
+# Items of upload requests as a stream took them in; seq is the position in the request.
+REQUEST_ITEMS = _schema(("request_id", S), ("seq", L), *((f.name, f.dataType) for f in STOCK_SUBMISSIONS.fields[:5]))
+
+# Runs of sync triggers within a day, from which bursts are put together.
+TRIGGER_RUNS = _schema(("watcher", S), ("first_ts", TS), ("last_ts", TS), ("change_count", L), ("day", T.DateType()))
+
 TABLES = {
     "stock_requests": STOCK_REQUESTS,
     "stock_submissions": STOCK_SUBMISSIONS,
@@ -92,6 +98,8 @@ TABLES = {
     "rejects": REJECTS,
     "run_counts": RUN_COUNTS,
     "request_rejects": REQUEST_REJECTS,
+    "request_items": REQUEST_ITEMS,
+    "trigger_runs": TRIGGER_RUNS,
 }
 
 STOCK_KEY = ["warehouse_id", "article_id", "stock_batch"]

@@ -1,151 +1,193 @@
-"""Writing tables: staged copies, whole-table publishes and date-partitioned facts.
-
-Parquet tables cannot be updated in place, so every job computes a table's
-next state and publishes it.  A publish first writes the next state to a
-staging folder of the run (in the shared work folder) and then copies it to
-the table: the plan of the next state often reads the very table it
-replaces, and a staged copy is also a lineage cut, so a lost executor
-recomputes from the staged files rather than from the sources.
-
-A run that replaces several tables records them in ``publish_log`` before it
-touches the first and after it has written the last.  If it fails in between,
-the next run publishes the same staged tables again before it reads anything.
-
-The daily fact table is partitioned by ``stock_date``.  Only the dates that a
-run inserts, updates or zeroes are rewritten, with dynamic partition
-overwrite; the files of every other date are left alone.  Rows are written as the reconciling join left them,
-hash-partitioned on the fact key, so no extra shuffle groups a date (or a hot
-warehouse) into one task; a date is spread over several files instead.
+"""Writing tables: every run writes the next versions of its tables and publishes them together.
+
+A table is written once, straight to where it stays.  What a run doesn't touch is left where it lies:
+the fact table has a folder for each ``stock_date``, of which only changed ones are replaced; logs get
+new files; and the stock collection lies in hash buckets of its key, to which small files with the latest
+writes are added until a bucket has enough of them to be merged.
+
+One run at a time may write to a folder.  A run that finds that another has published meanwhile fails.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfsync import schemas
-from shelfsync.sources.tables import has_table, read_table, table_path
+from shelfsync.session import new_run_dir
+from shelfsync.sources.published import (RANKED_STOCK, VERSIONS, bucket_parts, file_system, ranked_stock, read_parts, read_record,
+                                         write_record)
+from shelfsync.sources.tables import has_table, read_table
 
 FACTS = "warehouse_stock"
-FACT_PARTITION = "stock_date"
-#: Staged facts of some dates only, which replace those dates in the fact table.
-TOUCHED_FACTS = "facts_touched"
-#: The submission log, and staged rows to be added to it.
-SUBMISSIONS = "stock_submissions"
-NEW_SUBMISSIONS = "submissions_added"
-PUBLISH_LOG = "publish_log"
-_LOG_SCHEMA = "run string, tables array<string>, done boolean"
+FACT_DATE = "stock_date"
+_FACTS_WITH_ACTION = T.StructType([*schemas.WAREHOUSE_STOCK.fields, T.StructField("action", T.StringType())])
+#: Files of one size class that are merged into one of the next, for logs and for buckets of stock.
+MERGE = 8
 
 
 def stage(spark: SparkSession, df: DataFrame, run_dir: str, name: str) -> DataFrame:
-    """Write ``df`` under the run folder and return it read back from there."""
+    """Write ``df`` under the run's work folder and return it read back from there."""
     path = f"{run_dir}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def publish(spark: SparkSession, staged: DataFrame, root: str, name: str) -> DataFrame:
-    """Replace table ``name`` under ``root`` by an already staged DataFrame."""
-    staged.write.mode("overwrite").parquet(table_path(root, name))
-    return read_table(spark, root, name)
-
-
-def publish_dates(spark: SparkSession, staged_touched: DataFrame, root: str) -> DataFrame:
-    """Replace the dates of the fact table that hold an insert, update or zero.
+class Draft:
+    """The next state of a folder's tables.  Nothing of it counts before :meth:`publish`.
 
-    ``staged_touched`` holds every fact row of each touched date (other
-    warehouses' rows included, because a date partition is replaced whole)
-    with an ``action`` column, which is kept in the files as a record of what
-    the last write did; reads under the declared schema leave it out.
+    Use it as a context manager: if the block fails, the files written so far are removed.
     """
-    changed = staged_touched.where(F.col("action") != "unchanged").select(FACT_PARTITION).distinct()
-    rows = staged_touched.join(changed, FACT_PARTITION, "left_semi")
-    writer = rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-    writer.partitionBy(FACT_PARTITION).parquet(table_path(root, FACTS))
-    return read_table(spark, root, FACTS)
-
-
-def append_submissions(spark: SparkSession, staged: DataFrame, root: str) -> None:
-    """Add staged rows to the submission log.  Rows are known by ``seq``, so doing it again adds none."""
-    least = staged.agg(F.min("seq")).first()[0]
-    if least is None:
-        return
-    stored = read_table(spark, root, SUBMISSIONS).where(F.col("seq") >= least).select("seq")
-    staged.join(stored, "seq", "left_anti").write.mode("append").parquet(table_path(root, SUBMISSIONS))
-
-
-def can_append(spark: SparkSession, root: str, name: str) -> bool:
-    """Whether table ``name`` under ``root`` is a folder with rows, to which files can be added."""
-    if not has_table(spark, root, name):
-        return False
-    files = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
-    first = files.select("_metadata.file_path").first()
-    return first is not None and not first["file_path"].endswith(f"/{name}.parquet")
 
-
-def has_dates(spark: SparkSession, root: str) -> bool:
-    """Whether the fact table under ``root`` has a folder for each date, so that dates can be replaced."""
-    if not has_table(spark, root, FACTS):
-        return False
-    files = spark.read.schema(schemas.TABLES[FACTS]).parquet(table_path(root, FACTS)).select("_metadata.file_path")
-    first = files.first()
-    return first is not None and f"/{FACT_PARTITION}=" in first["file_path"]
-
-
-def _log(spark: SparkSession, root: str, run_dir: str, tables: list[str], done: bool) -> None:
-    entry = spark.createDataFrame([(run_dir, tables, done)], _LOG_SCHEMA).coalesce(1)
-    entry.write.mode("append").parquet(table_path(root, PUBLISH_LOG))
-
-
-def _publish_staged(spark: SparkSession, root: str, run_dir: str, tables: list[str]) -> None:
-    for name in tables:
-        staged = spark.read.parquet(f"{run_dir}/{name}")
-        if name == TOUCHED_FACTS:
-            publish_dates(spark, staged, root)
-        elif name == NEW_SUBMISSIONS:
-            append_submissions(spark, staged, root)
-        elif name == FACTS:
-            adopt_facts(spark, staged, root)
+    def __init__(self, spark: SparkSession, root: str, job: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.work = new_run_dir(spark, job)
+        self.version = f"version={self.work.rsplit('/', 1)[1]}"
+        self.record = read_record(spark, root)
+        self.tables = dict(self.record["tables"])
+        self.streams, self.buckets = dict(self.record["streams"]), self.record["buckets"]
+        self.made: list[str] = []
+
+    def __enter__(self) -> Draft:
+        return self
+
+    def __exit__(self, failure, *_) -> None:
+        # If the record has moved on, this draft may be in force although publishing it failed.
+        if failure and read_record(self.spark, self.root)["number"] == self.record["number"]:
+            for path in self.made:
+                fs, at = file_system(self.spark, path)
+                fs.delete(at, True)
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """An intermediate result, written once for all steps that read it."""
+        return stage(self.spark, df, self.work, name)
+
+    def _write(self, name: str, df: DataFrame, by: str | None = None, suffix: str = "") -> list[str]:
+        """Write files of table ``name``; returns their folder, or one for each value of ``by``."""
+        part = self.version + suffix
+        path = f"{self.root}/{VERSIONS}/{name}/{part}"
+        self.made.append(path)
+        writer = df.write.partitionBy(by) if by else df.write
+        writer.parquet(path)
+        if not by:
+            return [part]
+        fs, at = file_system(self.spark, path)
+        return sorted(f"{part}/{f.getPath().getName()}" for f in fs.listStatus(at) if f.isDirectory())
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace table ``name``; returns what was written, with columns that later reads leave out."""
+        self.tables[name] = self._write(name, df)
+        return self.spark.read.parquet(self.made[-1])
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to table ``name``, and merge small files so that their number grows with the logarithm of appends."""
+        parts = list(self.tables.get(name, []))
+        if not parts and has_table(self.spark, self.root, name):
+            parts = [f"/{name}.parquet"]
+        new = self._write(name, df, suffix="-0")
+        added = self.spark.read.parquet(self.made[-1])
+        if added.isEmpty() and parts:
+            return added
+        parts += new
+        level = 0
+        while len(parts) > MERGE and all(p.endswith(f"-{level}") for p in parts[-MERGE:]):
+            merged = self.spark.read.option("mergeSchema", True).parquet(*(f"{self.root}/{VERSIONS}/{name}/{p}" for p in parts[-MERGE:]))
+            level += 1
+            parts[-MERGE:] = self._write(name, merged, suffix=f"-{level}")
+        self.tables[name] = parts
+        return added
+
+    def replace(self, name: str, df: DataFrame, by: str) -> None:
+        """Replace the parts of table ``name`` that have a value of ``by`` in ``df``, and leave the others."""
+        new = self._write(name, df, by)
+        values = {p.rsplit("/", 1)[1] for p in new}
+        self.tables[name] = [p for p in self.tables.get(name, []) if p.rsplit("/", 1)[1] not in values] + new
+
+    def write_facts(self, touched: DataFrame, rest: DataFrame) -> DataFrame:
+        """Replace the dates of the fact table that hold a change; returns all touched ones, with ``action``.
+
+        ``touched`` has every fact of its dates, ``rest`` those of all others.  The latter are only
+        written if this folder has no published facts yet.
+        """
+        new = self._write(FACTS, touched, FACT_DATE)
+        written = self.spark.read.schema(_FACTS_WITH_ACTION).parquet(self.made[-1])
+        if FACTS in self.tables:
+            changed = written.where(F.col("action") != "unchanged").select(F.col(FACT_DATE).cast("string")).distinct().collect()
+            changed = {f"{FACT_DATE}={r[0] or '__HIVE_DEFAULT_PARTITION__'}" for r in changed}
+            new = [p for p in new if p.rsplit("/", 1)[1] in changed]
+            self.tables[FACTS] = [p for p in self.tables[FACTS] if p.rsplit("/", 1)[1] not in changed] + new
         else:
-            publish(spark, staged, root, name)
-    _log(spark, root, run_dir, tables, done=True)
+            self.tables[FACTS] = new + self._write(FACTS, rest.hint("rebalance", FACT_DATE), FACT_DATE, suffix="-rest")
+        return written
+
+    def _in_buckets(self, rows: DataFrame, suffix: str = "") -> list[str]:
+        bucket = F.pmod(F.hash(*schemas.STOCK_KEY), F.lit(self.buckets))
+        return self._write("stock", rows.withColumn("bucket", bucket).hint("rebalance", "bucket"), "bucket", suffix)
+
+    def write_stock(self, ranked: DataFrame) -> DataFrame:
+        """Replace the stock collection, given with the rank of each write."""
+        self.buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.tables["stock"] = self._in_buckets(ranked)
+        return read_parts(self.spark, self.root, "stock", self.tables["stock"], RANKED_STOCK).select(*schemas.STOCK.fieldNames())
+
+    def add_stock(self, writes: DataFrame) -> None:
+        """Add ranked writes to the buckets of their keys; buckets with many added files are merged."""
+        buckets = bucket_parts(self.tables["stock"] + self._in_buckets(writes))
+        full = {name: parts for name, parts in buckets.items() if len(parts) > MERGE}
+        if full:
+            merged = ranked_stock(self.spark, self.root, [p for parts in full.values() for p in parts])
+            buckets |= bucket_parts(self._in_buckets(merged, suffix="-merged"))
+        self.tables["stock"] = [p for parts in buckets.values() for p in parts]
+
+    def publish(self) -> None:
+        """Put all tables of this draft in force at once."""
+        if read_record(self.spark, self.root)["number"] != self.record["number"]:
+            raise RuntimeError(f"another run has published to {self.root} meanwhile")
+        write_record(self.spark, self.root, {"number": self.record["number"], "tables": self.tables, "buckets": self.buckets, "streams": self.streams})
+
+
+class Retired:
+    """Removes files that a long-running job wrote itself and has replaced since.
+
+    They stay for ``keep_s`` seconds after they were replaced, so that reads under way can end.
+    """
 
+    def __init__(self, keep_s: float = 3600):
+        self.keep_s, self.made, self.since = keep_s, set(), {}
 
-def publish_run(spark: SparkSession, root: str, run_dir: str, tables: list[str]) -> None:
-    """Publish staged tables in the given order, so that a failure on the way can be made good."""
-    _log(spark, root, run_dir, tables, done=False)
-    _publish_staged(spark, root, run_dir, tables)
+    def sweep(self, draft: Draft) -> None:
+        """Call it after ``draft`` was published."""
+        self.made |= set(draft.made)
+        used = {f"{draft.root}/{VERSIONS}/{name}/{part.split('/')[0]}" for name, parts in draft.tables.items() for part in parts}
+        now = time.monotonic()
+        self.since = {path: self.since.get(path, now) for path in self.made - used}
+        for path in [p for p, since in self.since.items() if now - since >= self.keep_s]:
+            fs, at = file_system(draft.spark, path)
+            fs.delete(at, True)
+            self.made.discard(path)
 
 
-def finish_publishing(spark: SparkSession, root: str) -> None:
-    """Publish again what an earlier run staged but didn't finish publishing.
+def unused_files(spark: SparkSession, root: str) -> list[str]:
+    """Folders of versions that no table of ``root`` uses any more, for a clean-up job to remove.
 
-    Call it before reading the tables under ``root``.  One run at a time may write there.
+    A run that is under way, or a reader that started before the last publish, may still need them.
     """
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(table_path(root, PUBLISH_LOG))
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return
-    runs = log.groupBy("run").agg(F.first("tables").alias("tables"), F.max("done").alias("done"))
-    for run in runs.where("not done").collect():
-        _publish_staged(spark, root, run["run"], run["tables"])
+    tables = read_record(spark, root)["tables"]
+    fs, at = file_system(spark, f"{root.rstrip('/')}/{VERSIONS}")
+    if not fs.exists(at):
+        return []
+    used = {f"{name}/{part.split('/')[0]}" for name, parts in tables.items() for part in parts}
+    found = [f.getPath() for table in fs.listStatus(at) if table.isDirectory() for f in fs.listStatus(table.getPath())]
+    return sorted(p.toString() for p in found if f"{p.getParent().getName()}/{p.getName()}" not in used)
 
 
 def adopt_facts(spark: SparkSession, facts: DataFrame, root: str) -> DataFrame:
-    """Lay out a whole fact table as the date-partitioned table under ``root``.
-
-    The fact table holds one row per key, and the publishes that follow keep
-    it so; the layout is a plain rewrite with no shuffle.
-    """
-    cols = [c.name for c in schemas.WAREHOUSE_STOCK.fields]
-    (
-        facts.select(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(FACT_PARTITION)
-        .parquet(table_path(root, "warehouse_stock"))
-    )
-    return read_table(spark, root, "warehouse_stock")
+    """Publish a whole fact table under ``root``, with a folder for each date."""
+    with Draft(spark, root, "adopt-facts") as out:
+        out.tables.pop(FACTS, None)
+        out.write_facts(facts.where(F.lit(False)).withColumn("action", F.lit("")), facts.select(*schemas.WAREHOUSE_STOCK.fieldNames()))
+        out.publish()
+    return read_table(spark, root, FACTS)

@@ -1,4 +1,4 @@
-"""Change feed: subscribe, select sync triggers and debounce them into bursts.
+"""Change feed: subscribe and select sync triggers.
 
 The feed is a table of change records (``changes``) read as a stream under
 its declared schema.  A change record may be delivered more than once; rows
@@ -10,7 +10,7 @@ time, for feeds whose redeliveries are known to arrive within it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync import schemas
@@ -20,7 +20,6 @@ SUBSCRIBED = ("Stock", "Article", "Processing")
 ALWAYS_TRIGGER = ("Stock", "Article")
 CHECKPOINT_COLLECTION = "Processing"
 DELETE = "delete"
-DEFAULT_GAP = "5 seconds"
 
 FEED_COLUMNS = [f.name for f in schemas.CHANGES.fields]
 TRIGGER_COLUMNS = ["event_id", "watcher", "collection", "operation_type", "event_ts"]
@@ -67,82 +66,3 @@ def is_trigger() -> F.Column:
 def sync_triggers(changes: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Events that should start a sync, each once."""
     return distinct_events(changes.where(is_trigger()), redelivery_horizon).select(*TRIGGER_COLUMNS)
-
-
-_UNIT_MICROS = {
-    "microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
-    "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000,
-}
-
-
-def gap_micros(gap: str) -> int:
-    """Microseconds of a gap written as '<n> <unit>', e.g. '5 seconds'."""
-    amount, unit = gap.split()
-    return int(float(amount) * _UNIT_MICROS[unit.lower().rstrip("s")])
-
-
-def _just_under(gap: str) -> str:
-    """The gap less one microsecond.
-
-    A session window joins an event that starts exactly at the session's
-    end; the burst rule starts a new burst for a trigger exactly one gap
-    after the previous one, so sessions use a gap one microsecond shorter.
-    """
-    return f"{gap_micros(gap) - 1} microseconds"
-
-
-def debounced_bursts(triggers: DataFrame, gap: str = DEFAULT_GAP, lateness: str | None = "1 day") -> DataFrame:
-    """Group triggers into bursts per watcher; each fires one gap after its last trigger.
-
-    A streaming session-window aggregation: ``lateness`` is how far behind
-    the newest event time a trigger may arrive and still count; a burst is
-    emitted (append mode) once the watermark passes its firing time, so state
-    holds only the bursts still open.  Pass ``lateness=None`` when the
-    triggers already carry a watermark on ``event_ts``.
-    """
-    session = F.session_window("event_ts", _just_under(gap))
-    if lateness is not None:
-        triggers = triggers.withWatermark("event_ts", lateness)
-    return (
-        triggers
-        .groupBy("watcher", session.alias("burst"))
-        .agg(F.count(F.lit(1)).alias("change_count"))
-        .select(
-            "watcher",
-            F.col("burst.start").alias("first_ts"),
-            (F.col("burst.end") + F.expr("INTERVAL 1 microsecond")).alias("fire_ts"),
-            "change_count",
-        )
-    )
-
-
-def bursts_of(triggers: DataFrame, gap: str = DEFAULT_GAP) -> DataFrame:
-    """The same bursts computed over a static set of triggers.
-
-    Used to fire the bursts still open when a stream stops: it numbers the
-    triggers of each watcher by the gaps that start a burst.
-    """
-    w = Window.partitionBy("watcher").orderBy("event_ts", "event_id")
-    gap_col = F.expr(f"INTERVAL {gap}")
-    starts = F.coalesce(F.col("event_ts") >= F.lag("event_ts").over(w) + gap_col, F.lit(True))
-    numbered = triggers.withColumn("_start", starts.cast("int")).withColumn(
-        "_burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return numbered.groupBy("watcher", "_burst").agg(
-        F.min("event_ts").alias("first_ts"),
-        (F.max("event_ts") + gap_col).alias("fire_ts"),
-        F.count(F.lit(1)).alias("change_count"),
-    ).drop("_burst")
-
-
-def open_bursts(triggers: DataFrame, closed: DataFrame, gap: str = DEFAULT_GAP) -> DataFrame:
-    """Bursts of the triggers after each watcher's last closed burst.
-
-    When a stream stops, these are the bursts whose firing time the
-    watermark has not passed yet; firing them completes the result.
-    """
-    last = closed.groupBy("watcher").agg(F.max("fire_ts").alias("_last_fire"))
-    tail = triggers.join(last, "watcher", "left").where(
-        F.col("_last_fire").isNull() | (F.col("event_ts") >= F.col("_last_fire"))
-    )
-    return bursts_of(tail.drop("_last_fire"), gap)

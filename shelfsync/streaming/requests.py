@@ -5,28 +5,30 @@ by ``request_id`` in the state store, so a retried request that shows up in a
 later micro-batch is not taken again.  Each micro-batch is then handled by a
 batch job (``foreachBatch``):
 
-* rejected requests go to the quarantine table ``request_rejects``;
-* stamped items are appended to the request log ``request_items``;
-* for the upsert, the next stock collection is written as a new version.
-
-Every write of micro-batch ``n`` goes to a folder named after ``n`` and
-overwrites it, so a micro-batch replayed after a failure rewrites the same
-files instead of adding a second copy: together with the stream checkpoint
-this makes the output exactly-once across stops and restarts.
+* rejected requests are added to the quarantine table ``request_rejects``;
+* stamped items are added to ``request_items`` and to the submission log;
+* for the upsert, the items are added to the buckets of the stock collection
+  that hold their keys; no other bucket is read or written.
+
+All of this is published at once, together with the number of the micro-batch.
+One that is replayed after a failure is known by it, so no item is lost or
+taken twice.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.operators import stock as st
+from shelfsync.plans.intake import add_to_log
 from shelfsync.sources import requests as rq
+from shelfsync.sources.store import Draft, Retired
+from shelfsync.sources.tables import Tables, has_table, load
 from shelfsync.streaming.feeds import read_stream
 
-BATCH_COLUMN = "batch_id"
 ITEM_COLUMNS = ["request_id", "seq", "warehouse_id", "article_id", "stock_batch", "qty", "snapshot_ts"]
-STOCK_COLUMNS = ["warehouse_id", "article_id", "stock_batch", "qty", "snapshot_ts"]
 
 
 def request_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,39 +39,39 @@ def request_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     return read_stream(spark, root, "stock_requests", max_files_per_trigger).dropDuplicates(["request_id"])
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}={batch_id}")
-
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id of the stream that a checkpoint folder belongs to."""
+    return json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
 
-def _ingest_batch(requests: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
-    """Quarantine rejects and log the stamped items of one micro-batch; return the items."""
-    requests = requests.persist()
-    _write_batch(rq.request_rejects(requests), f"{out_dir}/request_rejects", batch_id)
-    _write_batch(rq.stamped_items(requests).select(*ITEM_COLUMNS), f"{out_dir}/request_items", batch_id)
-    requests.unpersist()
-    return requests.sparkSession.read.parquet(f"{out_dir}/request_items/{BATCH_COLUMN}={batch_id}")
 
+def take_in(out: Draft, t: Tables, requests: DataFrame, upsert: bool) -> None:
+    """Add one micro-batch of requests to the rejects, items, log and, with ``upsert``, stock of a draft."""
+    parsed = out.stage("parsed", rq.parse_requests(requests))
+    out.append("request_rejects", rq.rejected(parsed))
+    items = out.append("request_items", rq.accepted(parsed).select(*ITEM_COLUMNS))
+    add_to_log(out, t, items)
+    if upsert and "stock" in out.tables:
+        out.add_stock(st.ranked_requests(items))
+    elif upsert:
+        logged = [st.ranked_log(t.stock_submissions)] if has_table(t.spark, t.roots[-1], "stock_submissions") else []
+        out.write_stock(st.upsert(t.ranked_stock(), *logged, st.ranked_requests(items), keep_rank=True))
 
-def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Every micro-batch written under ``folder``, without the batch column."""
-    return spark.read.parquet(folder).drop(BATCH_COLUMN)
 
+def _start(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str, upsert: bool, available_now: bool,
+           processing_time: str | None, max_files_per_trigger: int | None):
+    retired = Retired()
 
-def start_request_ingest(
-    spark: SparkSession,
-    root: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
-):
-    """Start the continuous ingest; returns the StreamingQuery.
-
-    Writes ``request_rejects`` and ``request_items`` under ``out_dir``.
-    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _ingest_batch(batch, out_dir, batch_id)
+        stream = stream_id(spark, checkpoint_dir)
+        with Draft(spark, out_dir, "request-batch") as out:
+            # Read once and in full, as the stream only then keeps which requests it has seen.
+            requests = out.stage("requests", batch)
+            if out.streams.get(stream, -1) >= batch_id:
+                return
+            take_in(out, load(spark, out_dir, root), requests, upsert)
+            out.streams[stream] = batch_id
+            out.publish()
+        retired.sweep(out)
 
     writer = (
         request_stream(spark, root, max_files_per_trigger)
@@ -82,66 +84,20 @@ def start_request_ingest(
     return writer.start()
 
 
-def _latest_version(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    """The newest stock version written by a micro-batch before ``before``.
+def start_request_ingest(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+                         processing_time: str | None = None, max_files_per_trigger: int | None = None):
+    """Start the continuous ingest; returns the StreamingQuery.
 
-    Versions are found from the file listing alone; no data file is read.
-    """
-    try:
-        files = spark.read.parquet(folder).inputFiles()
-    except AnalysisException:
-        return None
-    marker = f"/{BATCH_COLUMN}="
-    ids = {int(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f}
-    older = [i for i in ids if i < before]
-    if not older:
-        return None
-    return spark.read.parquet(f"{folder}/{BATCH_COLUMN}={max(older)}")
-
-
-def start_stock_upsert(
-    spark: SparkSession,
-    root: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    stock: DataFrame,
-    submissions: DataFrame,
-    available_now: bool = True,
-    processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
-):
-    """Start the continuous upsert of requests into the stock collection.
-
-    The first micro-batch starts from ``stock`` merged with ``submissions``;
-    each micro-batch writes the next collection, with the rank of every
-    row's winning write, as version ``stock_versions/batch_id=<n>``.  Keeping
-    the rank makes the result independent of how requests fall into
-    micro-batches.
+    Publishes ``request_rejects``, ``request_items`` and the submission log under ``out_dir``.
     """
-    versions = f"{out_dir}/stock_versions"
+    return _start(spark, root, out_dir, checkpoint_dir, False, available_now, processing_time, max_files_per_trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        items = _ingest_batch(batch, out_dir, batch_id)
-        previous = _latest_version(spark, versions, batch_id)
-        if previous is None:
-            base = [st.ranked_stored(stock), st.ranked_log(submissions)]
-        else:
-            base = [st.ranked_stored(previous)]
-        nxt = st.upsert(*base, st.ranked_requests(items), keep_rank=True)
-        _write_batch(nxt, versions, batch_id)
 
-    writer = (
-        request_stream(spark, root, max_files_per_trigger)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
-        availableNow=available_now
-    )
-    return writer.start()
+def start_stock_upsert(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+                       processing_time: str | None = None, max_files_per_trigger: int | None = None):
+    """Start the continuous upsert of requests into the stock collection under ``out_dir``.
 
-
-def current_stock(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The newest stock version written by :func:`start_stock_upsert`."""
-    latest = _latest_version(spark, f"{out_dir}/stock_versions", before=2**62)
-    return None if latest is None else latest.select(*STOCK_COLUMNS)
+    If that folder has none, it starts from the stock and the submission log under ``root``.  Rows keep
+    the rank of their winning write, so the result doesn't depend on how requests fall into micro-batches.
+    """
+    return _start(spark, root, out_dir, checkpoint_dir, True, available_now, processing_time, max_files_per_trigger)

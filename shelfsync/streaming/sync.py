@@ -5,9 +5,9 @@ upload requests.  Its micro-batches are the debounce: every trigger and
 request that arrives within one trigger interval (five seconds by default)
 lands in the same micro-batch, and each micro-batch runs at most one whole
 sync, after ingesting the batch's requests into the stock collection.  A
-single query runs one micro-batch at a time, so syncs never overlap; a
-micro-batch that fails is replayed on restart, and because every sync step
-is recomputed from the tables (checkpoints written last), a replay is safe.
+single query runs one micro-batch at a time, so syncs never overlap.  Both
+the intake and the sync publish their tables at once, so a micro-batch that
+fails leaves them as they were before either, and is replayed on restart.
 """
 
 from __future__ import annotations
@@ -16,46 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.operators import stock as st
-from shelfsync.plans.run import run_inventory_sync
-from shelfsync.session import new_run_dir
-from shelfsync.sources import requests as rq
-from shelfsync.sources.store import publish, stage
-from shelfsync.sources.tables import has_table, load, table_path
+from shelfsync.plans.run import SyncRun, run_inventory_sync
+from shelfsync.sources.store import Draft, Retired
+from shelfsync.sources.tables import load
 from shelfsync.streaming import feeds
-from shelfsync.streaming.requests import request_stream
+from shelfsync.streaming.requests import request_stream, stream_id, take_in
 
 REQUEST, CHANGE = "request", "change"
 
 
-def _ranked_stock(spark: SparkSession, tables_root: str) -> DataFrame:
-    """The stock collection with the rank of each row's winning write."""
-    return spark.read.parquet(table_path(tables_root, "stock"))
-
-
-def catch_up(spark: SparkSession, tables_root: str, *read_roots: str):
+def catch_up(spark: SparkSession, tables_root: str, *read_roots: str) -> SyncRun:
     """Merge the submission log into stock, then run one whole sync."""
-    t = load(spark, tables_root, *read_roots)
-    run_dir = new_run_dir(spark, "catch-up")
-    current = _ranked_stock(spark, tables_root) if has_table(spark, tables_root, "stock") else t.stock
-    merged = st.upsert(st.ranked_stored(current), st.ranked_log(t.stock_submissions), keep_rank=True)
-    publish(spark, stage(spark, merged, run_dir, "stock"), tables_root, "stock")
+    with Draft(spark, tables_root, "catch-up") as out:
+        t = load(spark, tables_root, *read_roots)
+        out.write_stock(st.upsert(t.ranked_stock(), st.ranked_log(t.stock_submissions), keep_rank=True))
+        out.publish()
     return run_inventory_sync(spark, tables_root, *read_roots)
 
 
-def ingest_batch(spark: SparkSession, requests: DataFrame, tables_root: str, batch_id: int) -> None:
-    """Quarantine the batch's bad requests and upsert its items into stock.
-
-    Quarantined requests go to ``request_rejects/batch_id=<n>``, overwritten
-    when the micro-batch is replayed.
-    """
-    run_dir = new_run_dir(spark, "request-batch")
-    rejects = rq.request_rejects(requests)
-    rejects.write.mode("overwrite").parquet(f"{table_path(tables_root, 'request_rejects')}/batch_id={batch_id}")
-    items = stage(spark, rq.stamped_items(requests), run_dir, "items")
-    nxt = st.upsert(st.ranked_stored(_ranked_stock(spark, tables_root)), st.ranked_requests(items), keep_rank=True)
-    publish(spark, stage(spark, nxt, run_dir, "stock"), tables_root, "stock")
-
-
 def work_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Sync triggers and new requests in one stream, tagged by kind."""
     triggers = feeds.sync_triggers(feeds.read_stream(spark, root, "changes", max_files_per_trigger)).select(
@@ -87,15 +65,23 @@ def start_continuous_sync(
     and stops, which suits scheduled runs.
     """
     catch_up(spark, tables_root, root)
+    retired = Retired()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        requests = batch.where(F.col("kind") == REQUEST).drop("kind")
-        if not requests.isEmpty():
-            ingest_batch(spark, requests, tables_root, batch_id)
-        if not batch.isEmpty():
-            run_inventory_sync(spark, tables_root, root)
-        batch.unpersist()
+        stream = stream_id(spark, checkpoint_dir)
+        with Draft(spark, tables_root, "request-batch") as out:
+            # Read once and in full, as the stream only then keeps what it has seen.
+            work = out.stage("work", batch)
+            if work.isEmpty():
+                return
+            requests = work.where(F.col("kind") == REQUEST).drop("kind")
+            # A micro-batch whose sync failed is replayed, but its requests are in already.
+            if out.streams.get(stream, -1) < batch_id and not requests.isEmpty():
+                take_in(out, load(spark, tables_root, root), requests, upsert=True)
+                out.streams[stream] = batch_id
+                out.publish()
+        retired.sweep(out)
+        retired.sweep(run_inventory_sync(spark, tables_root, root).draft)
 
     writer = work_stream(spark, root, max_files_per_trigger).writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir

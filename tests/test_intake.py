@@ -64,23 +64,32 @@ def test_log_in_another_folder_stays_and_is_copied(spark, folder, tmp_path_facto
     assert log(spark, out) == ALL and log(spark, folder) == ALL[:2]
 
 
-@pytest.mark.parametrize("after", [False, True])
-def test_interrupted_append_is_finished_once(spark, folder, monkeypatch, after):
-    real = store.append_submissions
+@pytest.mark.parametrize("failing", ["request_rejects", "stock_submissions", "stock"])
+def test_intake_that_fails_leaves_log_and_stock_as_before(spark, folder, monkeypatch, failing):
+    real = store.Draft._write
 
-    def failing(*args):
-        if after:
-            real(*args)
-        raise RuntimeError("injected failure")
+    def write(self, name, *args, **kw):
+        parts = real(self, name, *args, **kw)
+        if name == failing:
+            raise RuntimeError("injected failure")
+        return parts
 
-    monkeypatch.setattr(store, "append_submissions", failing)
+    monkeypatch.setattr(store.Draft, "_write", write)
     with pytest.raises(RuntimeError, match="injected"):
         run_intake(spark, folder)
-    monkeypatch.setattr(store, "append_submissions", real)
+    assert log(spark, folder) == ALL[:2] and read_table(spark, folder, "stock").count() == 1
+    monkeypatch.undo()
     run_intake(spark, folder)
     assert log(spark, folder) == ALL
 
 
+def test_request_without_receive_time_is_logged_once(spark, folder):
+    write(spark, folder, "stock_requests", [("r9", None, item("a9"))])
+    for _ in range(3):
+        run_intake(spark, folder)
+    assert log(spark, folder) == [*ALL[:2], (8, "a9")]
+
+
 def test_log_that_is_one_file_gets_a_folder(spark, data_dir, tmp_path):
     import shutil
 

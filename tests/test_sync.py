@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -14,6 +15,7 @@ from shelfsync.jobs import sync
 from shelfsync.plans.export import export
 from shelfsync.plans.run import publish_daily_stock, run_inventory_sync
 from shelfsync.plans.sync import inventory_sync
+from shelfsync.sources import published, store
 from shelfsync.sources.store import adopt_facts
 from shelfsync.sources.tables import load, read_table
 
@@ -37,9 +39,9 @@ def test_second_sync_changes_nothing(spark, data_dir, scratch):
 def test_checkpoints_are_written_last(spark, data_dir, scratch):
     run_inventory_sync(spark, scratch, str(data_dir / "sf0.001"))
     root = Path(scratch)
-    last_data = max(max(_files(root / f"{t}.parquet").values())
+    last_data = max(max(_files(root / "versions" / t).values())
                     for t in ("dim_article", "dim_warehouse", "warehouse_stock", "rejects", "run_counts"))
-    assert min(_files(root / "checkpoints.parquet").values()) >= last_data
+    assert min(_files(root / "versions" / "checkpoints").values()) >= last_data
 
 
 def test_sync_keeps_keys_unique_and_ids_stable(spark, data_dir, scratch):
@@ -58,15 +60,15 @@ def test_sync_keeps_keys_unique_and_ids_stable(spark, data_dir, scratch):
 def test_publish_rewrites_only_changed_dates(spark, data_dir, scratch):
     src = str(data_dir / "sf0.001")
     adopt_facts(spark, read_table(spark, src, "warehouse_stock"), scratch)
-    table = Path(scratch) / "warehouse_stock.parquet"
-    before = {p.parent.name: p for p in table.rglob("*.parquet")}
-    mtimes = _files(table)
+    before = set(read_table(spark, scratch, "warehouse_stock").inputFiles())
+    rows = {tuple(r) for r in read_table(spark, scratch, "warehouse_stock").collect()}
     published = publish_daily_stock(spark, scratch, src)
     assert published.count() == published.dropDuplicates(schemas.FACT_KEY).count()
-    after = _files(table)
-    kept = [f for f in mtimes if f in after and after[f] == mtimes[f]]
-    assert kept, "no date was left alone"
-    assert len(kept) < len(mtimes) or not before
+    after = set(published.inputFiles())
+    assert before & after, "no date was left alone"
+    date = lambda path: re.search("stock_date=([^/]+)", path)[1]
+    changed = {str(r[0]) for r in {tuple(r) for r in published.collect()} ^ rows}
+    assert {date(f) for f in after - before} == changed and not changed & {date(f) for f in before & after}
 
 
 def test_sync_plans_have_no_python_udf_or_cartesian_product(spark, data_dir):
@@ -102,23 +104,48 @@ def test_request_to_fact_sync_ingests_before_syncing(spark, data_dir):
     assert report.count() == report.dropDuplicates(["stock_date", "warehouse_id", "article_id"]).count()
 
 
-def test_failed_run_leaves_tables_as_before(spark, data_dir, scratch, monkeypatch):
-    import shelfsync.plans.run as run
+WRITTEN = ("dim_article", "dim_warehouse", "warehouse_stock", "rejects", "run_counts", "checkpoints")
+
+
+def _contents(spark, root) -> dict:
+    return {name: Counter(map(str, read_table(spark, root, name).collect())) for name in WRITTEN}
 
-    src = str(data_dir / "sf0.001")
-    run_inventory_sync(spark, scratch, src)
-    before = _files(Path(scratch))
-    real_stage = run.stage
 
-    def failing_stage(spark_, df, run_dir, name):
-        if name == "facts_touched":
+@pytest.mark.parametrize("failing", [*WRITTEN, "record"])
+def test_run_that_fails_in_any_write_leaves_all_tables_as_before(spark, data_dir, scratch, monkeypatch, failing):
+    """The source has a new article and an empty set of checkpoints, so every table would change."""
+    src = str(data_dir / "sf0.001")
+    for name in WRITTEN[:3]:
+        shutil.copyfile(f"{src}/{name}.parquet", f"{scratch}/{name}.parquet")
+    with store.Draft(spark, scratch, "made-up") as out:
+        for name in ("rejects", "run_counts", "checkpoints"):
+            out.write(name, spark.createDataFrame([], schemas.TABLES[name]))
+        out.publish()
+    before, files = _contents(spark, scratch), _files(Path(scratch))
+    real = store.Draft._write
+
+    def write(self, name, *args, **kw):
+        parts = real(self, name, *args, **kw)
+        if name == failing:
             raise RuntimeError("injected failure")
-        return real_stage(spark_, df, run_dir, name)
+        return parts
+
+    def write_half(spark_, root, record):
+        path = Path(published._copies(root)[(record["number"] + 1) % 2])
+        path.write_text('{"number": 99, "tables": {')
+        raise RuntimeError("injected failure")
 
-    monkeypatch.setattr(run, "stage", failing_stage)
+    monkeypatch.setattr(store.Draft, "_write", write)
+    if failing == "record":
+        monkeypatch.setattr(store, "write_record", write_half)
     with pytest.raises(RuntimeError, match="injected"):
         run_inventory_sync(spark, scratch, src)
-    assert _files(Path(scratch)) == before
+    assert _contents(spark, scratch) == before
+    assert _files(Path(scratch)) == files
+    monkeypatch.undo()
+    run_inventory_sync(spark, scratch, src)
+    after = _contents(spark, scratch)
+    assert all(after[name] != before[name] for name in WRITTEN)
 
 
 def test_run_history_second_run_only_retries_rejected(spark, data_dir):
@@ -131,41 +158,6 @@ def test_run_history_second_run_only_retries_rejected(spark, data_dir):
     assert sum(v for (run, step, _), v in history.items() if run == 2 and step == "facts") == 0
 
 
-def test_publish_interrupted_after_each_table_is_finished_later(spark, data_dir, tmp_path, monkeypatch):
-    from shelfsync.sources import store
-
-    src, clean, broken = str(data_dir / "sf0.001"), str(tmp_path / "clean"), str(tmp_path / "broken")
-    run_inventory_sync(spark, clean, src)
-    real_publish, stops = store.publish, iter(range(1, 6))
-
-    def stop_after(count: int):
-        done = []
-
-        def publish(*args):
-            real_publish(*args)
-            done.append(args)
-            if len(done) == count:
-                raise RuntimeError("injected failure")
-
-        monkeypatch.setattr(store, "publish", publish)
-
-    stop_after(next(stops))
-    with pytest.raises(RuntimeError, match="injected"):
-        run_inventory_sync(spark, broken, src)
-    for count in stops:
-        stop_after(count)
-        with pytest.raises(RuntimeError, match="injected"):
-            store.finish_publishing(spark, broken)
-    monkeypatch.setattr(store, "publish", real_publish)
-    store.finish_publishing(spark, broken)
-    for name in ("dim_article", "dim_warehouse", "warehouse_stock", "checkpoints"):
-        want, got = (Counter(map(str, read_table(spark, root, name).collect())) for root in (clean, broken))
-        assert got == want, name
-    files = _files(Path(broken))
-    store.finish_publishing(spark, broken)
-    assert _files(Path(broken)) == files
-
-
 def test_sync_in_place_keeps_facts_of_a_table_without_date_folders(spark, data_dir, scratch):
     src = data_dir / "sf0.001"
     for name in ("article", "stock", "warehouse", "checkpoints", "dim_article", "dim_warehouse", "warehouse_stock"):
