@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.functions import integer_volume, snapshot_date
 from shelfsync.operators import articles as ar
+from shelfsync.operators import entities as en
 from shelfsync.operators import facts as fx
+from shelfsync.operators import flows as fl
 from shelfsync.operators import snapshots as sn
 from shelfsync.operators.history import snapshot_items
 from shelfsync.plans.export import export, stage
@@ -123,11 +127,40 @@ def fact_stock_mismatch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _article_totals(submissions: DataFrame) -> DataFrame:
+    """Quantity per article of every logged snapshot."""
+    return snapshot_items(submissions).groupBy("warehouse_id", "snapshot_ts", "article_id").agg(
+        F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty")
+    )
+
+
 def warehouse_stock_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Facts rebuilt by replaying every logged snapshot in time order."""
     t = load(spark, root)
-    rows = snapshot_items(t.stock_submissions)
-    snapshots = rows.groupBy("warehouse_id", "snapshot_ts", "article_id").agg(
-        F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty")
-    )
-    return fx.replay_snapshots(snapshots, t.warehouse_stock, t.dim_article, t.dim_warehouse)
+    return fx.replay_snapshots(_article_totals(t.stock_submissions), t.warehouse_stock, t.dim_article, t.dim_warehouse)
+
+
+def scheduled_sync_replay(spark: SparkSession, root: str, run_times: list[dt.datetime] | None = None) -> DataFrame:
+    """Facts that syncs at the given times would have left, by default one at every midnight (UTC)."""
+    t = load(spark, root)
+    log = sn.stamped(t.stock_submissions)
+    if run_times is None:
+        day = F.date_trunc("day", "snapshot_ts")
+        # Midnights that follow no snapshot export nothing.
+        runs = log.select(F.when(day == F.col("snapshot_ts"), day).otherwise(day + F.expr("INTERVAL 1 DAY")).alias("run_ts")).distinct()
+    else:
+        runs = spark.createDataFrame([(r,) for r in run_times], "run_ts timestamp")
+    exported = fx.exported_snapshots(log, runs)
+    kept = log.join(exported, ["warehouse_id", "snapshot_ts"], "left_semi")
+    return fx.replay_snapshots(_article_totals(kept), t.warehouse_stock, t.dim_article, t.dim_warehouse)
+
+
+def article_stock_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Every article's total stock on any day, also where warehouses sent nothing that day."""
+    return fl.article_balance(load(spark, root).warehouse_stock)
+
+
+def duplicate_article_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Facts in which articles that share barcodes count as one."""
+    t = load(spark, root)
+    return fx.merge_articles(t.warehouse_stock, en.duplicate_articles(t.article, t.article_submissions), t.dim_article)

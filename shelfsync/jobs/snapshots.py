@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions import snapshot_date
 from shelfsync.operators import articles as ar
+from shelfsync.operators import flows as fl
 from shelfsync.operators import history as hs
 from shelfsync.operators import snapshots as sn
 from shelfsync.sources.tables import entity_scan, load
@@ -100,6 +101,22 @@ def batch_trace(spark: SparkSession, root: str) -> DataFrame:
     return hs.batch_trace(load(spark, root).stock_submissions)
 
 
+def stock_cover(spark: SparkSession, root: str) -> DataFrame:
+    """How many days each warehouse's stock of an article lasts at its past rate of use, to reorder in time."""
+    return fl.stock_cover(load(spark, root).stock_submissions)
+
+
+def batch_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Goods that left one warehouse and reached another, batch by batch, and those that never arrived."""
+    return fl.batch_transfers(load(spark, root).stock_submissions)
+
+
+def warehouse_space_history(spark: SparkSession, root: str) -> DataFrame:
+    """Space that each warehouse's stock took at every snapshot."""
+    t = load(spark, root)
+    return fl.space_history(t.stock_submissions, t.article_history)
+
+
 def superseded_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Audit: logged snapshots that a newer one hides from every sync."""
     t = load(spark, root)

@@ -224,6 +224,40 @@ def replay_snapshots(
     return replayed.unionByName(other.select(*FACT_KEY, "volume"))
 
 
+def exported_snapshots(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """The snapshots that syncs at the times in ``runs`` (``run_ts``) would export.
+
+    Each run takes a warehouse's latest snapshot up to its own time, so of the snapshots that have the
+    same next run only the last one counts, and those after the last run none.  The next run is looked
+    up among those of the same day, or else is the first of a later day.
+    """
+    times = snapshots.select("warehouse_id", "snapshot_ts").distinct()
+    asked = times.select(F.col("snapshot_ts").alias("ts")).distinct().select("ts", F.lit(None).cast("timestamp").alias("run_ts"), F.lit(True).alias("asked"))
+    both = asked.unionByName(runs.select(F.col("run_ts").alias("ts"), "run_ts", F.lit(False).alias("asked"))).withColumn("day", F.to_date("ts"))
+    later_today = Window.partitionBy("day").orderBy("ts").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # One row per calendar day, so a window over all of them is small.
+    later_days = Window.orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    days = both.groupBy("day").agg(F.min("run_ts").alias("first")).select("day", F.min("first").over(later_days).alias("later"))
+    found = both.withColumn("run_ts", F.min("run_ts").over(later_today)).where("asked").join(days, "day")
+    found = found.select(F.col("ts").alias("snapshot_ts"), F.coalesce("run_ts", "later").alias("run_ts")).where("run_ts is not null")
+    return times.join(found, "snapshot_ts").groupBy("warehouse_id", "run_ts").agg(F.max("snapshot_ts").alias("snapshot_ts")).drop("run_ts")
+
+
+def merge_articles(facts: DataFrame, groups: DataFrame, dim_article: DataFrame) -> DataFrame:
+    """Facts with those of each group of articles moved to one of them, and how many facts each row holds.
+
+    ``groups`` has ``article_id`` and ``group_id``.  The article with the smallest external id stays.
+    Only facts of grouped articles are shuffled.
+    """
+    rows = dim_article.join(groups, F.col("xid") == F.col("article_id")).select("group_id", "xid", "id")
+    stays = rows.groupBy("group_id").agg(F.min(F.struct("xid", "id"))["id"].alias("to"))
+    moves = rows.join(stays, "group_id").select(F.col("id").alias("article"), "to")
+    volume = F.col("volume").cast("bigint")
+    moved = facts.join(moves, "article").groupBy("stock_date", "warehouse", F.col("to").alias("article")).agg(F.sum(volume).alias("volume"), F.count("*").alias("fact_count"))
+    rest = facts.join(moves, "article", "left_anti")
+    return moved.unionByName(rest.select(*FACT_KEY, volume.alias("volume"), F.lit(1).cast("bigint").alias("fact_count")))
+
+
 def daily_movement(facts: DataFrame) -> DataFrame:
     """Day-over-day stock movement per warehouse and article.
 

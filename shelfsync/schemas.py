@@ -45,6 +45,9 @@ ARTICLE_SUBMISSIONS = _schema(
     ("piece_volume", D), ("package_rel", D), ("received_at", TS),
 )
 
+# Writes that made the article collection what it is; seq is the log order.
+ARTICLE_HISTORY = _schema(("seq", L), ("id", S), ("piece_volume", D), ("package_rel", D), ("written_at", TS))
+
 WAREHOUSE = _schema(("id", S), ("name", S), ("code", S))
 
 # Processing marks: one row per warehouse id, plus the row named 'Article'.
@@ -89,6 +92,7 @@ TABLES = {
     "stock": STOCK,
     "article": ARTICLE,
     "article_submissions": ARTICLE_SUBMISSIONS,
+    "article_history": ARTICLE_HISTORY,
     "warehouse": WAREHOUSE,
     "checkpoints": CHECKPOINTS,
     "dim_article": DIM_ARTICLE,

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "shelfsync" / "jobs" / "sql"
-TABLES = ["stock_requests", "stock_submissions", "stock", "article", "article_submissions", "warehouse", "checkpoints",
+TABLES = ["stock_requests", "stock_submissions", "stock", "article", "article_submissions", "article_history", "warehouse", "checkpoints",
           "dim_article", "dim_warehouse", "warehouse_stock", "changes"]
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from oracle import SQL_DIR, assert_same
+from oracle import SQL_DIR, assert_same, duck
 from shelfsync.jobs import dimensions, facts, ingest, snapshots, streams, sync
 
 JOBS = {
@@ -67,6 +67,10 @@ JOBS = {
     "daily_stock_movement": facts.daily_stock_movement,
     "fact_stock_mismatch": facts.fact_stock_mismatch,
     "warehouse_stock_backfill": facts.warehouse_stock_backfill,
+    "scheduled_sync_replay": facts.scheduled_sync_replay,
+    "article_stock_balance": facts.article_stock_balance,
+    "duplicate_article_merge": facts.duplicate_article_merge,
+    "stock_cover": snapshots.stock_cover,
     "stock_request_rejects": ingest.request_rejects,
     "stock_payload_ingest": ingest.payload_items,
     "snapshot_stamp": ingest.stamped_payload,
@@ -95,7 +99,7 @@ CASES = [(name, fn, name) for name, fn in JOBS.items()] + [
 
 
 def test_every_sql_file_has_a_job():
-    assert {p.stem for p in SQL_DIR.glob("*.sql")} == set(JOBS)
+    assert {p.stem for p in SQL_DIR.glob("*.sql")} == {*JOBS, "warehouse_space_history"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -105,3 +109,12 @@ def test_job_matches_sql(spark, data_dir, scale, name, job, sql):
     if not folder.exists():
         pytest.skip(f"no {scale} tables")
     assert_same(job(spark, str(folder)), folder, (SQL_DIR / f"{sql}.sql").read_text())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_space_history_matches_sql(spark, data_dir, scale):
+    """Spaces are sums of doubles, whose last digits depend on the order."""
+    rows = duck(data_dir / scale).execute((SQL_DIR / "warehouse_space_history.sql").read_text()).fetchall()
+    want = {(w, ts.replace(tzinfo=None)): (pytest.approx(space, rel=1e-9, abs=1e-9), n) for w, ts, space, n in rows}
+    got = snapshots.warehouse_space_history(spark, str(data_dir / scale)).collect()
+    assert len(got) == len(want) and {(r[0], r[1]): (r[2], r[3]) for r in got} == want
