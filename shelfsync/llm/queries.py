@@ -87,7 +87,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, by inner product of components in 1/1024."""
     component = lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(x.cast("double") * 1024))
     vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.transform("embedding", component).alias("vector"))
-    found = top_k(vectors, vectors.where("id % 100 = 0"), k=10)
+    found = top_k(vectors, F.col("id") % 100 == 0, k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 

@@ -22,7 +22,7 @@ def folder(spark, tmp_path_factory):
     rows += [(1004, None, "a"), (1005, "", None), (None, prose(777), None), (None, prose(777), None), (1006, prose(5000, 30_000), "b"), (1003, f"{prose(999, 20)} {ITEM}", "b")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     # Names that the stages use for columns of their own.
-    docs = docs.withColumns({name: F.lit(1) for name in ("shard", "slot", "size", "row", "copies", "score", "fingerprint", "n_hit", "id")})
+    docs = docs.withColumns({name: F.lit(1) for name in ("shard", "slot", "size", "row", "copies", "score", "fingerprint", "n_hit", "id", "_row", "place", "doc")})
     path = str(tmp_path_factory.mktemp("corpus"))
     docs.write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(1, 301)], "doc_id bigint, toxic int").write.parquet(f"{path}/labels.parquet")
