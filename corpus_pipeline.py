@@ -30,26 +30,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own in ``_row``, written so that it stays the same in every read."""
+    """Each document as ``doc``, with its id and text, and a number of its own in ``place``.
+
+    They are written, so that the number stays the same in every read.
+    """
     path = new_run_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("place")).write.parquet(path)
+    return spark.read.parquet(path).select("place", "doc", "doc.doc_id", "doc.text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id, or any if none has an id."""
     rows = numbered(spark, docs)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = near_duplicate_groups(rows.select(place.alias("place"), "text"), shingle_words=3, max_distance=2, id_col="place")
-    copies = groups.where("place._row <> component_id._row").select("place._row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
+    groups = near_duplicate_groups(rows.select(order.alias("order"), "text"), shingle_words=3, max_distance=2, id_col="order")
+    copies = groups.where("order.place <> component_id.place").select("order.place")
+    return rows.join(copies, "place", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with less than a twentieth of their words in benchmark passages."""
     rows = numbered(spark, docs)
-    overlap = benchmark_overlap(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), id_col="_row")
-    return rows.join(overlap.where(is_contaminated()).select("_row"), "_row", "left_anti").select(docs.columns)
+    overlap = benchmark_overlap(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), id_col="place")
+    return rows.join(overlap.where(is_contaminated()).select("place"), "place", "left_anti").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
