@@ -118,20 +118,18 @@ def stale_batches(stock: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_log_rows(submissions: DataFrame) -> DataFrame:
-    """The submission log with redelivered rows (same seq) counted once.
+def _distinct_log_rows(submissions: DataFrame, *columns: str) -> DataFrame:
+    """The submission log with redelivered rows (same seq) counted once, in the columns needed.
 
     A redelivered row is a whole-row copy, so ``distinct`` over the columns
     keeps one; grouping on the columns themselves runs as a hash aggregate.
     """
-    return submissions.select(
-        "seq", "warehouse_id", "article_id", "stock_batch", "qty", "snapshot_ts"
-    ).distinct()
+    return submissions.select("seq", "warehouse_id", "snapshot_ts", *columns).distinct()
 
 
 def snapshot_history(submissions: DataFrame) -> DataFrame:
     """Every snapshot in the submission log: items, articles, quantity, gaps."""
-    rows = _distinct_log_rows(submissions)
+    rows = _distinct_log_rows(submissions, "article_id", "qty")
     return rows.groupBy("warehouse_id", "snapshot_ts").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.countDistinct("article_id").alias("article_count"),

@@ -89,6 +89,11 @@ def upsert(*candidates: DataFrame, keep_rank: bool = False) -> DataFrame:
     return best.select(*STOCK_KEY, F.col("_w.qty").alias("qty"), F.col("_w.snapshot_ts").alias("snapshot_ts"), *extra)
 
 
+def last_listed(stock: DataFrame) -> DataFrame:
+    """When each warehouse last listed each article."""
+    return stock.groupBy("article_id", "warehouse_id").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+
+
 def stock_upsert(stock: DataFrame, submissions: DataFrame) -> DataFrame:
     """Merge the submission log into the stock collection."""
     return upsert(ranked_stored(stock), ranked_log(submissions))

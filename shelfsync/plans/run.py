@@ -103,7 +103,8 @@ def run_inventory_sync(
         inserted = dim_article.where(F.col("action") == ar.INSERT).select(F.col("xid").alias("id"))
         # One aggregate over the whole stock collection serves both the reload and the job list.
         latest = out.stage("latest", sn.latest_snapshot(t.stock))
-        reset = out.stage("checkpoints_reset", ck.reload_repair(t.stock, arts.checkpoints, inserted, latest))
+        listing = out.listing(inserted)
+        reset = out.stage("checkpoints_reset", ck.reload_repair(t.stock if listing is None else listing, arts.checkpoints, inserted, latest))
         jobs = out.stage("jobs", sn.pending_snapshots(t.stock, reset, latest))
 
         ex = export(

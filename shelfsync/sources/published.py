@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,10 @@ VERSIONS = "versions"
 RANKED_STOCK = T.StructType([*schemas.STOCK.fields, T.StructField("_src", T.IntegerType()), T.StructField("_o1", T.LongType()),
                              T.StructField("_o2", T.LongType()), T.StructField("_o3", T.StringType())])
 
+#: Summary of the stock collection, in buckets of the article, and its columns.
+STOCK_ARTICLES = "stock_articles"
+LISTED = T.StructType([schemas.STOCK[c] for c in ("article_id", "warehouse_id", "snapshot_ts")])
+
 
 def file_system(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path for it."""
@@ -91,15 +96,22 @@ def bucket_parts(parts: list[str]) -> dict[str, list[str]]:
     return out
 
 
-def ranked_stock(spark: SparkSession, root: str, parts: list[str]) -> DataFrame:
-    """The stock collection with the rank of each row's winning write.
-
-    Only buckets to which writes were added since they were last merged have to be merged here.
-    """
+def _merged(spark: SparkSession, root: str, name: str, parts: list[str], schema: T.StructType, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of a table in buckets.  Only buckets to which writes were added since their last merge are merged here."""
     buckets = bucket_parts(parts).values()
-    merged = read_parts(spark, root, "stock", [p for b in buckets if len(b) == 1 for p in b], RANKED_STOCK)
+    whole = read_parts(spark, root, name, [p for b in buckets if len(b) == 1 for p in b], schema)
     added = [p for b in buckets if len(b) > 1 for p in b]
-    return merged.unionByName(st.upsert(read_parts(spark, root, "stock", added, RANKED_STOCK), keep_rank=True)) if added else merged
+    return whole.unionByName(merge(read_parts(spark, root, name, added, schema))) if added else whole
+
+
+def ranked_stock(spark: SparkSession, root: str, parts: list[str]) -> DataFrame:
+    """The stock collection with the rank of each row's winning write."""
+    return _merged(spark, root, "stock", parts, RANKED_STOCK, lambda rows: st.upsert(rows, keep_rank=True))
+
+
+def stock_articles(spark: SparkSession, root: str, parts: list[str]) -> DataFrame:
+    """When each warehouse last listed each article: one row for both, without batches and quantities."""
+    return _merged(spark, root, STOCK_ARTICLES, parts, LISTED, st.last_listed)
 
 
 def read_published(spark: SparkSession, root: str, record: dict, name: str, schema: T.StructType) -> DataFrame:

@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfsync import schemas
+from shelfsync.operators.stock import last_listed
 from shelfsync.session import new_run_dir
-from shelfsync.sources.published import (RANKED_STOCK, VERSIONS, bucket_parts, file_system, ranked_stock, read_parts, read_record,
-                                         write_record)
+from shelfsync.sources.published import (RANKED_STOCK, STOCK_ARTICLES, VERSIONS, bucket_parts, file_system, ranked_stock, read_parts,
+                                         read_record, stock_articles, write_record)
 from shelfsync.sources.tables import has_table, read_table
 
 FACTS = "warehouse_stock"
@@ -35,6 +36,13 @@ def stage(spark: SparkSession, df: DataFrame, run_dir: str, name: str) -> DataFr
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
+#: Tables that lie in buckets, and what decides the bucket.
+BUCKET_KEYS = {"stock": schemas.STOCK_KEY, STOCK_ARTICLES: ["article_id"]}
+
+
+def _bucket(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(buckets))
+
 
 class Draft:
     """The next state of a folder's tables.  Nothing of it counts before :meth:`publish`.
@@ -123,24 +131,38 @@ class Draft:
             self.tables[FACTS] = new + self._write(FACTS, rest.hint("rebalance", FACT_DATE), FACT_DATE, suffix="-rest")
         return written
 
-    def _in_buckets(self, rows: DataFrame, suffix: str = "") -> list[str]:
-        bucket = F.pmod(F.hash(*schemas.STOCK_KEY), F.lit(self.buckets))
-        return self._write("stock", rows.withColumn("bucket", bucket).hint("rebalance", "bucket"), "bucket", suffix)
+    def _in_buckets(self, name: str, rows: DataFrame, suffix: str = "") -> list[str]:
+        bucket = _bucket(BUCKET_KEYS[name], self.buckets)
+        return self._write(name, rows.withColumn("bucket", bucket).hint("rebalance", "bucket"), "bucket", suffix)
 
     def write_stock(self, ranked: DataFrame) -> DataFrame:
-        """Replace the stock collection, given with the rank of each write."""
+        """Replace the stock collection, given with the rank of each write, and its summary by article."""
         self.buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.tables["stock"] = self._in_buckets(ranked)
-        return read_parts(self.spark, self.root, "stock", self.tables["stock"], RANKED_STOCK).select(*schemas.STOCK.fieldNames())
+        self.tables["stock"] = self._in_buckets("stock", ranked)
+        written = read_parts(self.spark, self.root, "stock", self.tables["stock"], RANKED_STOCK).select(*schemas.STOCK.fieldNames())
+        self.tables[STOCK_ARTICLES] = self._in_buckets(STOCK_ARTICLES, last_listed(written))
+        return written
 
     def add_stock(self, writes: DataFrame) -> None:
         """Add ranked writes to the buckets of their keys; buckets with many added files are merged."""
-        buckets = bucket_parts(self.tables["stock"] + self._in_buckets(writes))
-        full = {name: parts for name, parts in buckets.items() if len(parts) > MERGE}
-        if full:
-            merged = ranked_stock(self.spark, self.root, [p for parts in full.values() for p in parts])
-            buckets |= bucket_parts(self._in_buckets(merged, suffix="-merged"))
-        self.tables["stock"] = [p for parts in buckets.values() for p in parts]
+        for name, rows, read in (("stock", writes, ranked_stock), (STOCK_ARTICLES, last_listed(writes), stock_articles)):
+            buckets = bucket_parts(self.tables[name] + self._in_buckets(name, rows))
+            full = [part for parts in buckets.values() if len(parts) > MERGE for part in parts]
+            if full:
+                buckets |= bucket_parts(self._in_buckets(name, read(self.spark, self.root, full), suffix="-merged"))
+            self.tables[name] = [p for parts in buckets.values() for p in parts]
+
+    def listing(self, articles: DataFrame) -> DataFrame | None:
+        """When warehouses last listed the given articles (``id``), or None if this folder has no such summary.
+
+        Only the buckets of these articles are read, not the stock collection.
+        """
+        if STOCK_ARTICLES not in self.tables:
+            return None
+        asked = articles.select(_bucket(["id"], self.buckets).alias("bucket")).distinct().collect()
+        asked = {f"bucket={r['bucket']}" for r in asked}
+        found = stock_articles(self.spark, self.root, [p for p in self.tables[STOCK_ARTICLES] if p.rsplit("/", 1)[1] in asked])
+        return found.join(articles.select(F.col("id").alias("article_id")), "article_id", "left_semi")
 
     def publish(self) -> None:
         """Put all tables of this draft in force at once."""

@@ -10,8 +10,11 @@ from pathlib import Path
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from shelfsync import schemas
 from shelfsync.jobs import sync
+from shelfsync.operators.stock import ranked_stored
 from shelfsync.plans.export import export
 from shelfsync.plans.run import publish_daily_stock, run_inventory_sync
 from shelfsync.plans.sync import inventory_sync
@@ -168,3 +171,21 @@ def test_sync_in_place_keeps_facts_of_a_table_without_date_folders(spark, data_d
     assert before.join(after, schemas.FACT_KEY, "left_anti").count() == 0
     assert after.count() > before.count()
     assert run.report.count() > 0
+
+
+def test_late_articles_find_their_warehouses_in_the_summary(spark, data_dir, scratch):
+    """A sync of stock with a summary by article resets what one without does, and reads only the new articles' buckets."""
+    src = str(data_dir / "sf0.001")
+    with store.Draft(spark, scratch, "made-up") as out:
+        out.write_stock(ranked_stored(read_table(spark, src, "stock")))
+        out.publish()
+    plain, summed = (run_inventory_sync(spark, root, src) for root in (f"{scratch}/plain", scratch))
+    count = lambda run: {tuple(r) for r in run.counts.collect()}
+    assert count(plain) == count(summed) and ("checkpoints", "reset", 0) not in count(plain)
+    stocked = read_table(spark, src, "stock").where("article_id is not null").select(F.col("article_id").alias("id")).limit(1)
+    with store.Draft(spark, scratch, "made-up") as out:
+        found = out.listing(stocked)
+        rows = read_table(spark, src, "stock").join(stocked, F.col("article_id") == F.col("id"))
+        want = {(r["warehouse_id"], r["ts"]) for r in rows.groupBy("warehouse_id").agg(F.max("snapshot_ts").alias("ts")).collect()}
+        assert {(r["warehouse_id"], r["snapshot_ts"]) for r in found.collect()} == want
+        assert len({f.split("bucket=")[1].split("/")[0] for f in found.inputFiles() if "bucket=" in f}) == 1
