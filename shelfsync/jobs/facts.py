@@ -14,7 +14,7 @@ from shelfsync.operators import facts as fx
 from shelfsync.operators import flows as fl
 from shelfsync.operators import snapshots as sn
 from shelfsync.operators.history import snapshot_items
-from shelfsync.plans.export import export, stage
+from shelfsync.plans.export import review, stage
 from shelfsync.plans.run import run_stock_export
 from shelfsync.session import checkpointer, new_run_dir
 from shelfsync.sources.tables import load
@@ -50,9 +50,9 @@ def vanished_stock(spark: SparkSession, root: str) -> DataFrame:
 def daily_stock_merge(spark: SparkSession, root: str) -> DataFrame:
     """Next fact table after upserting the resolved pending volumes, with actions."""
     t = load(spark, root)
-    _, staged = _pending_staged(t)
+    jobs, staged = _pending_staged(t)
     incoming = fx.resolve_keys(staged, t.dim_article, t.dim_warehouse)
-    touched, rest = fx.merge_and_zero(t.warehouse_stock, incoming, None, t.dim_article, zero=False)
+    touched, rest = fx.merge_and_zero(t.warehouse_stock, incoming, _slices(t, jobs), t.dim_article, zero=False)
     return fx.whole_table(touched, rest)
 
 
@@ -65,9 +65,8 @@ def zero_vanished_stock(spark: SparkSession, root: str) -> DataFrame:
     return fx.whole_table(touched, rest)
 
 
-def _export(t, **kw):
-    return export(t.stock, t.checkpoints, t.warehouse, t.dim_warehouse, t.dim_article, t.warehouse_stock,
-                  materialize=checkpointer(t.spark), **kw)
+def _rejects(t) -> DataFrame:
+    return review(t.stock, t.checkpoints, t.warehouse, t.dim_warehouse, t.dim_article, materialize=checkpointer(t.spark)).rejects
 
 
 def warehouse_stock_export(spark: SparkSession, root: str) -> DataFrame:
@@ -77,13 +76,13 @@ def warehouse_stock_export(spark: SparkSession, root: str) -> DataFrame:
 
 def export_rejects(spark: SparkSession, root: str) -> DataFrame:
     """What an export leaves out: rejected warehouses and unresolvable rows."""
-    return _export(load(spark, root)).rejects
+    return _rejects(load(spark, root))
 
 
 def late_article_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Stock rows an export rejected for an unknown article, with the article once it has arrived."""
     t = load(spark, root)
-    return ar.rejected_article_arrivals(_export(t).rejects, t.article)
+    return ar.rejected_article_arrivals(_rejects(t), t.article)
 
 
 def stock_checkpoint_advance(spark: SparkSession, root: str, run_ts=None) -> DataFrame:

@@ -113,21 +113,20 @@ def unchanged(facts: DataFrame) -> DataFrame:
 def merge_and_zero(
     facts: DataFrame,
     incoming: DataFrame,
-    slices: DataFrame | None,
+    slices: DataFrame,
     dim_article: DataFrame,
     merge: bool = True,
     zero: bool = True,
 ):
     """Next state of the fact table, split into (touched dates, other dates).
 
-    ``incoming`` are resolved volumes; ``slices`` the (date, warehouse) pairs
-    whose vanished articles are zeroed.  Touched dates are reconciled and carry
+    ``incoming`` are resolved volumes; ``slices`` the (date, warehouse) pairs they come from, whose
+    vanished articles are zeroed.  Touched dates are reconciled and carry
     ``action``; the facts of other dates are returned as they are, so that a
     publish can leave their files alone.
     """
-    scope = slices if slices is not None else incoming.select("stock_date", "warehouse")
-    touched, rest = split_by_dates(facts, scope.select("stock_date"))
-    zero_keys = vanished(touched, slices, incoming, dim_article) if (zero and slices is not None) else None
+    touched, rest = split_by_dates(facts, slices)
+    zero_keys = vanished(touched, slices, incoming, dim_article) if zero else None
     if not merge:
         incoming = incoming.where(F.lit(False))
     return reconcile(touched, incoming, zero_keys), rest
