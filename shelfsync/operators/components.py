@@ -17,11 +17,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked to over any number of steps.
 
     ``links`` has the columns ``a`` and ``b`` of one type, numbers or text.  A node that is linked to
-    itself alone, or to nothing, is not returned; nor are roots.  Each turn is written to
-    ``spark.checkpoint.dir``.
+    itself alone, or to nothing, is not returned; nor are roots.  The links and each turn are
+    written to ``spark.checkpoint.dir``, so links are computed once.
     """
     work_root(links.sparkSession)
-    stars = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    stars = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct().checkpoint()
     before = None
     while True:
         both = stars.union(stars.select("root", "node"))
