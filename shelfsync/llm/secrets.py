@@ -24,15 +24,22 @@ KNOWN = (
 )
 #: Every text with an assignment has one of these, once in lower case.
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
-#: Character classes of random strings: kind, characters, window length, bits per character.
+#: Character classes of random strings, narrow ones first: kind, characters, window length, bits per character.
+#: At these limits fewer than one in fifteen random keys of 20 characters is missed, and hardly any longer one.
 CLASSES = (
-    ("random_hex", re.compile(r"[0-9A-Fa-f]+"), 32, 3.0),
-    ("random_text", re.compile(r"[A-Za-z0-9+/_=-]+"), 24, 4.1),
+    ("random_hex", re.compile(r"[0-9A-Fa-f]+"), 20, 2.85),
+    ("random_upper", re.compile(r"[A-Z0-9]+"), 20, 3.4),
+    ("random_lower", re.compile(r"[a-z0-9]+"), 20, 3.4),
+    ("random_text", re.compile(r"[A-Za-z0-9+/_=-]+"), 20, 3.65),
 )
+#: A part of a path or name: up to four words with numbers behind them, an abbreviation or a number.
+_PART = r"(?:(?:[A-Z]?+[a-z]++[0-9]{0,4}+){1,4}+|[A-Z]++[0-9]{0,4}+|[0-9]{1,8}+[a-z]{0,3}+)"
 #: Strings that are random by design and no secrets, or that only look random.
 ALLOWED = (
     re.compile(r"[A-Za-z_=/+-]*"),  # no digit: words and names joined together
     re.compile(r"[0-9_=/+-]*"),  # no letter: numbers and dates
+    re.compile(rf"[_=/+-]*+(?:{_PART}[_=/+-]++){{2,}}+{_PART}?+"),  # paths and long names
+    re.compile(r"(?i).*(?:abcdefgh|01234567).*"),  # alphabets
     re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
     re.compile(r"sha(?:1|256|384|512)-.*"),  # integrity digests of web pages
 )

@@ -35,6 +35,17 @@ def test_random_strings_and_allowed_ones():
         assert find_secrets(text) == []
 
 
+def test_random_keys_of_any_alphabet_and_no_paths():
+    rng, upper, digits = random.Random(6), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    for characters in (digits + "ABCDEF", upper + "234567", upper.lower() + digits, upper + upper.lower() + digits):
+        for length, share in ((20, 0.06), (24, 0.03), (32, 0.01)):
+            keys = ["".join(rng.choices(characters, k=length)) for _ in range(1000)]
+            assert sum(not find_secrets(key) for key in keys) <= share * len(keys)
+    for text in ("lib/python3/dist-packages/numpy", "/global/markets-fix-jumpy-world", "usr/lib/x86_64-linux-gnu/perl-base/unicore",
+                 "https://example.org/2024/03/15/ten-new-ideas-for-2025", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "a-" * 300_000 + "1"):
+        assert find_secrets(text) == []
+
+
 def test_random_string_beside_a_known_shape():
     rng = random.Random(5)
     key = "".join(rng.sample("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", 40))
@@ -42,8 +53,10 @@ def test_random_string_beside_a_known_shape():
     assert [k for k, *_ in find_secrets(text)] == ["access", "random_text"]
     assert key in text[find_secrets(text)[1][1] : find_secrets(text)[1][2]]
     assert [k for k, *_ in find_secrets(f"my_token={key}")] == ["assign"]
-    around = key[:20] + "G" + "0f" * 8 + "H" + key[20:]
-    assert sorted(k for k, *_ in find_secrets(around)) == ["hex", "random_text"]
+    # Parts beside a known shape are searched by themselves, or together if each is shorter than a window.
+    for size, parts in ((20, 2), (15, 1)):
+        around = key[:size] + "G" + "0f" * 8 + "H" + key[-size:]
+        assert sorted(k for k, *_ in find_secrets(around)) == ["hex"] + ["random_text"] * parts
 
 
 def test_odd_rows(spark):
