@@ -113,10 +113,12 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None, cache: str | None = None) -> DataFrame:
     """Per document: UTF-8 bytes, tokens, and whether there are more than 4,096.
 
-    The tokenizer defaults to ``piece_bpe_32k.model`` in TOKENIZER_DIR, the cache to an empty one.
+    The tokenizer defaults to ``piece_bpe_32k.model`` in TOKENIZER_DIR, the cache to the shared folder that
+    the session names in ``spark.shelfsync.tokenCache``, or else to an empty one.
     """
+    cache = cache or spark.conf.get("spark.shelfsync.tokenCache", None) or new_run_dir(spark, "token-counts")
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    out = count_tokens(_table(spark, folder, "documents"), tokenizer, cache or new_run_dir(spark, "token-counts"))
+    out = count_tokens(_table(spark, folder, "documents"), tokenizer, cache)
     return out.withColumn("over_limit", F.col("n_tokens") > 4096)
 
 

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.session import new_run_dir
+
 _CACHE = "tokenizer string, digest binary, n_tokens bigint"
 #: Characters that are encoded at a time; a longer text is encoded alone.
 _CHARACTERS = 1 << 18
@@ -73,12 +75,18 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, id_col: str = "doc
     def stored() -> DataFrame:
         return spark.read.schema(_CACHE).parquet(cache).where(F.col("tokenizer") == version).select("digest", "n_tokens")
 
+    misses = texts
     try:
-        misses = texts.join(stored(), "digest", "left_anti")
+        unknown = texts.select("digest").distinct().join(stored(), "digest", "left_anti")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        misses = texts
+    else:
+        # Digests alone tell what is new.  They are written first, so that their size is known: if they
+        # are few, they go to the texts, and texts that were counted before are not shuffled.
+        missing = new_run_dir(spark, "new-texts")
+        unknown.write.parquet(missing)
+        misses = texts.join(spark.read.schema("digest binary").parquet(missing), "digest", "left_semi")
     misses = misses.select("digest", "text").dropDuplicates(["digest"])
     misses.mapInArrow(_count(path.name, version, content), _CACHE).write.mode("append").parquet(cache)
     counts = stored().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
