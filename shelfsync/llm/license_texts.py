@@ -24,6 +24,14 @@ TEXTS = {
         products derived from this software without specific prior written permission. {_BY} {_AS_IS}"""],
     "Apache-2.0": ["Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"],
     "MPL-2.0": ["Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software."],
+    "EPL-2.0": ["""Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE ("AGREEMENT").
+        ANY USE, REPRODUCTION OR DISTRIBUTION OF THE PROGRAM CONSTITUTES RECIPIENT'S ACCEPTANCE OF THIS AGREEMENT."""],
+    "Unlicense": ["""This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+        compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or
+        non-commercial, and by any means."""],
+    "BSL-1.0": ["""Boost Software License - Version 1.0 - August 17th, 2003 Permission is hereby granted, free of charge, to any person or
+        organization obtaining a copy of the software and accompanying documentation covered by this license (the "Software") to use,
+        reproduce, display, distribute, execute, and transmit the Software"""],
     "GPL-2.0-only": [f"GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc. {place} {_COPY}"
                      for place in ("", "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA")],
     "LGPL-2.1-only": [f"GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software Foundation, Inc. {place} {_COPY}"
@@ -41,6 +49,9 @@ def _notices() -> dict[str, list[str]]:
         "BSD-3-Clause": ["under the BSD 3-Clause License"],
         "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "under the Apache License 2.0"],
         "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "under the Mozilla Public License, version 2.0"],
+        "EPL-2.0": ["under the terms of the Eclipse Public License 2.0", "under the Eclipse Public License, version 2.0"],
+        "Unlicense": ["This is free and unencumbered software released into the public domain.", "released under the Unlicense"],
+        "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
     }
     for short, name, version in (("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3")):
         full, number = f"GNU {name}General Public License", version if "." in version else f"{version}.0"

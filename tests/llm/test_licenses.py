@@ -64,6 +64,10 @@ def test_common_licences_and_their_relatives(spark):
         (gnu.format(";", "", ";", "2"), "GPL-2.0-or-later"), (gnu.format(":", "", ",", "3"), "GPL-3.0-or-later"),
         (gnu.format(":", "Lesser ", ",", "3"), "LGPL-3.0-or-later"), (gnu.format(":", "Affero ", ",", "3"), "AGPL-3.0-or-later"),
         ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy", "MPL-2.0"),
+        ("Eclipse Public License - v 2.0\n\n    THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE\n    PUBLIC LICENSE (\"AGREEMENT\"). ANY USE, REPRODUCTION OR DISTRIBUTION\n    OF THE PROGRAM CONSTITUTES RECIPIENT'S ACCEPTANCE OF THIS AGREEMENT.\n\n1. DEFINITIONS", "EPL-2.0"),
+        ("This program and the accompanying materials are made\n * available under the terms of the Eclipse Public License 2.0\n * which is available at", "EPL-2.0"),
+        ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish", "Unlicense"),
+        ("// SPDX-License-Identifier: BSL-1.0\nint x;", "BSL-1.0"), ("// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file", "BSL-1.0"),
         ("// SPDX-License-Identifier: GPL-2.0-only\nint x;", "GPL-2.0-only"), ("Copyright Some Owner. All rights reserved.", "LicenseRef-proprietary"),
     ]
     files = spark.createDataFrame([(f"{i:02}/LICENSE", t) for i, (t, _) in enumerate(want)], "path string, text string")
