@@ -1,19 +1,19 @@
 """How stock moves between snapshots: rate of use, transfers between warehouses, and totals on any day.
 
 A snapshot lists only what is there, so an item's stock falls to nothing when the warehouse's next
-snapshot lacks it.  Each item therefore looks up its own next listing, and its warehouse's next
-snapshot in a table with one row per snapshot; no snapshot is joined with another.
+snapshot lacks it.  Each item's listings are therefore put in order and placed among all snapshots of
+the warehouse (see :mod:`shelfsync.operators.history`); no snapshot is joined with another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsync.operators.history import snapshot_items
+from shelfsync.operators.history import snapshot_items, with_places
 from shelfsync.operators.snapshots import stamped
 
 
@@ -24,25 +24,27 @@ def snapshot_times(submissions: DataFrame) -> DataFrame:
         "*", F.lag("snapshot_ts").over(order).alias("before_ts"), F.lead("snapshot_ts").over(order).alias("after_ts"))
 
 
+def _next(amount: str) -> Callable[[Column, Column], Column]:
+    """What the warehouse's next snapshot has of an item, given the place of a listing and its number: 0 if it lacks it."""
+    return lambda place, i: F.when(F.get("places", i + 1) == place + 1, F.get(f"listed.{amount}", i + 1)).otherwise(F.lit(0))
+
+
 def stock_cover(submissions: DataFrame) -> DataFrame:
     """Per warehouse and article: stock now, daily use since the first snapshot, and days until it is used up.
 
     Use is the sum of all falls from one snapshot to the next; rises are deliveries.
     """
-    times = snapshot_times(submissions)
-    span = times.groupBy("warehouse_id").agg(F.max("snapshot_ts").alias("latest"), (
-        (F.unix_micros(F.max("snapshot_ts")) - F.unix_micros(F.min("snapshot_ts"))) / 86_400e6).alias("days"))
-    items = snapshot_items(submissions.where("article_id is not null"))
+    items = snapshot_items(submissions.where("article_id is not null"), "warehouse_id", "article_id")
     stock = F.greatest(F.coalesce(F.sum("qty").try_cast("decimal(18,3)"), F.lit(0)), F.lit(0)).cast("decimal(18,3)")
     totals = items.groupBy("warehouse_id", "article_id", "snapshot_ts").agg(stock.alias("stock"))
-    own = Window.partitionBy("warehouse_id", "article_id").orderBy("snapshot_ts")
-    totals = totals.withColumn("next", F.lead(F.struct("snapshot_ts", "stock")).over(own)).join(times, ["warehouse_id", "snapshot_ts"])
-    left = F.when(F.col("next.snapshot_ts") == F.col("after_ts"), F.col("next.stock")).otherwise(F.lit(0))
-    fall = F.when(F.col("after_ts").isNotNull(), F.greatest(F.col("stock") - left, F.lit(0))).otherwise(F.lit(0))
-    used = totals.groupBy("warehouse_id", "article_id").agg(
-        F.sum(fall).cast("double").alias("used"), F.max(F.struct("snapshot_ts", "stock")).alias("last"))
-    now = F.when(F.col("last.snapshot_ts") == F.col("latest"), F.col("last.stock")).otherwise(F.lit(0)).cast("double")
-    out = used.join(span, "warehouse_id").select("warehouse_id", "article_id", now.alias("stock"), F.try_divide("used", "days").alias("daily_use"))
+    series = totals.groupBy("warehouse_id", "article_id").agg(F.sort_array(F.collect_list(F.struct("snapshot_ts", "stock"))).alias("listed"))
+    last = F.size("times") - 1
+    fall = lambda place, i: F.when(place < last, F.greatest(F.get("listed.stock", i) - _next("stock")(place, i), F.lit(0))).otherwise(F.lit(0))
+    used = F.aggregate(F.transform("places", fall), F.lit(0).cast("decimal(38,3)"), lambda total, x: (total + x).cast("decimal(38,3)"))
+    now = F.when(F.element_at("places", -1) == last, F.element_at("listed", -1)["stock"]).otherwise(F.lit(0))
+    days = (F.unix_micros(F.element_at("times", -1)) - F.unix_micros(F.element_at("times", 1))) / 86_400e6
+    out = with_places(series, submissions).select("warehouse_id", "article_id", now.cast("double").alias("stock"),
+                                                  F.try_divide(used.cast("double"), days).alias("daily_use"))
     return out.withColumn("days_left", F.try_divide("stock", "daily_use"))
 
 

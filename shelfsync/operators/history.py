@@ -2,23 +2,47 @@
 
 Each snapshot (one warehouse_id and snapshot_ts) is a warehouse's full stock at that time.  Within a
 snapshot, the row with the highest seq gives an item's quantity, so rows delivered twice change
-nothing.  That first aggregate combines map-side, so neither a hot warehouse nor a null article that
-a third of all rows share reaches one task as raw rows; the windows after it hold at most one row
-per snapshot.
+nothing.
+
+Nearly every log row is an item of its own, so combining rows before a shuffle saves little.  Jobs that
+follow an article over time therefore shuffle the log once, by warehouse and article, and do all further
+steps where the rows are.  Rows without an article, which may be many, are combined first instead.
+
+Whether an article was missing from a snapshot is told by the places of its listings among all snapshots
+of the warehouse.  For that, one row per article meets one row per warehouse; no log row is joined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.operators.snapshots import latest_snapshot, stamped
 from shelfsync.schemas import STOCK_KEY
 
 
-def snapshot_items(submissions: DataFrame) -> DataFrame:
-    """One row per snapshot and item (article and batch, null equal to null) with its quantity."""
-    return stamped(submissions).groupBy(*STOCK_KEY, "snapshot_ts").agg(F.max_by("qty", "seq").alias("qty"))
+def snapshot_items(submissions: DataFrame, *together: str) -> DataFrame:
+    """One row per snapshot and item (article and batch, null equal to null) with its quantity.
+
+    Rows that agree in the columns ``together``, if given, are in one partition afterwards.
+    """
+    rows = stamped(submissions)
+    rows = rows.repartition(*together) if together else rows
+    return rows.groupBy(*STOCK_KEY, "snapshot_ts").agg(F.max_by("qty", "seq").alias("qty"))
+
+
+def with_places(series: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Add all snapshot ``times`` of the warehouse, and ``places``: where among them each of ``listed`` is, from 0.
+
+    ``listed`` is a sorted array of structs that start with a snapshot time.  Both arrays are merged by
+    sorting, so long ones cost no search for each element.
+    """
+    snaps = stamped(submissions).select("warehouse_id", "snapshot_ts").distinct()
+    times = snaps.groupBy("warehouse_id").agg(F.sort_array(F.collect_list("snapshot_ts")).alias("times"))
+    tagged = lambda ts, listed: F.struct(ts.alias("ts"), F.lit(listed).alias("listed"))
+    merged = F.sort_array(F.concat(F.transform("times", lambda t: tagged(t, False)), F.transform("listed.snapshot_ts", lambda t: tagged(t, True))))
+    found = F.filter(F.transform(merged, lambda x, i: F.when(x["listed"], i)), lambda i: i.isNotNull())
+    return series.join(times, "warehouse_id").withColumn("places", F.transform(found, lambda i, before: i - before - 1))
 
 
 def batch_trace(submissions: DataFrame) -> DataFrame:
