@@ -103,32 +103,16 @@ def stockout_periods(submissions: DataFrame) -> DataFrame:
     Only snapshots with stock are looked at: a run lies between two of them that are not neighbours,
     or after the last one.  ``back_ts`` is null while the article is still out.
     """
-    times = stamped(submissions).select("warehouse_id", "snapshot_ts").distinct()
-    order = Window.partitionBy("warehouse_id").orderBy("snapshot_ts")
-    times = times.select(
-        "warehouse_id", "snapshot_ts",
-        F.row_number().over(order).alias("place"),
-        F.lead("snapshot_ts").over(order).alias("next_ts"),
-    )
     filled = (F.col("qty") > 0) & ~F.isnan("qty")
-    stocked = snapshot_items(submissions.where(F.col("article_id").isNotNull())).where(filled)
-    stocked = stocked.select("warehouse_id", "article_id", "snapshot_ts").distinct()
-    own = Window.partitionBy("warehouse_id", "article_id").orderBy("snapshot_ts")
-    stocked = stocked.withColumn("back_ts", F.lead("snapshot_ts").over(own))
-
-    runs = stocked.join(times, ["warehouse_id", "snapshot_ts"]).where(
-        F.col("next_ts").isNotNull() & (F.col("back_ts").isNull() | (F.col("back_ts") > F.col("next_ts")))
-    )
-    # A run ends before the snapshot that brings stock back, or with the latest one.
-    ends = times.select("warehouse_id", F.col("snapshot_ts").alias("back_ts"), F.col("place").alias("end"))
-    latest = times.where("next_ts is null").select(
-        "warehouse_id", F.lit(None).cast("timestamp").alias("back_ts"), (F.col("place") + 1).alias("end")
-    )
-    ends = ends.unionByName(latest).withColumnRenamed("warehouse_id", "_warehouse").withColumnRenamed("back_ts", "_back")
-    closed = runs.join(
-        ends, (F.col("warehouse_id") == F.col("_warehouse")) & F.col("back_ts").eqNullSafe(F.col("_back"))
-    )
-    return closed.select(
-        "warehouse_id", "article_id", F.col("next_ts").alias("out_ts"), F.col("snapshot_ts").alias("last_in_ts"),
-        "back_ts", (F.col("end") - F.col("place") - 1).cast("bigint").alias("snapshot_count"),
-    )
+    stocked = snapshot_items(submissions.where(F.col("article_id").isNotNull()), "warehouse_id", "article_id").where(filled)
+    series = stocked.groupBy("warehouse_id", "article_id").agg(F.sort_array(F.collect_set(F.struct("snapshot_ts"))).alias("listed"))
+
+    def run(place: Column, i: Column) -> Column:
+        back = F.get("places", i + 1)
+        return F.struct(
+            F.get("times", place + 1).alias("out_ts"), F.get("times", place).alias("last_in_ts"), F.get("times", back).alias("back_ts"),
+            (F.coalesce(back, F.size("times")) - place - 1).cast("bigint").alias("snapshot_count"),
+        )
+
+    runs = F.filter(F.transform("places", run), lambda r: r["snapshot_count"] > 0)
+    return with_places(series, submissions).select("warehouse_id", "article_id", F.inline(runs))
