@@ -14,14 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.operators.history import snapshot_items, with_places
-from shelfsync.operators.snapshots import stamped
-
-
-def snapshot_times(submissions: DataFrame) -> DataFrame:
-    """Every snapshot with the times of its warehouse's previous and next one."""
-    order = Window.partitionBy("warehouse_id").orderBy("snapshot_ts")
-    return stamped(submissions).select("warehouse_id", "snapshot_ts").distinct().select(
-        "*", F.lag("snapshot_ts").over(order).alias("before_ts"), F.lead("snapshot_ts").over(order).alias("after_ts"))
+from shelfsync.schemas import STOCK_KEY
 
 
 def _next(amount: str) -> Callable[[Column, Column], Column]:
@@ -56,20 +49,20 @@ def batch_flows(submissions: DataFrame) -> DataFrame:
     named = submissions.where(F.col("article_id").isNotNull() & (F.col("stock_batch") != ""))
     usable = F.col("qty").between(0, 1e14) & ~F.isnan("qty")
     amount = (F.when(usable, F.col("qty")).otherwise(0.0).cast("decimal(18,3)") * 1000).cast("bigint")
-    own = Window.partitionBy("article_id", "stock_batch", "warehouse_id").orderBy("snapshot_ts")
-    items = snapshot_items(named).withColumn("amount", amount).select(
-        "article_id", "stock_batch", "warehouse_id", "snapshot_ts", "amount",
-        F.lag("snapshot_ts").over(own).alias("last_ts"), F.lead(F.struct("snapshot_ts", "amount")).over(own).alias("next"))
-    items = items.join(snapshot_times(submissions), ["warehouse_id", "snapshot_ts"])
-    follows = F.coalesce(F.col("next.snapshot_ts") == F.col("after_ts"), F.lit(False))
-    change = F.when(follows, F.col("next.amount")).otherwise(F.lit(0)) - F.col("amount")
-    change = F.when(F.col("after_ts").isNotNull(), change).otherwise(F.lit(0))
-    is_new = F.col("before_ts").isNotNull() & ~F.col("last_ts").eqNullSafe(F.col("before_ts"))
-    flow = lambda ts, amount: F.struct(ts.alias("ts"), amount.alias("amount"))
-    flows = F.array(flow(F.when(change > 0, F.col("after_ts")).otherwise(F.col("snapshot_ts")), change),
-                    flow(F.col("snapshot_ts"), F.when(is_new, F.col("amount")).otherwise(F.lit(0))))
-    return items.select("article_id", "stock_batch", "warehouse_id", F.explode(flows).alias("flow")).select(
-        "article_id", "stock_batch", "warehouse_id", "flow.*").where("amount <> 0")
+    items = snapshot_items(named, *STOCK_KEY).select(*STOCK_KEY, F.struct("snapshot_ts", amount.alias("amount")).alias("item"))
+    series = items.groupBy(*STOCK_KEY).agg(F.sort_array(F.collect_list("item")).alias("listed"))
+    flow = lambda ts, amount: F.struct(ts.alias("ts"), amount.cast("bigint").alias("amount"))
+
+    def changes(place: Column, i: Column) -> Column:
+        """What a listing gained when it follows a snapshot without the item, and the change up to the next snapshot."""
+        listed = F.get("listed.amount", i)
+        is_new = (place > 0) & ~F.get("places", i - 1).eqNullSafe(place - 1)
+        change = F.when(place < F.size("times") - 1, _next("amount")(place, i) - listed).otherwise(F.lit(0))
+        return F.array(flow(F.get("times", F.when(change > 0, place + 1).otherwise(place)), change),
+                       flow(F.get("times", place), F.when(is_new, listed).otherwise(F.lit(0))))
+
+    flows = F.filter(F.flatten(F.transform("places", changes)), lambda f: f["amount"] != 0)
+    return with_places(series, submissions).select("article_id", "stock_batch", "warehouse_id", F.inline(flows))
 
 
 _MATCHES = pa.schema([("article_id", pa.string()), ("stock_batch", pa.string()), ("from_warehouse_id", pa.string()), ("out_ts", pa.int64()),

@@ -35,6 +35,7 @@ def shuffled_rows(df) -> int:
 @pytest.mark.parametrize("job", [
     snapshots.stock_cover,
     snapshots.stockout_periods,
+    snapshots.batch_transfers,
 ], ids=lambda job: job.__name__)
 def test_log_is_shuffled_once(spark, scratch, job):
     spark.createDataFrame(LOG, schemas.STOCK_SUBMISSIONS).write.parquet(f"{scratch}/stock_submissions.parquet")
