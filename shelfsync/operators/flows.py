@@ -132,14 +132,17 @@ def space_history(submissions: DataFrame, history: DataFrame) -> DataFrame:
 
     Quantities are summed per article first, so what is looked up has one row per article and snapshot.
     """
-    items = snapshot_items(submissions).groupBy("warehouse_id", "snapshot_ts", "article_id").agg(
-        F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty"), F.count("*").alias("items"))
-    known = history.groupBy("id", "written_at").agg(F.max_by(F.struct("piece_volume"), "seq").alias("measure"))
-    asked = items.select("article_id", F.col("snapshot_ts").alias("ts"), F.struct("warehouse_id", "qty", "items").alias("item"))
-    both = asked.where("article_id is not null").unionByName(known.select(F.col("id").alias("article_id"), F.col("written_at").alias("ts"), "measure"), allowMissingColumns=True)
+    def asked(items: DataFrame) -> DataFrame:
+        totals = items.groupBy("warehouse_id", "snapshot_ts", "article_id").agg(
+            F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty"), F.count("*").alias("items"))
+        return totals.select("article_id", F.col("snapshot_ts").alias("ts"), F.struct("warehouse_id", "qty", "items").alias("item"))
+
+    listed = asked(snapshot_items(submissions.where("article_id is not null"), "article_id"))
+    known = history.repartition("id").groupBy("id", "written_at").agg(F.max_by(F.struct("piece_volume"), "seq").alias("measure"))
+    both = listed.unionByName(known.select(F.col("id").alias("article_id"), F.col("written_at").alias("ts"), "measure"), allowMissingColumns=True)
     so_far = Window.partitionBy("article_id").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     measured = both.withColumn("measure", F.last("measure", ignorenulls=True).over(so_far)).where("item is not null")
-    measured = measured.unionByName(asked.where("article_id is null"), allowMissingColumns=True)
+    measured = measured.unionByName(asked(snapshot_items(submissions.where("article_id is null"))), allowMissingColumns=True)
     space = F.col("item.qty") * F.coalesce("measure.piece_volume", F.lit(0.0))
     return measured.groupBy(F.col("item.warehouse_id").alias("warehouse_id"), F.col("ts").alias("snapshot_ts")).agg(
         F.coalesce(F.sum(F.when(F.col("measure").isNotNull(), space)), F.lit(0.0)).alias("space"),

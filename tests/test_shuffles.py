@@ -36,6 +36,7 @@ def shuffled_rows(df) -> int:
     snapshots.stock_cover,
     snapshots.stockout_periods,
     snapshots.batch_transfers,
+    snapshots.warehouse_space_history,
 ], ids=lambda job: job.__name__)
 def test_log_is_shuffled_once(spark, scratch, job):
     spark.createDataFrame(LOG, schemas.STOCK_SUBMISSIONS).write.parquet(f"{scratch}/stock_submissions.parquet")
