@@ -73,9 +73,11 @@ def snapshot_changes(submissions: DataFrame) -> DataFrame:
     """
     own = Window.partitionBy(*STOCK_KEY).orderBy("snapshot_ts")
     same = F.col("qty").eqNullSafe(F.lag("qty").over(own))
-    items = snapshot_items(submissions).select(
+    known, unnamed = submissions.where("article_id is not null"), submissions.where("article_id is null")
+    items, more = (found.select(
         "warehouse_id", "snapshot_ts", F.lag("snapshot_ts").over(own).alias("item_ts"), same.alias("same")
-    )
+    ) for found in (snapshot_items(known, *STOCK_KEY), snapshot_items(unnamed)))
+    items = items.unionByName(more)
     pairs = items.groupBy("warehouse_id", "snapshot_ts", "item_ts").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("same").alias("kept")
     )

@@ -37,6 +37,7 @@ def shuffled_rows(df) -> int:
     snapshots.stockout_periods,
     snapshots.batch_transfers,
     snapshots.warehouse_space_history,
+    snapshots.snapshot_changes,
 ], ids=lambda job: job.__name__)
 def test_log_is_shuffled_once(spark, scratch, job):
     spark.createDataFrame(LOG, schemas.STOCK_SUBMISSIONS).write.parquet(f"{scratch}/stock_submissions.parquet")
