@@ -128,14 +128,21 @@ def _distinct_log_rows(submissions: DataFrame, *columns: str) -> DataFrame:
 
 
 def snapshot_history(submissions: DataFrame) -> DataFrame:
-    """Every snapshot in the submission log: items, articles, quantity, gaps."""
-    rows = _distinct_log_rows(submissions, "article_id", "qty")
-    return rows.groupBy("warehouse_id", "snapshot_ts").agg(
-        F.count(F.lit(1)).alias("item_count"),
-        F.countDistinct("article_id").alias("article_count"),
-        F.coalesce(F.sum("qty"), F.lit(0.0)).alias("total_qty"),
-        F.count(F.when(F.col("qty").isNull(), F.lit(1))).alias("null_qty_count"),
-    )
+    """Every snapshot in the submission log: items, articles, quantity, gaps.
+
+    A snapshot is one upload, so its rows are brought together once and all counts are made there.  Rows
+    without a time are one group for each warehouse, of any size; they are combined in steps.
+    """
+    def summary(log: DataFrame) -> DataFrame:
+        return _distinct_log_rows(log, "article_id", "qty").groupBy("warehouse_id", "snapshot_ts").agg(
+            F.count(F.lit(1)).alias("item_count"),
+            F.countDistinct("article_id").alias("article_count"),
+            F.coalesce(F.sum("qty"), F.lit(0.0)).alias("total_qty"),
+            F.count(F.when(F.col("qty").isNull(), F.lit(1))).alias("null_qty_count"),
+        )
+
+    uploads = stamped(submissions).repartition("warehouse_id", "snapshot_ts")
+    return summary(uploads).unionByName(summary(submissions.where("snapshot_ts is null")))
 
 
 def snapshot_gaps(submissions: DataFrame) -> DataFrame:

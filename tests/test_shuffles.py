@@ -38,6 +38,7 @@ def shuffled_rows(df) -> int:
     snapshots.batch_transfers,
     snapshots.warehouse_space_history,
     snapshots.snapshot_changes,
+    snapshots.snapshot_history,
 ], ids=lambda job: job.__name__)
 def test_log_is_shuffled_once(spark, scratch, job):
     spark.createDataFrame(LOG, schemas.STOCK_SUBMISSIONS).write.parquet(f"{scratch}/stock_submissions.parquet")
