@@ -6,11 +6,13 @@ null snapshot_ts ranks lowest; at equal times a request item beats a log row,
 which beats a stored row; between log rows the higher seq wins, between
 request items the later receive time, then the higher position.
 
-``max(struct)`` is an aggregate with a map-side partial step, so even a
-key written millions of times is combined before the shuffle; no row_number
-window over the whole log is needed.  Spark runs it as a sort-based
-aggregate, because a struct buffer is not fixed-width; the sorts spill to
-disk, so a hot key never has to fit in memory.  Because ``max`` is idempotent, associative
+``max(struct)`` needs no row_number window over the whole log.  Spark runs it as
+a sort-based aggregate, because a struct buffer is not fixed-width; the sorts
+spill to disk, so a hot key never has to fit in memory.  Rows are shuffled by
+their key first, as few of those that a task reads share one: so only a
+partition is sorted at a time, not all that a task reads.  Rows without an
+article, which may share a key by the million, are combined before the shuffle.
+Because ``max`` is idempotent, associative
 and commutative, applying the same items twice or in other micro-batches
 gives the same collection.
 """
@@ -84,7 +86,9 @@ def upsert(*candidates: DataFrame, keep_rank: bool = False) -> DataFrame:
     for more in candidates[1:]:
         rows = rows.unionByName(more)
     winner = F.max(F.struct("snapshot_ts", *RANK_COLUMNS, "qty")).alias("_w")
-    best = rows.groupBy(*STOCK_KEY).agg(winner)
+    named = rows.where(F.col("article_id").isNotNull()).repartition(*STOCK_KEY)
+    unnamed = rows.where(F.col("article_id").isNull())
+    best = named.groupBy(*STOCK_KEY).agg(winner).unionByName(unnamed.groupBy(*STOCK_KEY).agg(winner))
     extra = [F.col(f"_w.{c}").alias(c) for c in RANK_COLUMNS] if keep_rank else []
     return best.select(*STOCK_KEY, F.col("_w.qty").alias("qty"), F.col("_w.snapshot_ts").alias("snapshot_ts"), *extra)
 
