@@ -128,7 +128,7 @@ def fact_stock_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def _article_totals(submissions: DataFrame) -> DataFrame:
     """Quantity per article of every logged snapshot, computed once for all that read it."""
-    totals = snapshot_items(submissions).groupBy("warehouse_id", "snapshot_ts", "article_id").agg(
+    totals = snapshot_items(submissions, "warehouse_id", "snapshot_ts").groupBy("warehouse_id", "snapshot_ts", "article_id").agg(
         F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty")
     )
     return checkpointer(submissions.sparkSession)("totals", totals)
