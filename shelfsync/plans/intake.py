@@ -4,7 +4,8 @@ Bodies are parsed once, into a staged table from which both items and rejects ar
 published together, so a run that fails leaves all tables as they were.
 
 An item in the log names its request, so a request that was logged before adds nothing.  The log only
-gets new files; one that lies in another folder than the one written to is copied there once.
+gets new files.  One that was provided in another folder than the one written to stays there, and the new
+files continue it; only a log that jobs keep in that folder is copied, as they may replace its files.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from shelfsync.operators import stock as st
 from shelfsync.operators.keys import assign_ids, max_id
 from shelfsync.sources import requests as rq
 from shelfsync.sources.store import Draft
-from shelfsync.sources.tables import Tables, has_table, load
+from shelfsync.sources.tables import Tables, has_table, load, table_path
 
 SUBMISSIONS = "stock_submissions"
 
@@ -55,6 +56,8 @@ def add_to_log(out: Draft, t: Tables, items: DataFrame) -> None:
     new = log_rows(log, items)
     if t.roots[at].rstrip("/") == out.root:
         out.append(SUBMISSIONS, new)
+    elif SUBMISSIONS not in t.records[at]["tables"]:
+        out.append(SUBMISSIONS, new, after=table_path(t.roots[at], SUBMISSIONS))
     else:
         out.write(SUBMISSIONS, log.unionByName(new))
 

@@ -74,11 +74,18 @@ def write_record(spark: SparkSession, root: str, record: dict) -> None:
     stream.close()
 
 
+def elsewhere(spark: SparkSession, path: str) -> str:
+    """The part that stands for provided files in another folder."""
+    fs, at = file_system(spark, path)
+    return f"@{at.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()}"
+
+
 def read_parts(spark: SparkSession, root: str, name: str, parts: list[str], schema: T.StructType) -> DataFrame:
-    """Rows of the given files of table ``name``; a part starting with / lies beside ``versions``."""
+    """Rows of the given files of table ``name``; a part starting with / lies beside ``versions``, one with @ in another folder."""
     root = root.rstrip("/")
     base = f"{root}/{VERSIONS}/{name}"
-    versions, plain = [p for p in parts if p[0] != "/"], [f"{root}{p}" for p in parts if p[0] == "/"]
+    versions = [p for p in parts if p[0] not in "/@"]
+    plain = [f"{root}{p}" if p[0] == "/" else p[1:] for p in parts if p[0] in "/@"]
     found = [spark.read.schema(schema).parquet(*plain)] if plain else []
     if versions:
         found.append(spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{p}" for p in versions)))

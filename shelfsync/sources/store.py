@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from shelfsync import schemas
 from shelfsync.operators.stock import last_listed
 from shelfsync.session import new_run_dir
-from shelfsync.sources.published import (RANKED_STOCK, STOCK_ARTICLES, VERSIONS, bucket_parts, file_system, ranked_stock, read_parts,
+from shelfsync.sources.published import (RANKED_STOCK, STOCK_ARTICLES, VERSIONS, bucket_parts, elsewhere, file_system, ranked_stock, read_parts,
                                          read_record, stock_articles, write_record)
 from shelfsync.sources.tables import has_table, read_table
 
@@ -90,9 +90,12 @@ class Draft:
         self.tables[name] = self._write(name, df)
         return self.spark.read.parquet(self.made[-1])
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to table ``name``, and merge small files so that their number grows with the logarithm of appends."""
-        parts = list(self.tables.get(name, []))
+    def append(self, name: str, df: DataFrame, after: str | None = None) -> DataFrame:
+        """Add rows to table ``name``, and merge small files so that their number grows with the logarithm of appends.
+
+        A table that this folder lacks can continue the files at ``after``, which stay where they are.
+        """
+        parts = list(self.tables.get(name, [elsewhere(self.spark, after)] if after else []))
         if not parts and has_table(self.spark, self.root, name):
             parts = [f"/{name}.parquet"]
         new = self._write(name, df, suffix="-0")

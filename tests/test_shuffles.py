@@ -8,6 +8,8 @@ import pytest
 
 from shelfsync import schemas
 from shelfsync.jobs import snapshots
+from shelfsync.plans.intake import run_intake
+from shelfsync.sources.tables import read_table
 
 T0 = dt.datetime(2024, 3, 1)
 #: Each of 3 warehouses lists 60 items in every one of 20 snapshots; the stock of one grows.
@@ -44,3 +46,13 @@ def test_log_is_shuffled_once(spark, scratch, job):
     spark.createDataFrame(LOG, schemas.STOCK_SUBMISSIONS).write.parquet(f"{scratch}/stock_submissions.parquet")
     spark.createDataFrame([(1, "a1", 2.0, 1.0, T0)], schemas.ARTICLE_HISTORY).write.parquet(f"{scratch}/article_history.parquet")
     assert len(LOG) <= shuffled_rows(job(spark, scratch)) < 1.5 * len(LOG)
+
+
+def test_log_provided_elsewhere_is_continued_not_copied(spark, scratch):
+    spark.createDataFrame(LOG, schemas.STOCK_SUBMISSIONS).write.parquet(f"{scratch}/in/stock_submissions.parquet")
+    # A request made up for this test.
+    request = ("r1", T0, '{"warehouseId": "w0", "articleId": "a0", "stockBatch": "b", "qty": 1}')
+    spark.createDataFrame([request], schemas.STOCK_REQUESTS).write.parquet(f"{scratch}/in/stock_requests.parquet")
+    run_intake(spark, f"{scratch}/out", f"{scratch}/in", upsert=False)
+    assert read_table(spark, f"{scratch}/out", "stock_submissions").count() == len(LOG) + 1
+    assert spark.read.parquet(f"{scratch}/out/versions/stock_submissions").count() == 1
