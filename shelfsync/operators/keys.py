@@ -30,15 +30,20 @@ def max_id(dim: DataFrame, column: str = "id") -> int:
     return int(row["m"]) if row and row["m"] is not None else 0
 
 
-def assign_ids(rows: DataFrame, key: str, base: int, column: str = "id") -> DataFrame:
-    """Add ``column`` holding ``base`` plus the rank of each row's ``key``."""
+def assign_ids(rows: DataFrame, key: str, base: int, column: str = "id", size: str | None = None) -> DataFrame:
+    """Add ``column`` holding ``base`` plus the rank of each row's ``key``.
+
+    With ``size``, a row takes as many ids as that column says, and gets the first of them.
+    """
+    taken = F.col(size) if size else F.lit(1)
     # Materialized once, so the counts and the numbering see the same ranges.
     work_root(rows.sparkSession)
     ranged = rows.repartitionByRange(key).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranged.groupBy("_range").agg(F.sum(taken).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(key))
+    earlier = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum(taken).over(earlier), F.lit(0)) + 1
     numbered = ranged.withColumn("_local", local).join(F.broadcast(offsets), "_range")
     new_id = (F.lit(base) + F.col("_offset") + F.col("_local")).cast("bigint")
     return numbered.withColumn(column, new_id).drop("_range", "_local", "_offset")

@@ -32,28 +32,37 @@ class Intake:
     stock: DataFrame | None   # the next stock collection
 
 
-def log_rows(log: DataFrame, items: DataFrame) -> DataFrame:
+def stage_parsed(out: Draft, parsed: DataFrame) -> DataFrame:
+    """Parsed requests, written once; ``_row`` tells them apart."""
+    return out.stage("parsed", parsed.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def log_rows(out: Draft, log: DataFrame, parsed: DataFrame) -> DataFrame:
     """Items of requests that the log lacks, as its next rows.
 
-    ``seq`` continues after the largest stored value, by receive time and then position.
+    ``seq`` continues after the largest stored value, by receive time and then position.  Requests are
+    put in order, not their items, which are many more.
     """
+    valid = parsed.where(F.col("reason").isNull()).select("_row", "request_id", "received_at", F.size("_items").alias("_size"))
     # A request's items carry its receive time, so older parts of the log can't hold them.
-    oldest = items.agg(F.unix_micros(F.min("snapshot_ts"))).first()[0]
+    oldest = valid.agg(F.unix_micros(F.min("received_at"))).first()[0]
     recent = F.col("snapshot_ts").isNull() | (F.col("snapshot_ts") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
     logged = log.where(recent & F.col("request_id").isNotNull())
-    new = items.join(logged.select("request_id").distinct(), "request_id", "left_anti")
-    ordered = new.withColumn("_order", F.struct("snapshot_ts", "request_id", "seq"))
-    return assign_ids(ordered, "_order", max_id(log, "seq"), "seq").select(*schemas.LOGGED_ITEMS.fieldNames())
+    new = valid.join(logged.select("request_id").distinct(), "request_id", "left_anti")
+    ordered = new.withColumn("_order", F.struct("received_at", "request_id", "_row"))
+    first = out.stage("first_seq", assign_ids(ordered, "_order", max_id(log, "seq"), "_first", "_size").select("_row", "_first"))
+    items = rq.accepted(parsed.join(first, "_row"), "_first")
+    return items.withColumn("seq", F.col("_first") + F.col("seq")).select(*schemas.LOGGED_ITEMS.fieldNames())
 
 
-def add_to_log(out: Draft, t: Tables, items: DataFrame) -> None:
-    """Add the items of requests that the submission log lacks to it."""
+def add_to_log(out: Draft, t: Tables, parsed: DataFrame) -> None:
+    """Add the items of parsed requests that the submission log lacks to it."""
     at = t.root_of(SUBMISSIONS)
     if not has_table(t.spark, t.roots[at], SUBMISSIONS, t.records[at]):
-        out.append(SUBMISSIONS, log_rows(t.spark.createDataFrame([], schemas.LOGGED_ITEMS), items))
+        out.append(SUBMISSIONS, log_rows(out, t.spark.createDataFrame([], schemas.LOGGED_ITEMS), parsed))
         return
     log = t.read(SUBMISSIONS, schemas.LOGGED_ITEMS)
-    new = log_rows(log, items)
+    new = log_rows(out, log, parsed)
     if t.roots[at].rstrip("/") == out.root:
         out.append(SUBMISSIONS, new)
     elif SUBMISSIONS not in t.records[at]["tables"]:
@@ -66,13 +75,13 @@ def run_intake(spark: SparkSession, out_root: str, *read_roots: str, upsert: boo
     """Write ``request_rejects``, the submission log and, with ``upsert``, the stock collection."""
     with Draft(spark, out_root, "intake") as out:
         t = load(spark, out_root, *read_roots)
-        parsed = out.stage("parsed", rq.parse_requests(t.stock_requests))
+        parsed = stage_parsed(out, rq.parse_requests(t.stock_requests))
         rejects = out.write("request_rejects", rq.rejected(parsed))
-        items = out.stage("items", rq.accepted(parsed))
-        add_to_log(out, t, items)
+        items = rq.accepted(parsed)
+        add_to_log(out, t, parsed)
         stock = None
         if upsert:
-            stock = out.write_stock(st.upsert(t.ranked_stock(), st.ranked_log(t.stock_submissions), st.ranked_requests(items), keep_rank=True))
+            stock = out.write_stock(t.ranked_stock(), st.ranked_log(t.stock_submissions), st.ranked_requests(items))
         out.publish()
     return Intake(items, rejects, stock)
 
@@ -81,6 +90,6 @@ def run_stock_upsert(spark: SparkSession, out_root: str, *read_roots: str) -> Da
     """Write the stock collection with the submission log merged in, and return it."""
     with Draft(spark, out_root, "stock-upsert") as out:
         t = load(spark, out_root, *read_roots)
-        stock = out.write_stock(st.upsert(t.ranked_stock(), st.ranked_log(t.stock_submissions), keep_rank=True))
+        stock = out.write_stock(t.ranked_stock(), st.ranked_log(t.stock_submissions))
         out.publish()
     return stock

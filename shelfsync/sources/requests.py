@@ -59,12 +59,17 @@ def _is_json(body: F.Column) -> F.Column:
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with its ``_items`` and the ``reason`` to reject it, null for a valid body.
+    """Each request once, as :func:`parse_bodies` reads it."""
+    return parse_bodies(distinct_requests(requests))
+
+
+def parse_bodies(requests: DataFrame) -> DataFrame:
+    """Requests with their ``_items`` and the ``reason`` to reject them, null for a valid body, in place of the body.
 
     An element that is no object makes the items, or itself, null.  Of a key
     that an object repeats, the last value counts.
     """
-    parsed = distinct_requests(requests).withColumn("_items", F.from_json("body", _ITEMS, _STRICT))
+    parsed = requests.withColumn("_items", F.from_json("body", _ITEMS, _STRICT))
     objects = F.coalesce(F.forall("_items", lambda item: item.isNotNull()), F.lit(False))
     reason = F.when(~_is_json(F.col("body")), F.lit(INVALID_JSON)).when(~objects, F.lit(WRONG_SHAPE))
     return parsed.withColumn("reason", reason).drop("body")
@@ -96,10 +101,10 @@ def payload_items(requests: DataFrame) -> DataFrame:
     return _items_of(parse_requests(requests))
 
 
-def _items_of(parsed: DataFrame) -> DataFrame:
+def _items_of(parsed: DataFrame, *more: str) -> DataFrame:
     valid = parsed.where(F.col("reason").isNull())
     exploded = valid.select(
-        "request_id", "received_at", F.posexplode("_items").alias("seq", "_item")
+        "request_id", "received_at", *more, F.posexplode("_items").alias("seq", "_item")
     )
     fields = [
         F.col(f"_item.{src}").alias(dst)
@@ -112,6 +117,7 @@ def _items_of(parsed: DataFrame) -> DataFrame:
         _qty(F.col(f"_item.{QTY_FIELD}")).alias("qty"),
         F.col(f"_item.{CLIENT_TS_FIELD}").alias("client_ts"),
         "received_at",
+        *more,
     )
 
 
@@ -129,8 +135,8 @@ def stamped_items(requests: DataFrame) -> DataFrame:
     return accepted(parse_requests(requests))
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """:func:`stamped_items` of requests that are parsed already."""
-    return stamp(_items_of(parsed)).select(
-        "request_id", "seq", "warehouse_id", "article_id", "stock_batch", "qty", "snapshot_ts"
+def accepted(parsed: DataFrame, *more: str) -> DataFrame:
+    """:func:`stamped_items` of requests that are parsed already, with ``more`` columns of the requests."""
+    return stamp(_items_of(parsed, *more)).select(
+        "request_id", "seq", "warehouse_id", "article_id", "stock_batch", "qty", "snapshot_ts", *more
     )

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfsync import schemas
-from shelfsync.operators.stock import last_listed
+from shelfsync.operators.stock import bucket_of, last_listed, upsert
 from shelfsync.session import new_run_dir
 from shelfsync.sources.published import (RANKED_STOCK, STOCK_ARTICLES, VERSIONS, bucket_parts, elsewhere, file_system, ranked_stock, read_parts,
                                          read_record, stock_articles, write_record)
@@ -40,10 +40,6 @@ def stage(spark: SparkSession, df: DataFrame, run_dir: str, name: str) -> DataFr
 BUCKET_KEYS = {"stock": schemas.STOCK_KEY, STOCK_ARTICLES: ["article_id"]}
 
 
-def _bucket(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.hash(*keys), F.lit(buckets))
-
-
 class Draft:
     """The next state of a folder's tables.  Nothing of it counts before :meth:`publish`.
 
@@ -135,15 +131,15 @@ class Draft:
         return written
 
     def _in_buckets(self, name: str, rows: DataFrame, suffix: str = "") -> list[str]:
-        bucket = _bucket(BUCKET_KEYS[name], self.buckets)
+        bucket = bucket_of(BUCKET_KEYS[name], self.buckets)
         return self._write(name, rows.withColumn("bucket", bucket).hint("rebalance", "bucket"), "bucket", suffix)
 
-    def write_stock(self, ranked: DataFrame) -> DataFrame:
-        """Replace the stock collection, given with the rank of each write, and its summary by article."""
+    def write_stock(self, *writes: DataFrame) -> DataFrame:
+        """Replace the stock collection by the winners of ranked writes, and its summary by article."""
         self.buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.tables["stock"] = self._in_buckets("stock", ranked)
+        self.tables["stock"] = self._write("stock", upsert(*writes, keep_rank=True, buckets=self.buckets), "bucket")
         written = read_parts(self.spark, self.root, "stock", self.tables["stock"], RANKED_STOCK).select(*schemas.STOCK.fieldNames())
-        self.tables[STOCK_ARTICLES] = self._in_buckets(STOCK_ARTICLES, last_listed(written))
+        self.tables[STOCK_ARTICLES] = self._write(STOCK_ARTICLES, last_listed(written, self.buckets), "bucket")
         return written
 
     def add_stock(self, writes: DataFrame) -> None:
@@ -162,7 +158,7 @@ class Draft:
         """
         if STOCK_ARTICLES not in self.tables:
             return None
-        asked = articles.select(_bucket(["id"], self.buckets).alias("bucket")).distinct().collect()
+        asked = articles.select(bucket_of(["id"], self.buckets).alias("bucket")).distinct().collect()
         asked = {f"bucket={r['bucket']}" for r in asked}
         found = stock_articles(self.spark, self.root, [p for p in self.tables[STOCK_ARTICLES] if p.rsplit("/", 1)[1] in asked])
         return found.join(articles.select(F.col("id").alias("article_id")), "article_id", "left_semi")

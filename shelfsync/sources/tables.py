@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from shelfsync import schemas
 from shelfsync.operators.stock import ranked_stored
-from shelfsync.sources.published import ranked_stock, read_published, read_record
+from shelfsync.sources.published import RANKED_STOCK, read_parts, read_published, read_record
 
 ENTITIES = ("stock", "article", "warehouse", "checkpoints")
 
@@ -85,10 +85,13 @@ class Tables:
         return read_table(self.spark, self.roots[at], name, record=self.records[at], schema=schema)
 
     def ranked_stock(self) -> DataFrame:
-        """The stock collection as candidates for an upsert, with their ranks where they were kept."""
+        """The stock collection as candidates for an upsert, with their ranks where they were kept.
+
+        Writes that were added to it since are candidates of their own.
+        """
         at = self.root_of("stock")
-        kept = "stock" in self.records[at]["tables"]
-        return ranked_stock(self.spark, self.roots[at], self.records[at]["tables"]["stock"]) if kept else ranked_stored(self.stock)
+        kept = self.records[at]["tables"].get("stock")
+        return read_parts(self.spark, self.roots[at], "stock", kept, RANKED_STOCK) if kept else ranked_stored(self.stock)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:

@@ -22,7 +22,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.operators import stock as st
-from shelfsync.plans.intake import add_to_log
+from shelfsync.plans.intake import add_to_log, stage_parsed
 from shelfsync.sources import requests as rq
 from shelfsync.sources.store import Draft, Retired
 from shelfsync.sources.tables import Tables, has_table, load
@@ -46,15 +46,15 @@ def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
 
 def take_in(out: Draft, t: Tables, requests: DataFrame, upsert: bool) -> None:
     """Add one micro-batch of requests to the rejects, items, log and, with ``upsert``, stock of a draft."""
-    parsed = out.stage("parsed", rq.parse_requests(requests))
+    parsed = stage_parsed(out, rq.parse_requests(requests))
     out.append("request_rejects", rq.rejected(parsed))
     items = out.append("request_items", rq.accepted(parsed).select(*ITEM_COLUMNS))
-    add_to_log(out, t, items)
+    add_to_log(out, t, parsed)
     if upsert and "stock" in out.tables:
         out.add_stock(st.ranked_requests(items))
     elif upsert:
         logged = [st.ranked_log(t.stock_submissions)] if has_table(t.spark, t.roots[-1], "stock_submissions") else []
-        out.write_stock(st.upsert(t.ranked_stock(), *logged, st.ranked_requests(items), keep_rank=True))
+        out.write_stock(t.ranked_stock(), *logged, st.ranked_requests(items))
 
 
 def _start(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str, upsert: bool, available_now: bool,

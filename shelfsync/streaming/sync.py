@@ -29,7 +29,7 @@ def catch_up(spark: SparkSession, tables_root: str, *read_roots: str) -> SyncRun
     """Merge the submission log into stock, then run one whole sync."""
     with Draft(spark, tables_root, "catch-up") as out:
         t = load(spark, tables_root, *read_roots)
-        out.write_stock(st.upsert(t.ranked_stock(), st.ranked_log(t.stock_submissions), keep_rank=True))
+        out.write_stock(t.ranked_stock(), st.ranked_log(t.stock_submissions))
         out.publish()
     return run_inventory_sync(spark, tables_root, *read_roots)
 

@@ -8,7 +8,9 @@ import pytest
 
 from shelfsync import schemas
 from shelfsync.jobs import snapshots
+from shelfsync.operators.stock import ranked_log, upsert
 from shelfsync.plans.intake import run_intake
+from shelfsync.sources import store
 from shelfsync.sources.tables import read_table
 
 T0 = dt.datetime(2024, 3, 1)
@@ -56,3 +58,30 @@ def test_log_provided_elsewhere_is_continued_not_copied(spark, scratch):
     run_intake(spark, f"{scratch}/out", f"{scratch}/in", upsert=False)
     assert read_table(spark, f"{scratch}/out", "stock_submissions").count() == len(LOG) + 1
     assert spark.read.parquet(f"{scratch}/out/versions/stock_submissions").count() == 1
+
+
+def test_intake_moves_each_stock_row_once_and_no_logged_item(spark, scratch, monkeypatch):
+    spark.createDataFrame(LOG, schemas.STOCK_SUBMISSIONS).write.parquet(f"{scratch}/stock_submissions.parquet")
+    spark.createDataFrame([], schemas.STOCK).write.parquet(f"{scratch}/stock.parquet")
+    # A request made up for this test, with 3000 items of as many articles.
+    items = ",".join(f'{{"warehouseId": "w0", "articleId": "n{a}", "stockBatch": "b", "qty": 1}}' for a in range(3000))
+    spark.createDataFrame([("r1", T0, f"[{items}]")], schemas.STOCK_REQUESTS).write.parquet(f"{scratch}/stock_requests.parquet")
+    moved, real = {}, store.Draft._write
+
+    def write(self, name, df, *args, **kw):
+        moved[name] = shuffled_rows(df)
+        return real(self, name, df, *args, **kw)
+
+    monkeypatch.setattr(store.Draft, "_write", write)
+    assert run_intake(spark, scratch).stock.count() == 180 + 3000
+    assert moved["stock_submissions"] < 100
+    assert moved["stock"] == len(LOG) + 3000 and moved["stock_articles"] == 180 + 3000
+
+
+def test_upsert_keeps_ids_of_any_form(spark):
+    uuid = "9c360ef7-3d1e-4647-acb1-b00000000024"
+    ids = [uuid, uuid.upper(), f"{uuid}\n", uuid.replace("-", ""), f"{uuid[:7]}-{uuid[7]}{uuid[9:]}", "", "a1", None]
+    log = spark.createDataFrame([(w, a, None, 1.0, T0, i) for w in ids for a in ids for i in range(2)], schemas.STOCK_SUBMISSIONS)
+    for buckets in (None, 3):
+        got = [(r["warehouse_id"], r["article_id"]) for r in upsert(ranked_log(log), buckets=buckets).collect()]
+        assert len(got) == len(ids) ** 2 and set(got) == {(w, a) for w in ids for a in ids}
