@@ -44,9 +44,8 @@ def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
 
 
-def take_in(out: Draft, t: Tables, requests: DataFrame, upsert: bool) -> None:
-    """Add one micro-batch of requests to the rejects, items, log and, with ``upsert``, stock of a draft."""
-    parsed = stage_parsed(out, rq.parse_requests(requests))
+def take_in(out: Draft, t: Tables, parsed: DataFrame, upsert: bool) -> None:
+    """Add one micro-batch of parsed requests to the rejects, items, log and, with ``upsert``, stock of a draft."""
     out.append("request_rejects", rq.rejected(parsed))
     items = out.append("request_items", rq.accepted(parsed).select(*ITEM_COLUMNS))
     add_to_log(out, t, parsed)
@@ -65,10 +64,10 @@ def _start(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str, up
         stream = stream_id(spark, checkpoint_dir)
         with Draft(spark, out_dir, "request-batch") as out:
             # Read once and in full, as the stream only then keeps which requests it has seen.
-            requests = out.stage("requests", batch)
+            parsed = stage_parsed(out, rq.parse_bodies(batch))
             if out.streams.get(stream, -1) >= batch_id:
                 return
-            take_in(out, load(spark, out_dir, root), requests, upsert)
+            take_in(out, load(spark, out_dir, root), parsed, upsert)
             out.streams[stream] = batch_id
             out.publish()
         retired.sweep(out)

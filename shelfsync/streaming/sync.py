@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.operators import stock as st
+from shelfsync.plans.intake import stage_parsed
 from shelfsync.plans.run import SyncRun, run_inventory_sync
+from shelfsync.sources import requests as rq
 from shelfsync.sources.store import Draft, Retired
 from shelfsync.sources.tables import load
 from shelfsync.streaming import feeds
@@ -71,7 +73,7 @@ def start_continuous_sync(
         stream = stream_id(spark, checkpoint_dir)
         with Draft(spark, tables_root, "request-batch") as out:
             # Read once and in full, as the stream only then keeps what it has seen.
-            work = out.stage("work", batch)
+            work = stage_parsed(out, rq.parse_bodies(batch))
             if work.isEmpty():
                 return
             requests = work.where(F.col("kind") == REQUEST).drop("kind")

@@ -161,6 +161,15 @@ def test_small_upsert_touches_only_its_buckets(spark, scratch):
     assert unused and not any(part.split("/")[0] in path for path in unused for part in out.tables["stock"])
 
 
+def test_stream_writes_no_request_body(spark, scratch, monkeypatch):
+    """Bodies are parsed as they are read; only their items are kept."""
+    _append(spark, f"{scratch}/src", FIRST)
+    staged, real = [], store.stage
+    monkeypatch.setattr(store, "stage", lambda spark, df, *args: staged.append(df.columns) or real(spark, df, *args))
+    rs.start_request_ingest(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    assert staged and not any("body" in columns for columns in staged)
+
+
 def _changes(spark, root, times, first_id):
     rows = [(first_id + i, "w1", "Stock", "update", "d", t, t) for i, t in enumerate(times)]
     spark.createDataFrame(rows, schemas.CHANGES).coalesce(1).write.mode("append").parquet(table_path(root, "changes"))
