@@ -143,7 +143,14 @@ class Draft:
         return written
 
     def add_stock(self, writes: DataFrame) -> None:
-        """Add ranked writes to the buckets of their keys; buckets with many added files are merged."""
+        """Add ranked writes to the buckets of their keys; buckets with many added files are merged.
+
+        Writes that are many beside the collection are merged into it at once, or every read would have to do so.
+        """
+        stored = read_parts(self.spark, self.root, "stock", self.tables["stock"], RANKED_STOCK)
+        if writes.count() * MERGE > stored.count():
+            self.write_stock(stored, writes)
+            return
         for name, rows, read in (("stock", writes, ranked_stock), (STOCK_ARTICLES, last_listed(writes), stock_articles)):
             buckets = bucket_parts(self.tables[name] + self._in_buckets(name, rows))
             full = [part for parts in buckets.values() if len(parts) > MERGE for part in parts]

@@ -161,6 +161,17 @@ def test_small_upsert_touches_only_its_buckets(spark, scratch):
     assert unused and not any(part.split("/")[0] in path for path in unused for part in out.tables["stock"])
 
 
+def test_large_upsert_is_merged_at_once(spark, scratch):
+    """So that reads need not merge it again and again."""
+    rows = lambda qty, day: spark.createDataFrame([("w", f"a{i}", "b", qty, at(day)) for i in range(40)], schemas.STOCK)
+    for qty in (1.0, 2.0):
+        with store.Draft(spark, scratch, "made-up") as out:
+            (out.add_stock if "stock" in out.tables else out.write_stock)(st.ranked_stored(rows(qty, qty)))
+            out.publish()
+        assert len(out.tables["stock"]) == 4
+    assert {r["qty"] for r in read_table(spark, scratch, "stock").collect()} == {2.0}
+
+
 def test_stream_writes_no_request_body(spark, scratch, monkeypatch):
     """Bodies are parsed as they are read; only their items are kept."""
     _append(spark, f"{scratch}/src", FIRST)
