@@ -28,12 +28,14 @@ FACT_DATE = "stock_date"
 _FACTS_WITH_ACTION = T.StructType([*schemas.WAREHOUSE_STOCK.fields, T.StructField("action", T.StringType())])
 #: Files of one size class that are merged into one of the next, for logs and for buckets of stock.
 MERGE = 8
+#: Smaller files than with Parquet's default, for little more time.
+COMPRESSION = "zstd"
 
 
 def stage(spark: SparkSession, df: DataFrame, run_dir: str, name: str) -> DataFrame:
     """Write ``df`` under the run's work folder and return it read back from there."""
     path = f"{run_dir}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
     return spark.read.parquet(path)
 
 #: Tables that lie in buckets, and what decides the bucket.
@@ -75,7 +77,7 @@ class Draft:
         path = f"{self.root}/{VERSIONS}/{name}/{part}"
         self.made.append(path)
         writer = df.write.partitionBy(by) if by else df.write
-        writer.parquet(path)
+        writer.parquet(path, compression=COMPRESSION)
         if not by:
             return [part]
         fs, at = file_system(self.spark, path)
