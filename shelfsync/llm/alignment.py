@@ -1,15 +1,13 @@
 """How the tokens of two tokenizers line up over a corpus.
 
-Both tokenizers encode a whole text.  Places where tokens of both end and the next ones start with a
-space cut it into windows of about a word, and a window's alignment is looked up by its token ids, so
-it is worked out once for each worker, however often the word occurs.
+Both tokenizers encode a whole text; array operations then align all its tokens at once, so that rare
+words cost no more than frequent ones.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -23,8 +21,6 @@ from shelfsync.session import new_run_dir
 
 #: How byte-level tokenizers split a text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Alignments that a worker remembers; it starts anew when there are more.
-REMEMBERED = 1 << 19
 #: Characters that are encoded at a time; a longer text is encoded alone.
 CHARACTERS = 1 << 18
 
@@ -81,61 +77,37 @@ def pieces(content: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list
     return lambda texts: model.encode(texts, num_threads=1), tokens
 
 
-class Aligner(dict):
-    """Windows of token ids, mapped to their groups as text and their links.
-
-    A window's left ids and, above them, its right ids are packed as bytes, which are quicker to cut out
-    and look up than tuples; links are packed too.
-    """
+class Aligner:
+    """Aligns the tokens of a text, given the bytes of all tokens of both sides."""
 
     def __init__(self, left: list[bytes], right: list[bytes]):
         self.right = right
-        self.lengths = [[len(t) for t in side] for side in (left, right)]
-        self.sizes = [np.array(side) for side in self.lengths]
-        self.spaced = [np.array([t[:1] == b" " for t in side]) for side in (left, right)]
-
-    def __missing__(self, window: bytes) -> tuple[str, bytes]:
-        size_a, size_b = self.lengths
-        ids = memoryview(window).cast("i").tolist()
-        n = len(size_a)
-        a, b = [x for x in ids if x < n], [x - n for x in ids if x >= n]
-        groups, links, i, j, y, end_a, end_b = [], [], 0, 0, 0, 0, 0
-        for x, token in enumerate(a, 1):
-            end_a += size_a[token]
-            while end_b < end_a:
-                end_b += size_b[b[y]]
-                y += 1
-            if end_a == end_b:
-                one = x - i == y - j == 1
-                groups.append(f"{token}|{b[j]}" if one else f"{','.join(map(str, a[i:x]))}|{','.join(map(str, b[j:y]))}")
-                links.append(token * len(size_b) + b[y - 1])
-                i, j = x, y
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[window] = found = ";".join(groups), array("q", links).tobytes()
-        return found
-
-    def align(self, text: bytes, a: np.ndarray, b: list[int]) -> list[tuple[str, bytes]] | None:
-        """The windows of a text that the ids in ``a`` spell, or None if those in ``b`` don't."""
+        self.sizes = [np.array([len(t) for t in side]) for side in (left, right)]
+        #: Each id as written inside its side of a group and at the end of it: left inside, left end, right inside, right end.
+        self.names = np.array([b"%d%c" % (i, mark) for side, marks in ((left, b",|"), (right, b",;")) for mark in marks for i in range(len(side))])
+
+    def align(self, text: bytes, a: np.ndarray, b: list[int]) -> tuple[bytes, np.ndarray] | None:
+        """The groups of a text that the ids in ``a`` spell, and their links, or None if ``b`` doesn't spell it."""
         if b"".join(map(self.right.__getitem__, b)) != text:
             return None
-        starts, at, ids = [], [], (a, np.array(b, np.int32))
-        for side, size, spaced in zip(ids, self.sizes, self.spaced):
-            sizes = size[side]
-            at.append(np.flatnonzero(spaced[side]))
-            starts.append((np.cumsum(sizes) - sizes)[at[-1]])
-        _, i, j = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        i, j = np.append(at[0][i], len(a)), np.append(at[1][j], len(b))
-        windows = np.empty(len(a) + len(b), np.int32)
-        windows[np.arange(len(a)) + np.repeat(j[:-1], np.diff(i))] = ids[0]
-        windows[np.arange(len(b)) + np.repeat(i[1:], np.diff(j))] = ids[1] + len(self.sizes[0])
-        packed, cuts = windows.tobytes(), (4 * (i + j)).tolist()
-        return [self[packed[p:q]] for p, q in zip(cuts, cuts[1:])]
+        b = np.array(b, np.int32)
+        end_a, end_b = (np.cumsum(size[ids]) for size, ids in zip(self.sizes, (a, b)))
+        ends = np.zeros(len(text) + 1, np.int8)
+        ends[end_a] = 1
+        ends[end_b] += 1
+        last_a, last_b = ends[end_a] == 2, ends[end_b] == 2
+        i, j = np.flatnonzero(last_a), np.flatnonzero(last_b)
+        n_a, n_b = map(len, self.sizes)
+        is_left = np.repeat(np.tile([True, False], len(i)), np.diff([i, j], prepend=-1).T.ravel())
+        names = np.empty(len(is_left), np.int32)
+        names[is_left] = a + last_a * np.int32(n_a)
+        names[~is_left] = b + last_b * np.int32(n_b) + np.int32(2 * n_a)
+        return self.names[names].tobytes().translate(None, b"\0")[:-1], a[i] * np.int64(n_b) + b[j]
 
 
 @lru_cache(maxsize=1)
 def _loaded(left: bytes, right: bytes) -> tuple[Callable, Callable, Aligner]:
-    """Both encoders and what is remembered of their alignment, once per worker."""
+    """Both encoders and what aligns their tokens, once per worker."""
     (encode_a, tokens_a), (encode_b, tokens_b) = byte_level(left), pieces(right)
     return encode_a, encode_b, Aligner(tokens_a, tokens_b)
 
@@ -148,14 +120,13 @@ def _align(left, right):
     def rows(texts: list[str]) -> Iterator[tuple]:
         encode_a, encode_b, aligner = _loaded(left.value, right.value)
         for text, a, b in zip(texts, encode_a([" " + t for t in texts]), encode_b(texts)):
-            windows = aligner.align(b" " + text.encode(), a, b) if text else None
-            if windows is None:
+            found = aligner.align(b" " + text.encode(), a, b) if text else None
+            if found is None:
                 yield _NONE
                 continue
-            every = np.frombuffer(b"".join([w[1] for w in windows]), np.int64)
+            groups, every = found
             links, times = np.unique(every, return_counts=True)
-            digest = hashlib.sha256(";".join([w[0] for w in windows]).encode()).hexdigest()
-            yield len(a), len(b), len(every), digest, links, times
+            yield len(a), len(b), len(every), hashlib.sha256(groups).hexdigest(), links, times
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

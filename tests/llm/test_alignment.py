@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import sys
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
-from shelfsync.llm.alignment import align_tokens, byte_level, pieces
+from shelfsync.llm.alignment import Aligner, align_tokens, byte_level, pieces
 
 TEXTS = [
     "The unbelievable   story of naïve  cafés.", "The unbelievable   story of naïve  cafés.", "story story story", " leads with a space",
@@ -63,3 +64,20 @@ def test_fast_encoder_equals_the_tokenizer_file(files):
     plain.encode_special_tokens = True
     texts = [t for t in TEXTS if t] + [chr(c) + "x " + chr(c + 7) * 3 for c in range(1, 0xD000, 97)]
     assert [ids.tolist() for ids in byte_level(Path(files[0]).read_bytes())[0](texts)] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_new_words_cost_no_python_calls(files):
+    """Aligning many different words takes as many calls as aligning a few, so rare words aren't dear."""
+    (encode_a, bytes_a), (encode_b, bytes_b) = byte_level(Path(files[0]).read_bytes()), pieces(Path(files[1]).read_bytes())
+    aligner, calls = Aligner(bytes_a, bytes_b), []
+    for n in (10, 5000):
+        text = " ".join(f"w{i * 7919}x" for i in range(n))
+        a, b, seen = encode_a([" " + text])[0], encode_b([text])[0], []
+        sys.setprofile(lambda frame, event, arg: seen.append(event) if event == "call" else None)
+        try:
+            found = aligner.align(b" " + text.encode(), a, b)
+        finally:
+            sys.setprofile(None)
+        assert found is not None
+        calls.append(len(seen))
+    assert calls[0] == calls[1]
